@@ -1,0 +1,84 @@
+"""Bounded-error heavy hitters with mergeable Misra-Gries summaries.
+
+Each partition keeps at most ``capacity`` counters: a batch's exact group
+counts are added to the summary, and whenever it holds more than
+``capacity`` keys, the ``(capacity+1)``-th largest counter is subtracted
+from all of them and non-positive ones are dropped. Each key loses at most
+``n_p / (capacity + 1)`` of its partition's ``n_p`` rows to these
+subtractions, so after the partition summaries are summed by a Spark
+aggregation, every estimate ``e`` of a true count ``c`` satisfies
+``c - N / (capacity + 1) <= e <= c`` for ``N`` rows in total, and every key
+with ``c > N / (capacity + 1)`` is present.
+
+Only the summaries (at most ``capacity`` rows per partition) cross the
+shuffle; no exact count of every group is formed.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sightrank.functions.columns import ref
+from sightrank.sources.parquet import is_integral
+
+_NULL = "__sightrank_null_"
+_VAL = "__sightrank_val_"
+_N = "__sightrank_n"
+
+
+def capacity_for(epsilon: float) -> int:
+    """Counters per partition so that every estimate is within ``epsilon * N``."""
+    if not 0 < epsilon < 1:
+        raise ValueError(f"epsilon must lie in (0, 1), not {epsilon!r}")
+    return max(1, math.ceil(1 / epsilon) - 1)
+
+
+def _summarize(keys: list[str], capacity: int):
+    def summarize(batches: Iterator) -> Iterator:
+        import pandas as pd
+
+        summary = None
+        for pdf in batches:
+            counts = pdf.groupby(keys, dropna=False, sort=False).size()
+            summary = counts if summary is None else summary.add(counts, fill_value=0)
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        if summary is not None and len(summary):
+            out = summary.astype("int64").rename(_N).reset_index()
+            yield out
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, by: Sequence[str], *, epsilon: float, name: str) -> DataFrame:
+    """Estimated counts of the frequent ``by`` groups, each within ``epsilon * rows`` below the truth.
+
+    NULL is a group value of its own. Groups rarer than ``epsilon * rows`` may
+    be missing.
+    """
+    capacity = capacity_for(epsilon)
+    cols, keys, fields, rebuild = [], [], [], []
+    for c in by:
+        dtype = df.schema[c].dataType
+        if is_integral(dtype):
+            # pandas turns nullable integers into floats; carry a null flag and a filled value.
+            cols += [ref(c).isNull().alias(_NULL + c), F.coalesce(ref(c).cast("bigint"), F.lit(0)).alias(_VAL + c)]
+            keys += [_NULL + c, _VAL + c]
+            fields += [T.StructField(_NULL + c, T.BooleanType()), T.StructField(_VAL + c, T.LongType())]
+            rebuild.append(F.when(F.col(_NULL + c), F.lit(None)).otherwise(F.col(_VAL + c)).cast(dtype).alias(c))
+        else:
+            cols.append(ref(c).alias(_VAL + c))
+            keys.append(_VAL + c)
+            fields.append(T.StructField(_VAL + c, dtype))
+            rebuild.append(F.col(_VAL + c).alias(c))
+    schema = T.StructType([*fields, T.StructField(_N, T.LongType())])
+    partial = df.select(*cols).mapInPandas(_summarize(keys, capacity), schema)
+    merged = partial.groupBy(*keys).agg(F.sum(_N).alias(name))
+    return merged.select(*rebuild, F.col(name).cast("bigint").alias(name))
