@@ -40,14 +40,16 @@ def capacity_for(epsilon: float) -> int:
 
 def _summarize(keys: list[str], capacity: int):
     def summarize(batches: Iterator) -> Iterator:
-        import pandas as pd
+        import numpy as np
 
         summary = None
         for pdf in batches:
             counts = pdf.groupby(keys, dropna=False, sort=False).size()
             summary = counts if summary is None else summary.add(counts, fill_value=0)
             if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
+                values = summary.to_numpy()
+                at = len(values) - capacity - 1
+                cut = np.partition(values, at)[at]
                 summary = summary - cut
                 summary = summary[summary > 0]
         if summary is not None and len(summary):
@@ -67,17 +69,15 @@ def heavy_hitters(df: DataFrame, by: Sequence[str], *, epsilon: float, name: str
     cols, keys, fields, rebuild = [], [], [], []
     for c in by:
         dtype = df.schema[c].dataType
+        # Key columns travel as a NULL flag plus a filled value: pandas keys then hold no NaN.
         if is_integral(dtype):
-            # pandas turns nullable integers into floats; carry a null flag and a filled value.
-            cols += [ref(c).isNull().alias(_NULL + c), F.coalesce(ref(c).cast("bigint"), F.lit(0)).alias(_VAL + c)]
-            keys += [_NULL + c, _VAL + c]
-            fields += [T.StructField(_NULL + c, T.BooleanType()), T.StructField(_VAL + c, T.LongType())]
-            rebuild.append(F.when(F.col(_NULL + c), F.lit(None)).otherwise(F.col(_VAL + c)).cast(dtype).alias(c))
+            filled, ftype = F.coalesce(ref(c).cast("bigint"), F.lit(0)), T.LongType()
         else:
-            cols.append(ref(c).alias(_VAL + c))
-            keys.append(_VAL + c)
-            fields.append(T.StructField(_VAL + c, dtype))
-            rebuild.append(F.col(_VAL + c).alias(c))
+            filled, ftype = F.coalesce(ref(c), F.lit("").cast(dtype)), dtype
+        cols += [ref(c).isNull().alias(_NULL + c), filled.alias(_VAL + c)]
+        keys += [_NULL + c, _VAL + c]
+        fields += [T.StructField(_NULL + c, T.BooleanType()), T.StructField(_VAL + c, ftype)]
+        rebuild.append(F.when(F.col(_NULL + c), F.lit(None)).otherwise(F.col(_VAL + c)).cast(dtype).alias(c))
     schema = T.StructType([*fields, T.StructField(_N, T.LongType())])
     partial = df.select(*cols).mapInPandas(_summarize(keys, capacity), schema)
     merged = partial.groupBy(*keys).agg(F.sum(_N).alias(name))

@@ -478,3 +478,67 @@ def main(argv: Sequence[str] | None = None) -> None:
         )
     finally:
         spark.stop()
+
+
+# ---------------------------------------------------------------- per-location ranking
+
+
+def top_pairs_per_location(
+    detections: DataFrame, locations: DataFrame, x: int = 5, roles: ColumnRoles = DETECTION_ROLES
+) -> DataFrame:
+    """Within each location id, its X items with the most unique detections, with the name.
+
+    Ranks restart per location (count descending, then item, NULLs last). The
+    partial WindowGroupLimit keeps at most X rows per location per task
+    before the shuffle, so a hot location costs no more than any other.
+    """
+    from sightrank.operators.ranking import top_x_per_group
+
+    counts = count_unique(detections, roles, name=COUNT)
+    best = top_x_per_group(counts, [roles.location], by_count_then(COUNT, [roles.item]), x, roles.out_rank)
+    names = latest_names(locations, roles.dim_key, roles.dim_name)
+    named = attach_names(best, names, roles.location, roles.dim_key, roles.dim_name, _NAME)
+    return named.select(
+        ref(roles.location),
+        F.col(_NAME).cast("string").alias(roles.out_location),
+        ref(roles.out_rank).cast("int").alias(roles.out_rank),
+        ref(roles.item),
+        ref(COUNT),
+    )
+
+
+def run_top_pairs_per_location_job(
+    spark: SparkSession,
+    detections_path: str,
+    locations_path: str,
+    output_path: str,
+    x: int = 5,
+    roles: ColumnRoles = DETECTION_ROLES,
+) -> None:
+    """Read both inputs, rank items per location, and replace ``output_path``."""
+    detections = read_detections(spark, detections_path, roles)
+    locations = read_locations(spark, locations_path, roles)
+    result = top_pairs_per_location(detections, locations, x, roles)
+    write_overwrite(result.orderBy(ref(roles.location).asc_nulls_last(), ref(roles.out_rank)), output_path)
+
+
+def top_pairs_per_location_job(spark: SparkSession, tables_dir: str, x: int = 5) -> DataFrame:
+    """Per-location top X items written to a fresh shared folder; returns what was written."""
+    out = shared_scratch_path(spark, "top_pairs_per_location")
+    run_top_pairs_per_location_job(spark, _det(tables_dir), _loc(tables_dir), out, x)
+    return spark.read.parquet(out)
+
+
+# Top 5 items of every location, with its name.
+TOP_PAIRS_PER_LOCATION_SQL = f"""
+WITH {SURVIVORS_CTE}, {LOCATION_NAMES_CTE}, {PAIR_COUNTS_CTE},
+ranked AS (
+  SELECT *, CAST(row_number() OVER (
+      PARTITION BY geographical_location_oid
+      ORDER BY detection_count DESC, item_name ASC NULLS LAST) AS INTEGER) AS item_rank
+  FROM pair_counts
+)
+SELECT r.geographical_location_oid, n.geographical_location, r.item_rank, r.item_name, r.detection_count
+FROM ranked r LEFT JOIN location_names n USING (geographical_location_oid)
+WHERE r.item_rank <= 5
+"""
