@@ -77,13 +77,16 @@ def count_distinct_per(df: DataFrame, by: Sequence[str], value: str, name: str)
 
 
 def approx_distinct_per(
-    df: DataFrame, by: Sequence[str], value: str, name: str, *, rsd: float = 0.01
+    df: DataFrame, by: Sequence[str], value: str, name: str, *, lg_config_k: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per group (relative std. error ``rsd``).
+    """Estimated distinct non-NULL ``value`` per group, from a DataSketches HLL sketch.
 
-    Sketches merge map-side, so each task ships one fixed-size sketch per
-    group instead of its distinct values.
+    Small groups stay in the sketch's list and set modes, which are exact up
+    to rare 26-bit collisions; large ones use ``2**lg_config_k`` registers
+    (relative standard error about ``1.04 / sqrt(2**lg_config_k)``, 0.8% at
+    the default). Sketches merge map-side, so each task ships one bounded
+    sketch per group instead of its distinct values.
     """
     return df.groupBy(*[ref(c) for c in by]).agg(
-        F.approx_count_distinct(ref(value), rsd).cast("bigint").alias(name)
+        F.hll_sketch_estimate(F.hll_sketch_agg(ref(value), lg_config_k)).cast("bigint").alias(name)
     )

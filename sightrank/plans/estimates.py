@@ -1,4 +1,4 @@
-"""Cheap estimates: distinct ids by HyperLogLog++, frequent pairs by mergeable summaries."""
+"""Cheap estimates: distinct ids by HLL sketches, frequent pairs by mergeable summaries."""
 
 from __future__ import annotations
 
@@ -16,8 +16,9 @@ from sightrank.roles import DETECTION_ROLES
 
 R = DETECTION_ROLES
 
-# Relative standard error of the distinct-id sketches; 5% is five standard errors.
-DISTINCT_RSD = 0.01
+# HLL sketch size (log2 of registers): relative standard error about 0.8%, so a 5%
+# error is more than six standard errors away.
+DISTINCT_LG_K = 14
 
 # Heavy-hitter error as a share of all unique detections.
 TOP_PAIRS_EPSILON = 0.0005
@@ -26,14 +27,14 @@ TOP_PAIRS_EPSILON = 0.0005
 def approx_distinct_ids_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct ids per (item, location), without global deduplication."""
     return approx_distinct_per(
-        detections_of(spark, tables_dir), [R.item, R.location], R.id, "id_estimate", rsd=DISTINCT_RSD
+        detections_of(spark, tables_dir), [R.item, R.location], R.id, "id_estimate", lg_config_k=DISTINCT_LG_K
     )
 
 
 def approx_distinct_ids_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct ids per location."""
     return approx_distinct_per(
-        detections_of(spark, tables_dir), [R.location], R.id, "id_estimate", rsd=DISTINCT_RSD
+        detections_of(spark, tables_dir), [R.location], R.id, "id_estimate", lg_config_k=DISTINCT_LG_K
     )
 
 

@@ -38,12 +38,17 @@ _VAL = "__val_"
 
 
 def _encoded(stream: DataFrame, roles: ColumnRoles):
-    """Order columns as (is NULL, value) pairs so pandas never sees a nullable integer."""
+    """Order columns as (is NULL, filled value) pairs: pandas then never sees a NULL.
+
+    Tuples of these pairs compare exactly like the survivor order with NULLs last.
+    """
     cols, fields, order = [], [], []
     for c in roles.survivor_order():
         dtype = stream.schema[c].dataType
-        value = F.coalesce(ref(c).cast("bigint"), F.lit(0)) if is_integral(dtype) else ref(c)
-        vtype = T.LongType() if is_integral(dtype) else dtype
+        if is_integral(dtype):
+            value, vtype = F.coalesce(ref(c).cast("bigint"), F.lit(0)), T.LongType()
+        else:
+            value, vtype = F.coalesce(ref(c), F.lit("").cast(dtype)), dtype
         cols += [ref(c).isNull().alias(_NULL + c), value.alias(_VAL + c)]
         fields += [T.StructField(_NULL + c, T.BooleanType()), T.StructField(_VAL + c, vtype)]
         order += [_NULL + c, _VAL + c]
@@ -51,36 +56,31 @@ def _encoded(stream: DataFrame, roles: ColumnRoles):
 
 
 def _change_function(order: list[str], item_fields: tuple[str, str], loc_fields: tuple[str, str]):
+    """The per-id state function; self-contained so it ships to Python workers by value."""
+    pos = {c: i for i, c in enumerate(order)}
+    item_null, item_val = pos[item_fields[0]], pos[item_fields[1]]
+    loc_null, loc_val = pos[loc_fields[0]], pos[loc_fields[1]]
+
     def plain(v):
-        if v is None:
-            return None
         return v.item() if hasattr(v, "item") else v
 
+    def pair(row: tuple) -> tuple:
+        return (None if row[item_null] else row[item_val], bool(row[loc_null]), row[loc_val])
+
     def changes(key, batches: Iterator, state) -> Iterator:
         import pandas as pd
 
         best = None
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            first = pdf.sort_values(order, kind="mergesort").iloc[0]
-            candidate = tuple(plain(first[c]) for c in order)
-            if best is None or candidate < best:
-                best = candidate
+            for row in pdf[order].itertuples(index=False, name=None):
+                if best is None or row < best:
+                    best = row
         if best is None:
             return
+        best = tuple(plain(v) for v in best)
         old = tuple(state.get) if state.exists else None
         if old is not None and not best < old:
             return
-        pos = {c: i for i, c in enumerate(order)}
-
-        def pair(row):
-            return (
-                None if row[pos[item_fields[0]]] else row[pos[item_fields[1]]],
-                bool(row[pos[loc_fields[0]]]),
-                row[pos[loc_fields[1]]],
-            )
-
         out = [(*pair(best), 1)]
         if old is not None:
             out.append((*pair(old), -1))
