@@ -13,8 +13,9 @@ numbering is split instead:
    sum over that small table, and broadcast it back: its size is bounded by
    the partition count, not by the data.
 4. Inside a partition, the position comes from ``monotonically_increasing_id``
-   (partition number in the high bits, row position in the low 33 bits);
-   running totals use a window partitioned by the partition number.
+   (partition number in the high bits, row position in the low 33 bits).
+   Running totals are summed inside each partition, in its stored order, by
+   an Arrow-batched ``mapInPandas`` pass: no second shuffle or sort.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sightrank.functions.columns import ref
 from sightrank.sources.tables import checkpoint_root
@@ -56,8 +58,9 @@ def _offsets(partitioned: DataFrame, value: Column | None) -> DataFrame:
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``, as an int.
 
-    Rows come back in that order. Ties in ``order`` are numbered in an
-    arbitrary but fixed way; pass a total order for repeatable numbers.
+    Rows come back in that order: partition after partition, row after row.
+    Ties in ``order`` are numbered in an arbitrary but fixed way; pass a total
+    order for repeatable numbers.
     """
     fixed = _sorted_and_fixed(df, order)
     parted = fixed.withColumn(_PART, F.spark_partition_id()).withColumn(
@@ -67,20 +70,37 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     numbered = parted.join(F.broadcast(offsets), _PART).withColumn(
         name, (F.col(_OFF_ROWS) + F.col(_POS) + F.lit(1)).cast("int")
     )
-    return numbered.drop(_PART, _POS, _OFF_ROWS).sortWithinPartitions(ref(name))
+    return numbered.drop(_PART, _POS, _OFF_ROWS)
+
+
+def _cumulative(value_col: str, name: str, offsets: dict[int, int]):
+    """Per-partition running sum; self-contained so it ships to Python workers by value."""
+
+    def add_running(batches):
+        from pyspark import TaskContext
+
+        carry = offsets.get(TaskContext.get().partitionId(), 0)
+        for pdf in batches:
+            run = pdf[value_col].cumsum() + carry
+            if len(run):
+                carry = int(run.iloc[-1])
+            yield pdf.assign(**{name: run})
+
+    return add_running
 
 
 def running_total(df: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
-    """Add ``name``: the inclusive running sum of ``value`` over ``order``.
+    """Add ``name``: the inclusive running sum of the integer ``value`` over ``order``.
 
     ``value`` must not depend on row position. Ties in ``order`` are summed in
-    an arbitrary order; pass a total order.
+    an arbitrary order; pass a total order. The per-partition totals (one row
+    per partition) are brought to the driver to seed each partition's sum.
     """
-    fixed = _sorted_and_fixed(df, order)
-    parted = fixed.withColumn(_PART, F.spark_partition_id())
-    offsets = _offsets(parted, value)
-    within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = parted.join(F.broadcast(offsets), _PART).withColumn(
-        name, F.col(_OFF_SUM) + F.sum(value).over(within)
-    )
-    return summed.drop(_PART, _OFF_ROWS, _OFF_SUM)
+    fixed = _sorted_and_fixed(df.withColumn(_SUM, value.cast("bigint")), order)
+    sums = fixed.groupBy(F.spark_partition_id().alias(_PART)).agg(F.sum(_SUM).alias(_OFF_SUM))
+    offsets, total = {}, 0
+    for row in sums.orderBy(_PART).collect():
+        offsets[row[_PART]] = total
+        total += row[_OFF_SUM] or 0
+    schema = T.StructType([*fixed.schema.fields, T.StructField(name, T.LongType(), True)])
+    return fixed.mapInPandas(_cumulative(_SUM, name, offsets), schema).drop(_SUM)

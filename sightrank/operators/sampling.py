@@ -99,12 +99,12 @@ def inject_duplicates(
     join with the donors; both sides of that join spread evenly by position.
     """
     keep_count(0, ratio)
-    n = df.count()
-    u = keep_count(n, ratio)
     hashed = df.withColumn(_H, seeded_hash(tag, ref(id_col), seed))
     numbered = number_rows(hashed, [*ascending([_H]), *ascending([id_col])], _P).withColumn(
         _P, F.col(_P).cast("bigint") - 1
     )
+    # The numbered rows sit in the checkpoint folder: counting them re-reads no input.
+    u = keep_count(numbered.count(), ratio)
     keepers = numbered.where(F.col(_P) < u)
     donors = keepers.select(F.col(_P).alias(_DP), ref(id_col).alias(_DID))
     movers = numbered.where(F.col(_P) >= u).withColumn(

@@ -20,20 +20,24 @@ R = DETECTION_ROLES
 def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids delivered more than once: copies, distinct whole rows, distinct pairs, conflict flag.
 
-    Distinct whole rows and pairs are counted as distinct structs, so NULL
-    equals NULL. Spark first aggregates on (id, value), which spreads an id
-    with very many copies over many reducers, then counts per id with
-    partial aggregation.
+    Three hash aggregations of shrinking size, with no distinct-aggregate
+    expansion: rows per distinct whole row, then per (id, item, location),
+    then per id. Grouping by the whole row first spreads an id with very many
+    copies over many reducers; exact copies collapse map-side. NULL equals
+    NULL in every grouping.
     """
     detections = detections_of(spark, tables_dir)
-    whole = F.struct(*[ref(f.name) for f in DETECTIONS_SCHEMA.fields])
-    pair = F.struct(ref(R.item), ref(R.location))
-    report = detections.groupBy(ref(R.id)).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(whole).alias("distinct_rows"),
-        F.count_distinct(pair).alias("distinct_pairs"),
+    whole = [ref(f.name) for f in DETECTIONS_SCHEMA.fields]
+    per_row = detections.groupBy(*whole).agg(F.count(F.lit(1)).alias("__copies"))
+    per_pair = per_row.groupBy(ref(R.id), ref(R.item), ref(R.location)).agg(
+        F.sum("__copies").alias("__copies"), F.count(F.lit(1)).alias("__rows")
     )
-    return report.where(F.col("row_count") >= 2).withColumn("conflicting", F.col("distinct_pairs") > 1)
+    per_id = per_pair.groupBy(ref(R.id)).agg(
+        F.sum("__copies").cast("bigint").alias("row_count"),
+        F.sum("__rows").cast("bigint").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_pairs"),
+    )
+    return per_id.where(F.col("row_count") >= 2).withColumn("conflicting", F.col("distinct_pairs") > 1)
 
 
 # Repeated ids with copy, distinct-row and distinct-pair counts.
