@@ -2,11 +2,19 @@
 
 Copies of an id may arrive in any order, days apart, and the survivor is
 the *best* copy (earliest time, then item, location, camera), not the first
-to arrive. Each id therefore keeps its current survivor in streaming state
-(``applyInPandasWithState``, keyed by id): the first copy emits +1 for its
-pair; a later, better copy emits -1 for the old pair and +1 for the new one;
-worse copies emit nothing. A streaming aggregation sums these changes per
-pair, so no copy ever counts twice and a replaced survivor moves its count.
+to arrive. Each id therefore keeps its current survivor in streaming state:
+the first copy emits +1 for its pair; a later, better copy emits -1 for the
+old pair and +1 for the new one; worse copies emit nothing. A streaming
+aggregation sums these changes per pair, so no copy ever counts twice and a
+replaced survivor moves its count.
+
+With the RocksDB state store, ids are grouped into hash buckets and each
+bucket keeps a ``MapState`` from id to survivor (``transformWithStateInPandas``):
+one Python call per bucket and micro-batch, the batch's own copies reduced
+with vectorised pandas first, then one state lookup per distinct id. State
+stays one entry per id, so it grows with the ids, never with a bucket.
+Other state stores fall back to ``applyInPandasWithState`` keyed by id,
+which pays one Python call per id and batch.
 
 Each trigger publishes the current result (pairs with a positive count, or
 the top X with names) by replacing a Parquet table from ``foreachBatch``;
@@ -23,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from sightrank.functions.columns import ref
 from sightrank.roles import DETECTION_ROLES, ColumnRoles
@@ -32,6 +41,9 @@ from sightrank.sources.tables import shared_scratch_path, table_path
 from sightrank.streaming.sources import parquet_stream
 
 COUNT = "detection_count"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_BUCKETS = 4096
 _DELTA = "__sightrank_delta"
 _NULL = "__null_"
 _VAL = "__val_"
@@ -90,26 +102,95 @@ def _change_function(order: list[str], item_fields: tuple[str, str], loc_fields:
     return changes
 
 
-def survivor_changes(stream: DataFrame, roles: ColumnRoles = DETECTION_ROLES) -> DataFrame:
+def _survivor_buckets(order: list[str], state_schema: T.StructType, item_fields, loc_fields) -> StatefulProcessor:
+    """The bucket processor, defined here so it ships to Python workers by value."""
+
+    class SurvivorBuckets(StatefulProcessor):
+        """A MapState from id to its current survivor's order tuple, per bucket of ids."""
+
+        def __init__(self) -> None:
+            self.order = order
+            self.state_schema = state_schema
+            self.item_fields = item_fields
+            self.loc_fields = loc_fields
+
+        def init(self, handle) -> None:
+            key_schema = T.StructType([T.StructField("id", T.LongType())])
+            self.best = handle.getMapState("survivor", key_schema, self.state_schema)
+
+        def handleInputRows(self, key, rows, timerValues):
+            import pandas as pd
+
+            frames = [pdf for pdf in rows if len(pdf)]
+            if not frames:
+                return
+            batch = pd.concat(frames, ignore_index=True)
+            # Input columns may arrive under positional names; they come in select order.
+            batch.columns = ["__id", *self.order, "__bucket"]
+            # The batch's own best copy per id, vectorised; NULL flags sort before values.
+            batch = batch.sort_values(["__id", *self.order], kind="mergesort").drop_duplicates("__id")
+            pos = {c: i for i, c in enumerate(self.order)}
+            item_null, item_val = pos[self.item_fields[0]], pos[self.item_fields[1]]
+            loc_null, loc_val = pos[self.loc_fields[0]], pos[self.loc_fields[1]]
+
+            def plain(v):
+                return v.item() if hasattr(v, "item") else v
+
+            def pair(row):
+                return (None if row[item_null] else row[item_val], bool(row[loc_null]), row[loc_val])
+
+            out = []
+            ids = batch["__id"].tolist()
+            for i, row in zip(ids, batch[self.order].itertuples(index=False, name=None)):
+                new = tuple(plain(v) for v in row)
+                old = self.best.getValue((i,))
+                if old is not None:
+                    old = tuple(old)
+                    if not new < old:
+                        continue
+                    out.append((*pair(old), -1))
+                out.append((*pair(new), 1))
+                self.best.updateValue((i,), new)
+            if out:
+                yield pd.DataFrame(out, columns=["item", "loc_null", "loc", "delta"])
+
+        def close(self) -> None:
+            pass
+    return SurvivorBuckets()
+
+
+def uses_rocksdb(spark: SparkSession) -> bool:
+    return (spark.conf.get(PROVIDER_KEY, "") or "").endswith("RocksDBStateStoreProvider")
+
+
+def survivor_changes(
+    stream: DataFrame, roles: ColumnRoles = DETECTION_ROLES, *, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """+1 / -1 rows per (item, location) as each id's survivor appears or is replaced."""
     cols, state_schema, order = _encoded(stream, roles)
-    item_dtype = stream.schema[roles.item].dataType
     loc_dtype = stream.schema[roles.location].dataType
     out_schema = T.StructType(
         [
-            T.StructField("item", item_dtype),
+            T.StructField("item", stream.schema[roles.item].dataType),
             T.StructField("loc_null", T.BooleanType()),
             T.StructField("loc", T.LongType()),
             T.StructField("delta", T.LongType()),
         ]
     )
-    fn = _change_function(
-        order, (_NULL + roles.item, _VAL + roles.item), (_NULL + roles.location, _VAL + roles.location)
-    )
-    encoded = stream.select(ref(roles.id).alias("__id"), *cols)
-    changed = encoded.groupBy("__id").applyInPandasWithState(
-        fn, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+    item_fields = (_NULL + roles.item, _VAL + roles.item)
+    loc_fields = (_NULL + roles.location, _VAL + roles.location)
+    encoded = stream.select(ref(roles.id).cast("bigint").alias("__id"), *cols)
+    if uses_rocksdb(stream.sparkSession):
+        bucketed = encoded.withColumn("__bucket", F.pmod(F.xxhash64("__id"), F.lit(buckets)))
+        processor = _survivor_buckets(order, state_schema, item_fields, loc_fields)
+        changed = bucketed.groupBy("__bucket").transformWithStateInPandas(
+            processor, out_schema, "Append", "None"
+        )
+    else:
+        fn = _change_function(order, item_fields, loc_fields)
+        changed = encoded.groupBy("__id").applyInPandasWithState(
+            fn, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+        )
     return changed.select(
         F.col("item").alias(roles.item),
         F.when(F.col("loc_null"), F.lit(None)).otherwise(F.col("loc")).cast(loc_dtype).alias(roles.location),
@@ -163,12 +244,25 @@ def publish_top_pairs(path: str, locations: DataFrame, x: int, roles: ColumnRole
     return publish
 
 
+def run_with_rocksdb(spark: SparkSession, start) -> None:
+    """Start a new stream under the RocksDB state store and wait for it; restore the setting."""
+    before = spark.conf.get(PROVIDER_KEY, None)
+    spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        start().awaitTermination()
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER_KEY)
+        else:
+            spark.conf.set(PROVIDER_KEY, before)
+
+
 def unique_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the counting stream over the detections table until drained; return the published counts."""
     published = shared_scratch_path(spark, "unique_counts_stream")
     ckpt = shared_scratch_path(spark, "unique_counts_stream_checkpoint")
     stream = parquet_stream(spark, table_path(tables_dir, "detections"))
-    start_counts_stream(stream, publish_counts(published), ckpt).awaitTermination()
+    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish_counts(published), ckpt))
     return spark.read.parquet(published)
 
 
@@ -181,5 +275,5 @@ def top_pairs_stream(spark: SparkSession, tables_dir: str, x: int = 5) -> DataFr
     ckpt = shared_scratch_path(spark, "top_pairs_stream_checkpoint")
     locations = read_locations(spark, table_path(tables_dir, "locations"), roles)
     stream = parquet_stream(spark, table_path(tables_dir, "detections"))
-    start_counts_stream(stream, publish_top_pairs(published, locations, x, roles), ckpt).awaitTermination()
+    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish_top_pairs(published, locations, x, roles), ckpt))
     return spark.read.parquet(published)

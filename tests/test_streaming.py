@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sightrank.plans import counts, top_pairs
 from sightrank.sources.parquet import DETECTIONS_SCHEMA
-from sightrank.streaming.counts import publish_counts, publish_top_pairs, start_counts_stream
+from sightrank.streaming.counts import (
+    PROVIDER_KEY,
+    ROCKSDB_PROVIDER,
+    publish_counts,
+    publish_top_pairs,
+    start_counts_stream,
+)
 from sightrank.streaming.dedup import start_dedup_stream
 from sightrank.streaming.sources import parquet_stream
 
@@ -46,14 +53,20 @@ def test_dedup_stream_laws_and_restart(spark, data_dir, scratch):
     assert out.select(*cols).exceptAll(det.select(*cols)).count() == 0
 
 
-def test_unique_counts_stream_equals_batch(spark, data_dir, scratch):
+@pytest.mark.parametrize("provider", ["default", "rocksdb"])
+def test_unique_counts_stream_equals_batch(spark, data_dir, scratch, provider):
     tables = f"{data_dir}/sf0.001"
     inbox, published, ckpt = (os.path.join(scratch, n) for n in ("inbox", "published", "ckpt"))
     os.makedirs(inbox)
-    deliver(spark, tables, inbox, 1, 2)
-    start_counts_stream(parquet_stream(spark, inbox, max_files_per_trigger=1), publish_counts(published), ckpt).awaitTermination()
-    deliver(spark, tables, inbox, 3, CHUNKS)
-    start_counts_stream(parquet_stream(spark, inbox, max_files_per_trigger=1), publish_counts(published), ckpt).awaitTermination()
+    if provider == "rocksdb":
+        spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        deliver(spark, tables, inbox, 1, 2)
+        start_counts_stream(parquet_stream(spark, inbox, max_files_per_trigger=1), publish_counts(published), ckpt).awaitTermination()
+        deliver(spark, tables, inbox, 3, CHUNKS)
+        start_counts_stream(parquet_stream(spark, inbox, max_files_per_trigger=1), publish_counts(published), ckpt).awaitTermination()
+    finally:
+        spark.conf.unset(PROVIDER_KEY)
     got = rows(spark.read.parquet(published).collect())
     want = rows(counts.count_unique_detections(spark, tables).collect())
     assert got == want
