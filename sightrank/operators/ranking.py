@@ -9,8 +9,12 @@ so a cut at X returns exactly ``min(X, rows)`` rows even when counts tie.
   distributed numbering of ``numbering.number_rows`` is cut instead.
 * ``top_x_per_group``: ``row_number`` over a partitioned window, filtered to
   X; Spark adds a partial ``WindowGroupLimit`` before the shuffle (for X up to
-  ``spark.sql.optimizer.windowGroupLimitThreshold``), so a hot group ships at
-  most X rows per map task.
+  ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default), so a
+  hot group ships at most X rows per map task. Above that, the cut runs in
+  two stages: first per (group, salt), so a hot group spreads over
+  ``GROUP_SALTS`` tasks, then per group over at most ``GROUP_SALTS * X``
+  survivors. The top X of a union is the top X of the parts' top X, so the
+  result is exact.
 * ``rank_all``: every row numbered, with the distributed numbering.
 """
 
@@ -24,8 +28,16 @@ from pyspark.sql import functions as F
 from sightrank.functions.columns import ref
 from sightrank.operators.numbering import number_rows
 
-# Largest cut merged in one task; beyond it the cut uses distributed numbering.
-SINGLE_TASK_TOP_X = 100_000
+# Largest cut merged in one task. Each partition sends its best X rows to that
+# task, so the fan-in is partitions * X rows; beyond it the cut uses the
+# distributed numbering.
+SINGLE_TASK_TOP_X = 10_000
+
+# Largest per-group cut that Spark limits before the shuffle by itself.
+PARTIAL_GROUP_LIMIT = 1000
+
+# Sub-groups of the first stage of a larger per-group cut.
+GROUP_SALTS = 64
 
 _INT_MAX = 2**31 - 1
 
@@ -64,5 +76,10 @@ def top_x_per_group(
     n = clamp_top_x(x)
     if n == 0:
         return _no_rows(df, rank_col)
-    w = Window.partitionBy(*[ref(c) for c in group]).orderBy(*order)
+    keys = [ref(c) for c in group]
+    if n > PARTIAL_GROUP_LIMIT:
+        salt = F.pmod(F.xxhash64(*[ref(c) for c in df.columns]), F.lit(GROUP_SALTS))
+        first = Window.partitionBy(*keys, salt).orderBy(*order)
+        df = df.withColumn(rank_col, F.row_number().over(first)).where(ref(rank_col) <= F.lit(n)).drop(rank_col)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(ref(rank_col) <= F.lit(n))

@@ -36,6 +36,8 @@ def sample_distinct_keys(
     keys = df.select(ref(key).cast("bigint").alias(key)).where(ref(key).isNotNull()).distinct()
     hashed = keys.withColumn(_H, seeded_hash(tag, ref(key), seed))
     chosen = top_x(hashed, [F.col(_H).asc(), ref(key).asc()], k, _IDX).select(ref(key))
+    # Fixed in the checkpoint folder: the check and every later use read the same k rows.
+    chosen = chosen.checkpoint(eager=True)
     found = chosen.count()
     if found < k:
         raise ValueError(f"asked for {k} distinct {key} values, but the input holds only {found}")

@@ -256,3 +256,16 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert sum(base.values()) == 97
     assert DETECTION_ROLES.survivor_order() == [
         "timestamp_detected", "item_name", "geographical_location_oid", "video_camera_oid"]
+
+
+def test_large_per_group_cut_is_exact(spark):
+    from sightrank.operators import ranking
+
+    n = ranking.PARTIAL_GROUP_LIMIT + 200
+    df = spark.range(0, 3 * n, 1, 6).select(
+        (F.col("id") % 2).alias("g"), F.col("id").alias("v"), ((F.col("id") * 7919) % 1013).alias("w"))
+    order = [F.col("w").desc(), F.col("v").asc()]
+    got = top_x_per_group(df, ["g"], order, n, "r")
+    w = Window.partitionBy("g").orderBy(*order)
+    want = df.withColumn("r", F.row_number().over(w)).where(F.col("r") <= n)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
