@@ -104,3 +104,44 @@ def running_total(df: DataFrame, order: Sequence[Column], value: Column, name: s
         total += row[_OFF_SUM] or 0
     schema = T.StructType([*fixed.schema.fields, T.StructField(name, T.LongType(), True)])
     return fixed.mapInPandas(_cumulative(_SUM, name, offsets), schema).drop(_SUM)
+
+
+def _prior_max(value_col: str, name: str, offsets: dict[int, object]):
+    """Per-partition max of all earlier rows; self-contained so it ships to Python workers by value."""
+
+    def add_prior(batches):
+        import pandas as pd
+        from pyspark import TaskContext
+
+        carry = offsets.get(TaskContext.get().partitionId())
+        for pdf in batches:
+            values = pdf[value_col].astype("Int64")
+            inclusive = values.cummax().ffill()
+            if carry is not None:
+                inclusive = inclusive.fillna(carry).clip(lower=carry)
+            prior = inclusive.shift(1)
+            if len(prior):
+                prior.iloc[0] = pd.NA if carry is None else carry
+                last = inclusive.iloc[-1]
+                carry = None if pd.isna(last) else int(last)
+            yield pdf.assign(**{name: prior})
+
+    return add_prior
+
+
+def running_max_before(df: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the largest integer ``value`` among all rows before each row in ``order``.
+
+    NULL for the first row and while only NULL values came before. The
+    per-partition maxima (one row per partition) seed each partition.
+    """
+    fixed = _sorted_and_fixed(df.withColumn(_SUM, value.cast("bigint")), order)
+    maxima = fixed.groupBy(F.spark_partition_id().alias(_PART)).agg(F.max(_SUM).alias(_OFF_SUM))
+    offsets, running = {}, None
+    for row in maxima.orderBy(_PART).collect():
+        offsets[row[_PART]] = running
+        part_max = row[_OFF_SUM]
+        if part_max is not None:
+            running = part_max if running is None else max(running, part_max)
+    schema = T.StructType([*fixed.schema.fields, T.StructField(name, T.LongType(), True)])
+    return fixed.mapInPandas(_prior_max(_SUM, name, offsets), schema).drop(_SUM)

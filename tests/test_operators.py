@@ -269,3 +269,18 @@ def test_large_per_group_cut_is_exact(spark):
     w = Window.partitionBy("g").orderBy(*order)
     want = df.withColumn("r", F.row_number().over(w)).where(F.col("r") <= n)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_running_max_before_matches_brute_force(spark):
+    from sightrank.operators.numbering import running_max_before
+
+    vals = [((i * 7919) % 101) - (50 if i % 9 == 0 else 0) for i in range(3000)]
+    df = spark.createDataFrame([(i, v if i % 13 else None) for i, v in enumerate(vals)], "i long, v long")
+    got = [r.prior for r in running_max_before(df.repartition(5), [F.col("i").asc()], F.col("v"), "prior").orderBy("i").collect()]
+    want, best = [], None
+    for i, v in enumerate(vals):
+        want.append(best)
+        value = v if i % 13 else None
+        if value is not None:
+            best = value if best is None else max(best, value)
+    assert got == want

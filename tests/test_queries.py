@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sightrank.plans import counts, estimates, locations, quality, snapshots, synthesis, timeseries, top_pairs
+from sightrank.plans import activity, counts, estimates, locations, quality, snapshots, synthesis, timeseries, top_pairs
 
 from oracle import assert_same, duck
 
@@ -52,11 +52,14 @@ CASES = [
     (synthesis.assign_locations_from_pool, synthesis.ASSIGN_LOCATIONS_FROM_POOL_SQL),
     (synthesis.inject_duplicate_ids, synthesis.INJECT_DUPLICATE_IDS_SQL),
     (synthesis.running_timeline, synthesis.RUNNING_TIMELINE_SQL),
+    (activity.camera_activity, activity.CAMERA_ACTIVITY_SQL),
+    (activity.late_arrival_report, activity.LATE_ARRIVAL_REPORT_SQL),
 ]
 
 ODD = {
     "top_pairs_job", "top_pairs_minimal_feed", "top_pairs_all_feeds", "location_lookup",
     "location_dimension_audit", "duplicate_id_report", "name_detections", "top_locations_per_item",
+    "late_arrival_report",
 }
 
 
