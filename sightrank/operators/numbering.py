@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightrank.functions.columns import ref
 from sightrank.sources.tables import checkpoint_root
 
 _PART = "__sightrank_part"

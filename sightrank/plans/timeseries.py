@@ -8,7 +8,6 @@ epoch milliseconds, independent of the session time zone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sightrank.functions.columns import ref
 from sightrank.functions.ordering import by_count_then

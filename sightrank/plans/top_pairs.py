@@ -28,10 +28,10 @@ from pyspark.sql import types as T
 
 from sightrank.functions.columns import ref
 from sightrank.functions.ordering import by_count_then
-from sightrank.operators.counting import count_unique
+from sightrank.operators.counting import count_rows, count_salted, count_unique
 from sightrank.operators.dedup import survivors
-from sightrank.operators.lookup import attach_names, check_join_keys, file_position, latest_names
-from sightrank.operators.ranking import SINGLE_TASK_TOP_X, clamp_top_x, rank_all, top_x
+from sightrank.operators.lookup import attach_names, check_join_keys, latest_names
+from sightrank.operators.ranking import SINGLE_TASK_TOP_X, clamp_top_x, rank_all, top_x, top_x_per_group
 from sightrank.plans.common_sql import (
     LOCATION_NAMES_CTE,
     PAIR_COUNTS_CTE,
@@ -130,8 +130,6 @@ def top_pairs(
 
 
 def _count_pairs(kept: DataFrame, roles: ColumnRoles, salts: int | None) -> DataFrame:
-    from sightrank.operators.counting import count_rows, count_salted
-
     by = [roles.item, roles.location]
     if salts is None:
         return count_rows(kept, by, COUNT)
@@ -492,8 +490,6 @@ def top_pairs_per_location(
     partial WindowGroupLimit keeps at most X rows per location per task
     before the shuffle, so a hot location costs no more than any other.
     """
-    from sightrank.operators.ranking import top_x_per_group
-
     counts = count_unique(detections, roles, name=COUNT)
     best = top_x_per_group(counts, [roles.location], by_count_then(COUNT, [roles.item]), x, roles.out_rank)
     names = latest_names(locations, roles.dim_key, roles.dim_name)

@@ -284,3 +284,13 @@ def test_running_max_before_matches_brute_force(spark):
         if value is not None:
             best = value if best is None else max(best, value)
     assert got == want
+
+
+def test_hot_id_with_a_third_of_rows(spark):
+    hot = [(7, f"item{i % 5}", i % 4, i % 11, 5000 - i) for i in range(1000)]
+    rest = [(100 + i, f"item{i % 3}", i % 6, 1, 10 + i) for i in range(2000)]
+    df = detections(spark, hot + rest).repartition(8)
+    kept = survivors(df).where(F.col("detection_oid") == 7).collect()
+    # The hot id's earliest copy (time 4001) is its survivor.
+    assert [(r.timestamp_detected, r.item_name) for r in kept] == [(4001, "item4")]
+    assert sum(counts_of(count_unique(df)).values()) == 2001
