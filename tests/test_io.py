@@ -98,3 +98,23 @@ def test_command_line_arguments():
     with pytest.raises(SystemExit):
         parse_args(["--detections", "d"])
     assert callable(main)
+
+
+def test_command_line_job_end_to_end(spark, data_dir, scratch):
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    tables = f"{data_dir}/sf0.001"
+    out = os.path.join(scratch, "cli")
+    env = dict(os.environ, PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, "-m", "sightrank", "--detections", f"{tables}/detections.parquet",
+         "--locations", f"{tables}/locations.parquet", "--output", out, "--top-x", "3"],
+        cwd=scratch, env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    from sightrank.plans.top_pairs import top_pairs_job
+
+    want = [tuple(r) for r in top_pairs_job(spark, tables, 3).orderBy("item_rank").collect()]
+    assert [tuple(r) for r in spark.read.parquet(out).orderBy("item_rank").collect()] == want
