@@ -38,7 +38,7 @@ from sightrank.roles import DETECTION_ROLES, ColumnRoles
 from sightrank.sources.parquet import is_integral
 from sightrank.sources.sinks import write_overwrite
 from sightrank.sources.tables import shared_scratch_path, table_path
-from sightrank.streaming.sources import parquet_stream
+from sightrank.streaming.sources import REQUIRED, parquet_stream
 
 COUNT = "detection_count"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -261,7 +261,7 @@ def unique_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the counting stream over the detections table until drained; return the published counts."""
     published = shared_scratch_path(spark, "unique_counts_stream")
     ckpt = shared_scratch_path(spark, "unique_counts_stream_checkpoint")
-    stream = parquet_stream(spark, table_path(tables_dir, "detections"))
+    stream = parquet_stream(spark, table_path(tables_dir, "detections"), required=REQUIRED)
     run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish_counts(published), ckpt))
     return spark.read.parquet(published)
 
@@ -274,6 +274,6 @@ def top_pairs_stream(spark: SparkSession, tables_dir: str, x: int = 5) -> DataFr
     published = shared_scratch_path(spark, "top_pairs_stream")
     ckpt = shared_scratch_path(spark, "top_pairs_stream_checkpoint")
     locations = read_locations(spark, table_path(tables_dir, "locations"), roles)
-    stream = parquet_stream(spark, table_path(tables_dir, "detections"))
+    stream = parquet_stream(spark, table_path(tables_dir, "detections"), required=REQUIRED)
     run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish_top_pairs(published, locations, x, roles), ckpt))
     return spark.read.parquet(published)

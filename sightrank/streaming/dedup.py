@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sightrank.functions.columns import ref
 from sightrank.roles import DETECTION_ROLES, ColumnRoles
 from sightrank.sources.tables import shared_scratch_path, table_path
-from sightrank.streaming.sources import parquet_stream
+from sightrank.streaming.sources import REQUIRED, parquet_stream
 
 
 def deduplicated(stream: DataFrame, roles: ColumnRoles = DETECTION_ROLES) -> DataFrame:
@@ -46,6 +46,6 @@ def dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the dedup stream over the detections table until drained; return the clean table."""
     sink = shared_scratch_path(spark, "dedup_stream_sink")
     ckpt = shared_scratch_path(spark, "dedup_stream_checkpoint")
-    stream = parquet_stream(spark, table_path(tables_dir, "detections"))
+    stream = parquet_stream(spark, table_path(tables_dir, "detections"), required=REQUIRED)
     start_dedup_stream(stream, sink, ckpt).awaitTermination()
     return spark.read.parquet(sink).select(*[ref(c) for c in stream.columns])

@@ -72,6 +72,8 @@ def test_query_matches_sql_small(spark, data_dir, fn, sql):
 @pytest.mark.parametrize("fn,sql", [c for c in CASES if c[0].__name__ in ODD], ids=lambda v: getattr(v, "__name__", "sql"))
 def test_query_matches_sql_odd_rows(spark, data_dir, fn, sql):
     tables = f"{data_dir}/odd"
+    if not os.path.isdir(tables):
+        pytest.skip("no odd-row tables beside the scale folders")
     assert_same(fn(spark, tables), duck(tables), sql)
 
 
