@@ -57,9 +57,16 @@ FROM detections
 
 
 def load_locations_from(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored registry row, repeated keys and NULL names included, validated."""
+    """Every stored registry row, repeated keys and NULL names included, validated.
+
+    Rows come back in file order (files by path, then rows), the order that
+    decides which name of a repeated key wins. Spark packs the files of a
+    folder into read partitions by size, so the order is restored by a sort
+    on each row's file position.
+    """
     spec = {R.dim_key: INTEGER, R.dim_name: STRING}
-    return project(read_table(spark, path, spec, what=f"locations at {path}"), LOCATIONS_SCHEMA)
+    stored = read_table(spark, path, spec, what=f"locations at {path}")
+    return project(stored.orderBy(file_position()), LOCATIONS_SCHEMA)
 
 
 def load_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
