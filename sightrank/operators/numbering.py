@@ -9,9 +9,10 @@ numbering is split instead:
    partition contents, so every later read sees the same partitions in the
    same order, and it cuts the lineage, so a lost executor re-reads files
    rather than re-sorting.
-3. Total each partition (one row per partition), take the exclusive running
-   sum over that small table, and broadcast it back: its size is bounded by
-   the partition count, not by the data.
+3. Total each partition (one row per partition) and take the exclusive
+   running sum over that small table; it is broadcast back for numbering
+   and handed to the per-partition pass for running totals. Its size is
+   bounded by the partition count, not by the data.
 4. Inside a partition, the position comes from ``monotonically_increasing_id``
    (partition number in the high bits, row position in the low 33 bits).
    Running totals are summed inside each partition, in its stored order, by
@@ -42,16 +43,11 @@ def _sorted_and_fixed(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).checkpoint(eager=True)
 
 
-def _offsets(partitioned: DataFrame, value: Column | None) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias(_SIZE)]
-    if value is not None:
-        aggs.append(F.sum(value).alias(_SUM))
-    sizes = partitioned.groupBy(_PART).agg(*aggs)
+def _offsets(partitioned: DataFrame) -> DataFrame:
+    """Rows before each partition: one row per partition, so a single-task window is fine."""
+    sizes = partitioned.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    cols = [F.col(_PART), F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFF_ROWS)]
-    if value is not None:
-        cols.append(F.coalesce(F.sum(_SUM).over(before), F.lit(0)).alias(_OFF_SUM))
-    return sizes.select(*cols)
+    return sizes.select(F.col(_PART), F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFF_ROWS))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -65,7 +61,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     parted = fixed.withColumn(_PART, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))
     )
-    offsets = _offsets(parted, None)
+    offsets = _offsets(parted)
     numbered = parted.join(F.broadcast(offsets), _PART).withColumn(
         name, (F.col(_OFF_ROWS) + F.col(_POS) + F.lit(1)).cast("int")
     )
