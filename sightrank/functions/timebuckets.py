@@ -25,3 +25,13 @@ def utc_date(ms: Column) -> Column:
 def utc_hour_start(ms: Column) -> Column:
     """The start of the UTC clock hour holding an epoch-millisecond value, as a timestamp."""
     return F.timestamp_millis(_floor_to(ms, MS_PER_HOUR))
+
+
+def utc_week_start(ms: Column) -> Column:
+    """The Monday starting the UTC week of an epoch-millisecond value, as a date.
+
+    Day 0 (1970-01-01) was a Thursday, so a day number ``d`` lies
+    ``(d + 3) mod 7`` days after its Monday.
+    """
+    days = (_floor_to(ms, MS_PER_DAY) / F.lit(MS_PER_DAY)).cast("bigint")
+    return F.date_from_unix_date((days - F.pmod(days + F.lit(3), F.lit(7))).cast("int"))

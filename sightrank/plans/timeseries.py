@@ -7,11 +7,12 @@ epoch milliseconds, independent of the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sightrank.functions.columns import ref
 from sightrank.functions.ordering import by_count_then
-from sightrank.functions.timebuckets import utc_date, utc_hour_start
+from sightrank.functions.timebuckets import utc_date, utc_hour_start, utc_week_start
 from sightrank.operators.counting import count_rows
 from sightrank.operators.dedup import survivors
 from sightrank.operators.ranking import top_x_per_group
@@ -23,6 +24,7 @@ from sightrank.roles import DETECTION_ROLES
 R = DETECTION_ROLES
 DAY = "detection_date"
 HOUR = "window_start"
+WEEK = "week_start"
 
 
 def survivors_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +104,43 @@ SELECT c.detection_date, c.geographical_location_oid, n.geographical_location, c
 FROM counts c LEFT JOIN location_names n USING (geographical_location_oid)
 """
 
+
+
+def pair_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unique detections per (item, location) and UTC week, against the week before.
+
+    ``previous_count`` is the pair's count in the calendar week just before
+    (0 when it had none), ``change`` the difference. Weeks start on Monday.
+    The comparison is a window over each pair's few weeks, so no pair's rows
+    gather in one task beyond its own weekly counts.
+    """
+    kept = survivors(detections_of(spark, tables_dir), R).withColumn(WEEK, utc_week_start(ref(R.prefer[0])))
+    weekly = count_rows(kept, [WEEK, R.item, R.location], COUNT)
+    w = Window.partitionBy(ref(R.item), ref(R.location)).orderBy(F.col(WEEK))
+    adjacent = F.lag(F.col(WEEK)).over(w) == F.date_sub(F.col(WEEK), 7)
+    previous = F.when(adjacent, F.lag(ref(COUNT)).over(w)).otherwise(F.lit(0)).cast("bigint")
+    return weekly.select(
+        F.col(WEEK),
+        ref(R.item),
+        ref(R.location),
+        ref(COUNT),
+        previous.alias("previous_count"),
+        (ref(COUNT) - previous).alias("change"),
+    )
+
+
+# Weekly unique detections per pair, with the previous calendar week's count.
+PAIR_TREND_SQL = f"""
+WITH {SURVIVORS_CTE},
+weekly AS (
+  SELECT DATE '1970-01-01' + CAST(timestamp_detected // 86400000
+           - ((timestamp_detected // 86400000 + 3) % 7) AS INTEGER) AS week_start,
+         item_name, geographical_location_oid, count(*) AS detection_count
+  FROM survivors GROUP BY ALL
+)
+SELECT week_start, item_name, geographical_location_oid, detection_count,
+       CASE WHEN lag(week_start) OVER w = week_start - 7 THEN lag(detection_count) OVER w ELSE 0 END AS previous_count,
+       detection_count - CASE WHEN lag(week_start) OVER w = week_start - 7 THEN lag(detection_count) OVER w ELSE 0 END AS change
+FROM weekly
+WINDOW w AS (PARTITION BY item_name, geographical_location_oid ORDER BY week_start)
+"""

@@ -54,6 +54,7 @@ CASES = [
     (synthesis.running_timeline, synthesis.RUNNING_TIMELINE_SQL),
     (activity.camera_activity, activity.CAMERA_ACTIVITY_SQL),
     (activity.late_arrival_report, activity.LATE_ARRIVAL_REPORT_SQL),
+    (timeseries.pair_trend, timeseries.PAIR_TREND_SQL),
 ]
 
 ODD = {
