@@ -2,7 +2,9 @@
 
 ``dropDuplicates`` on the id keeps every id seen so far in the state store
 (partitioned by id over the shuffle partitions; use the RocksDB provider at
-scale), so a copy arriving days later is dropped. The first copy to arrive
+scale), so a copy arriving days later is dropped. When copies are known to
+arrive within a horizon, ``copy_horizon`` bounds that state with an
+event-time watermark. The first copy to arrive
 is the one kept. The Parquet file sink and the checkpoint together make
 each micro-batch land exactly once, also across restarts.
 """
@@ -10,6 +12,7 @@ each micro-batch land exactly once, also across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sightrank.functions.columns import ref
@@ -18,8 +21,19 @@ from sightrank.sources.tables import shared_scratch_path, table_path
 from sightrank.streaming.sources import REQUIRED, parquet_stream
 
 
-def deduplicated(stream: DataFrame, roles: ColumnRoles = DETECTION_ROLES) -> DataFrame:
-    return stream.dropDuplicates([roles.id])
+def deduplicated(
+    stream: DataFrame, roles: ColumnRoles = DETECTION_ROLES, *, copy_horizon: str | None = None
+) -> DataFrame:
+    """First copy of every id. With ``copy_horizon`` (e.g. ``"30 days"``) an id's state
+    is dropped once the event-time watermark passes its first copy by that much, which
+    bounds the state; copies must then never arrive further apart than the horizon.
+    """
+    if copy_horizon is None:
+        return stream.dropDuplicates([roles.id])
+    event_time = "__sightrank_event_time"
+    timed = stream.withColumn(event_time, F.timestamp_millis(ref(roles.prefer[0])))
+    kept = timed.withWatermark(event_time, copy_horizon).dropDuplicatesWithinWatermark([roles.id])
+    return kept.drop(event_time)
 
 
 def start_dedup_stream(
@@ -29,10 +43,11 @@ def start_dedup_stream(
     roles: ColumnRoles = DETECTION_ROLES,
     *,
     available_now: bool = True,
+    copy_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start appending first copies to ``sink_path``; ``available_now`` stops when the input is drained."""
     writer = (
-        deduplicated(stream, roles)
+        deduplicated(stream, roles, copy_horizon=copy_horizon)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_path)

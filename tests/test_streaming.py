@@ -107,3 +107,16 @@ def test_stream_rejects_a_file_of_another_shape(spark, data_dir, scratch):
     stream = parquet_stream(spark, inbox, max_files_per_trigger=1, required=REQUIRED)
     with pytest.raises(Exception, match="without detection_oid"):
         start_dedup_stream(stream, sink, ckpt).awaitTermination()
+
+
+def test_dedup_horizon_keeps_results(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    deliver(spark, tables, inbox, 1, CHUNKS)
+    sink = os.path.join(scratch, "sink")
+    start_dedup_stream(parquet_stream(spark, inbox, max_files_per_trigger=2), sink, os.path.join(scratch, "c1"),
+                       copy_horizon="60 days").awaitTermination()
+    out = spark.read.parquet(sink)
+    assert out.count() == out.select("detection_oid").distinct().count() == \
+        spark.read.parquet(f"{tables}/detections.parquet").select("detection_oid").distinct().count()
