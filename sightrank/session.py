@@ -1,6 +1,6 @@
 """Spark session profiles for running the jobs.
 
-``local`` runs on all cores of this machine. ``cluster`` takes the master
+``local`` runs on all cores of this machine, without the web UI. ``cluster`` takes the master
 from ``spark-submit`` and adds settings that matter at scale: adaptive
 execution (runtime broadcast decisions, partition coalescing, skew-join
 splitting) and the RocksDB state store for the streaming jobs, whose
@@ -18,6 +18,10 @@ COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+}
+
 CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,8 +36,7 @@ def build_session(profile: str = "local", app_name: str = "sightrank") -> SparkS
     elif profile != "cluster":
         raise ValueError(f"unknown profile {profile!r}; use 'local' or 'cluster'")
     settings = dict(COMMON_SETTINGS)
-    if profile == "cluster":
-        settings.update(CLUSTER_SETTINGS)
+    settings.update(CLUSTER_SETTINGS if profile == "cluster" else LOCAL_SETTINGS)
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
