@@ -24,7 +24,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sightrank.functions.columns import ref
 from sightrank.functions.ordering import by_count_then
@@ -52,7 +51,6 @@ from sightrank.sources.tables import shared_scratch_path, table_path
 
 COUNT = "detection_count"
 _NAME = "__sightrank_name"
-_POS = "__sightrank_pos"
 
 
 def pair_order(roles: ColumnRoles = DETECTION_ROLES) -> list[Column]:
@@ -118,12 +116,10 @@ def top_pairs(
     ``location_position`` orders registry rows when ``locations`` is not a
     direct Parquet scan.
     """
-    if survivor_filter is None:
-        counts = count_unique(detections, roles, name=COUNT, salts=salts)
-    else:
-        kept = survivors(detections, roles).where(survivor_filter)
-        counts = _count_pairs(kept, roles, salts)
-    ranked = ranked_pairs(counts, x, roles)
+    kept = survivors(detections, roles)
+    if survivor_filter is not None:
+        kept = kept.where(survivor_filter)
+    ranked = ranked_pairs(_count_pairs(kept, roles, salts), x, roles)
     bounded = clamp_top_x(x) <= SINGLE_TASK_TOP_X
     named = name_ranked(ranked, locations, roles, bounded=bounded, position=location_position)
     return output_columns(named, roles)
@@ -136,17 +132,6 @@ def _count_pairs(kept: DataFrame, roles: ColumnRoles, salts: int | None) -> Data
     return count_salted(kept, by, roles.id, salts=salts, name=COUNT)
 
 
-def result_schema(roles: ColumnRoles = DETECTION_ROLES) -> T.StructType:
-    """The written schema: location name, non-NULL rank, item."""
-    return T.StructType(
-        [
-            T.StructField(roles.out_location, T.StringType(), True),
-            T.StructField(roles.out_rank, T.IntegerType(), False),
-            T.StructField(roles.out_item, T.StringType(), True),
-        ]
-    )
-
-
 def write_result(result: DataFrame, output_path: str, x: int, roles: ColumnRoles = DETECTION_ROLES) -> None:
     """Write a top pairs result in rank order, replacing ``output_path``.
 
