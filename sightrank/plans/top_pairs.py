@@ -447,9 +447,41 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--top-x", type=int, required=True, help="number of top pairs to keep")
     parser.add_argument("--salts", type=int, default=None, help="spread each pair's count over this many sub-keys")
     parser.add_argument("--profile", choices=["local", "cluster"], default="local", help="Spark settings profile")
+    names = parser.add_argument_group("column roles (defaults: the detection feed)")
+    d = DETECTION_ROLES
+    names.add_argument("--id-col", default=d.id, help="fact id; repeated ids count once")
+    names.add_argument("--item-col", default=d.item, help="fact item label")
+    names.add_argument("--location-col", default=d.location, help="fact location key")
+    names.add_argument("--prefer-cols", default=",".join(d.prefer), help="comma list: survivor order before item and location")
+    names.add_argument("--tie-break-cols", default=",".join(d.tie_break), help="comma list: survivor order after them")
+    names.add_argument("--key-col", default=d.dim_key, help="registry key")
+    names.add_argument("--name-col", default=d.dim_name, help="registry name")
+    names.add_argument("--out-location-col", default=d.out_location, help="output name column")
+    names.add_argument("--out-rank-col", default=d.out_rank, help="output rank column")
+    names.add_argument("--out-item-col", default=d.out_item, help="output item column")
     return parser.parse_args(argv)
 
 
+def roles_from(args: argparse.Namespace) -> ColumnRoles:
+    """Column roles from parsed command-line flags."""
+
+    def listed(text: str) -> tuple[str, ...]:
+        return tuple(c for c in (part.strip() for part in text.split(",")) if c)
+
+    return ColumnRoles(
+        id=args.id_col,
+        item=args.item_col,
+        location=args.location_col,
+        dim_key=args.key_col,
+        dim_name=args.name_col,
+        out_location=args.out_location_col,
+        out_rank=args.out_rank_col,
+        out_item=args.out_item_col,
+        prefer=listed(args.prefer_cols),
+        tie_break=listed(args.tie_break_cols),
+    )
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     from sightrank.session import build_session
 
@@ -457,7 +489,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(args.profile)
     try:
         run_top_pairs_job(
-            spark, args.detections, args.locations, args.output, args.top_x, salts=args.salts
+            spark, args.detections, args.locations, args.output, args.top_x, roles_from(args), salts=args.salts
         )
     finally:
         spark.stop()

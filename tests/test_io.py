@@ -8,6 +8,7 @@ import pytest
 
 from sightrank.plans import locations as location_queries
 from sightrank.plans.top_pairs import main, parse_args, run_top_pairs_job
+from sightrank.roles import DETECTION_ROLES
 from sightrank.sources.parquet import SchemaError, read_detections, read_locations
 
 from helpers import DET_DDL
@@ -92,6 +93,21 @@ def test_empty_write_keeps_schema(spark, scratch):
     assert back.count() == 0 and back.columns == ["geographical_location", "item_rank", "item_name"]
 
 
+def test_command_line_roles():
+    from sightrank.plans.top_pairs import LINEITEM_ROLES, roles_from
+
+    args = parse_args([
+        "--detections", "d", "--locations", "l", "--output", "o", "--top-x", "10",
+        "--id-col", "l_orderkey", "--item-col", "l_returnflag", "--location-col", "l_suppkey",
+        "--prefer-cols", "l_shipdate", "--tie-break-cols", "l_linenumber", "--key-col", "s_suppkey",
+        "--name-col", "s_name", "--out-location-col", "supplier_name", "--out-rank-col", "flag_rank",
+        "--out-item-col", "return_flag",
+    ])
+    assert roles_from(args) == LINEITEM_ROLES
+    assert roles_from(parse_args(["--detections", "d", "--locations", "l", "--output", "o", "--top-x", "1"])) == \
+        DETECTION_ROLES
+
+
 def test_command_line_arguments():
     args = parse_args(["--detections", "d", "--locations", "l", "--output", "o", "--top-x", "3", "--profile", "cluster"])
     assert (args.detections, args.locations, args.output, args.top_x, args.profile) == ("d", "l", "o", 3, "cluster")
