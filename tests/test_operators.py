@@ -294,3 +294,34 @@ def test_hot_id_with_a_third_of_rows(spark):
     # The hot id's earliest copy (time 4001) is its survivor.
     assert [(r.timestamp_detected, r.item_name) for r in kept] == [(4001, "item4")]
     assert sum(counts_of(count_unique(df)).values()) == 2001
+
+
+def test_heavy_hitters_error_bound(spark):
+    from sightrank.operators.sketches import heavy_hitters
+
+    # Made-up skewed pairs: a few heavy ones and a long tail of singletons, NULLs included.
+    rows = [("a", 1)] * 900 + [("b", 2)] * 500 + [(None, 3)] * 300 + [("c", None)] * 200
+    rows += [(f"t{i}", i % 50) for i in range(3000)]
+    df = spark.createDataFrame(rows, "item_name string, geographical_location_oid bigint").repartition(6)
+    eps = 0.01
+    est = {(r.item_name, r.geographical_location_oid): r.n for r in heavy_hitters(df, ["item_name", "geographical_location_oid"], epsilon=eps, name="n").collect()}
+    exact = {}
+    for r in rows:
+        exact[r] = exact.get(r, 0) + 1
+    n = len(rows)
+    for key, c in exact.items():
+        if c > eps * n:
+            assert key in est
+        if key in est:
+            assert c - eps * n <= est[key] <= c
+
+
+def test_per_location_cut_of_zero(spark, data_dir):
+    from sightrank.plans.top_pairs import top_pairs_per_location
+    from sightrank.sources.parquet import read_detections, read_locations
+
+    tables = f"{data_dir}/sf0.001"
+    det = read_detections(spark, f"{tables}/detections.parquet")
+    loc = read_locations(spark, f"{tables}/locations.parquet")
+    assert top_pairs_per_location(det, loc, 0).count() == 0
+    assert top_pairs_per_location(det, loc, -2).count() == 0
