@@ -134,3 +134,16 @@ def test_command_line_job_end_to_end(spark, data_dir, scratch):
 
     want = [tuple(r) for r in top_pairs_job(spark, tables, 3).orderBy("item_rank").collect()]
     assert [tuple(r) for r in spark.read.parquet(out).orderBy("item_rank").collect()] == want
+
+
+def test_catalog_runs_a_query_into_parquet(spark, data_dir, scratch):
+    from sightrank.plans import catalog, counts
+
+    tables = f"{data_dir}/sf0.001"
+    out = os.path.join(scratch, "top_items")
+    catalog.run_query(spark, "top_items", tables, out)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == \
+        sorted(tuple(r) for r in counts.top_items(spark, tables).collect())
+    with pytest.raises(KeyError):
+        catalog.run_query(spark, "no_such_query", tables, out)
+    assert all((fn.__doc__ or "").strip() for fn in catalog.QUERIES.values())
