@@ -132,19 +132,20 @@ FROM counts c LEFT JOIN location_names n USING (geographical_location_oid)
 def item_share_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item's share of its location's unique detections.
 
-    The location total is a window sum over the pair counts (one row per
-    pair), so only the pair table is shuffled by location.
+    Location totals come from a partially aggregated sum over the pair
+    counts (one row per location) joined back on the location id, so a
+    location with very many pairs never gathers them in one task; the
+    small totals side is broadcast by adaptive execution when it fits.
     """
-    from pyspark.sql import Window
-
-    counts = count_unique(detections_of(spark, tables_dir), R, name=COUNT)
-    total = F.sum(ref(COUNT)).over(Window.partitionBy(ref(R.location)))
-    return counts.select(
+    pairs = count_unique(detections_of(spark, tables_dir), R, name=COUNT)
+    totals = pairs.groupBy(ref(R.location).alias("__loc")).agg(F.sum(ref(COUNT)).cast("bigint").alias("location_total"))
+    joined = pairs.join(totals, ref(R.location).eqNullSafe(F.col("__loc")), "inner")
+    return joined.select(
         ref(R.location),
         ref(R.item),
         ref(COUNT),
-        total.cast("bigint").alias("location_total"),
-        (ref(COUNT) / total).cast("double").alias("share"),
+        F.col("location_total"),
+        (ref(COUNT) / F.col("location_total")).cast("double").alias("share"),
     )
 
 
