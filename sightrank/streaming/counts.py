@@ -43,7 +43,10 @@ from sightrank.streaming.sources import REQUIRED, parquet_stream
 COUNT = "detection_count"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-DEFAULT_BUCKETS = 4096
+# Hash buckets of ids in the RocksDB path: one Python call per touched bucket and
+# micro-batch. It also caps the stateful stage's parallelism, so pick it (a few
+# times the shuffle partitions) at a stream's first start; a checkpoint must keep it.
+DEFAULT_BUCKETS = 512
 _DELTA = "__sightrank_delta"
 _NULL = "__null_"
 _VAL = "__val_"
@@ -198,9 +201,11 @@ def survivor_changes(
     )
 
 
-def running_counts(stream: DataFrame, roles: ColumnRoles = DETECTION_ROLES) -> DataFrame:
+def running_counts(
+    stream: DataFrame, roles: ColumnRoles = DETECTION_ROLES, *, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Current unique-detection count per pair (pairs that fell to 0 included; filter on publish)."""
-    changes = survivor_changes(stream, roles)
+    changes = survivor_changes(stream, roles, buckets=buckets)
     return changes.groupBy(ref(roles.item), ref(roles.location)).agg(F.sum(_DELTA).cast("bigint").alias(COUNT))
 
 
@@ -211,10 +216,11 @@ def start_counts_stream(
     roles: ColumnRoles = DETECTION_ROLES,
     *,
     available_now: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Run ``publish(counts_df, batch_id)`` on the full current counts after every trigger."""
     writer = (
-        running_counts(stream, roles)
+        running_counts(stream, roles, buckets=buckets)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)
