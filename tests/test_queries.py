@@ -89,14 +89,14 @@ def _files_in_order(path):
 
 def test_time_ordered_write_is_ordered_across_files(spark, data_dir, scratch):
     out = os.path.join(scratch, "ordered")
-    snapshots.write_time_ordered_feed(spark, f"{data_dir}/sf0.001", out)
+    snapshots.write_time_ordered_feed(spark, f"{data_dir}/sf0.01", out)
     files = _files_in_order(out)
-    assert len(files) >= 1
+    assert len(files) > 1
     times = []
     for f in files:
         times += [r[0] for r in spark.read.parquet(f).select("timestamp_detected").collect()]
     assert times == sorted(times)
-    assert len(times) == spark.read.parquet(f"{data_dir}/sf0.001/detections.parquet").count()
+    assert len(times) == spark.read.parquet(f"{data_dir}/sf0.01/detections.parquet").count()
 
 
 def test_job_file_is_in_rank_order_with_non_null_rank(spark, data_dir, scratch):
