@@ -65,3 +65,24 @@ def test_unmatched_locations_filters_the_feed_by_broadcast(spark, data_dir):
     plan = plan_of(locations.unmatched_locations(spark, f"{data_dir}/sf0.001"))
     assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+# Per-partition Python passes: the heavy-hitter summary and the running sum and maximum.
+PYTHON_ALLOWED = {"approx_top_pairs", "running_timeline", "late_arrival_report"}
+STREAMS = {"dedup_stream", "unique_counts_stream", "top_pairs_stream"}
+
+
+def test_no_query_pairs_rows_or_runs_python_unexpectedly(spark, data_dir):
+    from sightrank.plans.catalog import QUERIES
+
+    tables = f"{data_dir}/sf0.001"
+    for name, fn in QUERIES.items():
+        if name in STREAMS:
+            continue
+        plan = plan_of(fn(spark, tables))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert node not in plan, name
+        for node in ("BatchEvalPython", "ArrowEvalPython"):
+            assert node not in plan, name
+        if name not in PYTHON_ALLOWED:
+            assert "MapInPandas" not in plan, name
