@@ -12,6 +12,7 @@ fact key matches nothing and gets a NULL name, like any unknown key.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +59,13 @@ def latest_names(
     bounded, for example by a top-X cut.
     """
     pos = position if position is not None else file_position()
-    rows = dim.select(ref(key).alias(key), ref(name).alias(name), pos.alias(_POS))
+    try:
+        rows = dim.select(ref(key).alias(key), ref(name).alias(name), pos.alias(_POS))
+    except AnalysisException as err:
+        raise ValueError(
+            "the registry's row order is unknown: read it straight from Parquet, "
+            "or pass position= with a column that orders its rows"
+        ) from err
     if only_keys is not None:
         wanted = only_keys.select(only_keys.columns[0]).withColumnRenamed(only_keys.columns[0], _KEY)
         check_join_keys(dim.schema[key].dataType, wanted.schema[_KEY].dataType)

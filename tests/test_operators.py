@@ -325,3 +325,9 @@ def test_per_location_cut_of_zero(spark, data_dir):
     loc = read_locations(spark, f"{tables}/locations.parquet")
     assert top_pairs_per_location(det, loc, 0).count() == 0
     assert top_pairs_per_location(det, loc, -2).count() == 0
+
+
+def test_lookup_needs_a_row_order(spark):
+    dim = spark.createDataFrame([(1, "Paris")], "geographical_location_oid bigint, geographical_location string")
+    with pytest.raises(ValueError, match="row order"):
+        latest_names(dim, "geographical_location_oid", "geographical_location")
