@@ -74,14 +74,23 @@ def require_columns(schema: T.StructType, spec: Mapping[str, str], what: str = "
 def read_table(spark: SparkSession, path: str, spec: Mapping[str, str] | None = None, what: str = "input") -> DataFrame:
     """Read a Parquet file or folder with its stored schema, checking ``spec`` first.
 
-    Integer columns named in ``spec`` are declared ``bigint`` for the read, which
-    widens narrower stored integers without a cast in the plan.
+    Integer columns named in ``spec`` that are stored narrower than ``bigint``
+    are declared ``bigint`` for a second read, which widens them in the
+    reader. When none needs it, the first read is returned as it is, so a
+    large folder is listed once.
     """
-    stored = spark.read.parquet(path).schema
+    first = spark.read.parquet(path)
     if not spec:
-        return spark.read.parquet(path)
+        return first
+    stored = first.schema
     require_columns(stored, spec, what)
-    widen = {name for name, kind in spec.items() if kind == INTEGER}
+    widen = {
+        name
+        for name, kind in spec.items()
+        if kind == INTEGER and not isinstance(stored[name].dataType, T.LongType)
+    }
+    if not widen:
+        return first
     declared = T.StructType(
         [
             T.StructField(f.name, T.LongType(), f.nullable) if f.name in widen else f
