@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightrank.functions.columns import ref
@@ -14,7 +14,7 @@ GAP_MIN_MS = 1_000
 GAP_SPAN_MS = 4_000
 
 
-def hashed_gap(id_col: str, *, tag: str = "gap", seed: int = DEFAULT_SEED):
+def hashed_gap(id_col: str, *, tag: str = "gap", seed: int = DEFAULT_SEED) -> Column:
     """A repeatable gap in [1000, 5000) ms drawn from ``H(tag, id)``."""
     return F.lit(GAP_MIN_MS) + F.pmod(seeded_hash(tag, ref(id_col), seed), F.lit(GAP_SPAN_MS))
 
@@ -22,7 +22,7 @@ def hashed_gap(id_col: str, *, tag: str = "gap", seed: int = DEFAULT_SEED):
 def running_timeline(
     df: DataFrame,
     order_col: str,
-    gap,
+    gap: Column,
     *,
     start_ms: int = TIMELINE_START_MS,
     name: str = "timeline_ms",

@@ -24,7 +24,7 @@ double-counts a row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,14 +230,20 @@ def start_counts_stream(
     return writer.start()
 
 
-def publish_counts(path: str):
+def publish_counts(path: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function replacing ``path`` with the pairs whose count is positive."""
+
     def publish(counts: DataFrame, batch_id: int) -> None:
         write_overwrite(counts.where(F.col(COUNT) > 0), path)
 
     return publish
 
 
-def publish_top_pairs(path: str, locations: DataFrame, x: int, roles: ColumnRoles = DETECTION_ROLES):
+def publish_top_pairs(
+    path: str, locations: DataFrame, x: int, roles: ColumnRoles = DETECTION_ROLES
+) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function replacing ``path`` with the named top X of the current counts."""
+
     from sightrank.operators.ranking import SINGLE_TASK_TOP_X, clamp_top_x
     from sightrank.plans.top_pairs import name_ranked, output_columns, ranked_pairs, write_result
 
