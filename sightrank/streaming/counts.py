@@ -38,11 +38,10 @@ from sightrank.roles import DETECTION_ROLES, ColumnRoles
 from sightrank.sources.parquet import is_integral
 from sightrank.sources.sinks import write_overwrite
 from sightrank.sources.tables import shared_scratch_path, table_path
+from sightrank.streaming.runner import PROVIDER_KEY, run_with_rocksdb
 from sightrank.streaming.sources import REQUIRED, parquet_stream
 
 COUNT = "detection_count"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 # Hash buckets of ids in the RocksDB path: one Python call per touched bucket and
 # micro-batch. It also caps the stateful stage's parallelism, so pick it (a few
 # times the shuffle partitions) at a stream's first start; a checkpoint must keep it.
@@ -256,19 +255,6 @@ def publish_top_pairs(
     return publish
 
 
-def run_with_rocksdb(spark: SparkSession, start) -> None:
-    """Start a new stream under the RocksDB state store and wait for it; restore the setting."""
-    before = spark.conf.get(PROVIDER_KEY, None)
-    spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
-    try:
-        start().awaitTermination()
-    finally:
-        if before is None:
-            spark.conf.unset(PROVIDER_KEY)
-        else:
-            spark.conf.set(PROVIDER_KEY, before)
-
-
 def unique_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the counting stream over the detections table until drained; return the published counts."""
     published = shared_scratch_path(spark, "unique_counts_stream")

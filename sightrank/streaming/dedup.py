@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sightrank.functions.columns import ref
 from sightrank.roles import DETECTION_ROLES, ColumnRoles
 from sightrank.sources.tables import shared_scratch_path, table_path
+from sightrank.streaming.runner import run_with_rocksdb
 from sightrank.streaming.sources import REQUIRED, parquet_stream
 
 
@@ -62,5 +63,5 @@ def dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = shared_scratch_path(spark, "dedup_stream_sink")
     ckpt = shared_scratch_path(spark, "dedup_stream_checkpoint")
     stream = parquet_stream(spark, table_path(tables_dir, "detections"), required=REQUIRED)
-    start_dedup_stream(stream, sink, ckpt).awaitTermination()
+    run_with_rocksdb(spark, lambda: start_dedup_stream(stream, sink, ckpt))
     return spark.read.parquet(sink).select(*[ref(c) for c in stream.columns])

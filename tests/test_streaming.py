@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 
 from sightrank.plans import counts, top_pairs
 from sightrank.sources.parquet import DETECTIONS_SCHEMA
-from sightrank.streaming.counts import (
-    PROVIDER_KEY,
-    ROCKSDB_PROVIDER,
-    publish_counts,
-    publish_top_pairs,
-    start_counts_stream,
-)
+from sightrank.streaming.counts import publish_counts, publish_top_pairs, start_counts_stream
+from sightrank.streaming.runner import PROVIDER_KEY, ROCKSDB_PROVIDER
 from sightrank.streaming.dedup import start_dedup_stream
 from sightrank.streaming.sources import parquet_stream
 
