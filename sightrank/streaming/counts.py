@@ -255,12 +255,18 @@ def publish_top_pairs(
     return publish
 
 
+def buckets_for(spark: SparkSession) -> int:
+    """Id buckets for a new checkpoint: at least four per core, so every state partition works."""
+    return max(DEFAULT_BUCKETS, 4 * spark.sparkContext.defaultParallelism)
+
+
 def unique_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the counting stream over the detections table until drained; return the published counts."""
     published = shared_scratch_path(spark, "unique_counts_stream")
     ckpt = shared_scratch_path(spark, "unique_counts_stream_checkpoint")
     stream = parquet_stream(spark, table_path(tables_dir, "detections"), required=REQUIRED)
-    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish_counts(published), ckpt))
+    buckets = buckets_for(spark)
+    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish_counts(published), ckpt, buckets=buckets))
     return spark.read.parquet(published)
 
 
@@ -273,5 +279,7 @@ def top_pairs_stream(spark: SparkSession, tables_dir: str, x: int = 5) -> DataFr
     ckpt = shared_scratch_path(spark, "top_pairs_stream_checkpoint")
     locations = read_locations(spark, table_path(tables_dir, "locations"), roles)
     stream = parquet_stream(spark, table_path(tables_dir, "detections"), required=REQUIRED)
-    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish_top_pairs(published, locations, x, roles), ckpt))
+    publish = publish_top_pairs(published, locations, x, roles)
+    buckets = buckets_for(spark)
+    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish, ckpt, buckets=buckets))
     return spark.read.parquet(published)
