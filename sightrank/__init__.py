@@ -9,4 +9,6 @@ with the DataFrame API so Catalyst plans the scans, shuffles and joins.
 
 from sightrank.roles import DETECTION_ROLES, STUB_ROLES, ColumnRoles
 
-__all__ = ["ColumnRoles", "DETECTION_ROLES", "STUB_ROLES"]
+__version__ = "0.1.0"
+
+__all__ = ["ColumnRoles", "DETECTION_ROLES", "STUB_ROLES", "__version__"]

@@ -196,3 +196,18 @@ def test_timeline_strictly_increases(spark, data_dir):
     times = [r.timeline_ms for r in rows]
     assert all(b > a for a, b in zip(times, times[1:]))
     assert 1_704_067_200_000 + 1000 <= times[0] < 1_704_067_200_000 + 5000
+
+
+def test_large_x_job_writes_all_ranks_in_file_order(spark, data_dir, scratch):
+    from sightrank.operators.ranking import SINGLE_TASK_TOP_X
+
+    tables = f"{data_dir}/sf0.001"
+    out = os.path.join(scratch, "large_x")
+    x = SINGLE_TASK_TOP_X + 1
+    top_pairs.run_top_pairs_job(spark, f"{tables}/detections.parquet", f"{tables}/locations.parquet", out, x)
+    ranks = []
+    for f in _files_in_order(out):
+        ranks += [r.item_rank for r in spark.read.parquet(f).collect()]
+    assert ranks == list(range(1, len(ranks) + 1))
+    pairs = counts.count_unique_detections(spark, tables).count()
+    assert len(ranks) == min(x, pairs)
