@@ -54,6 +54,7 @@ QUERIES: dict[str, Query] = {
     "top_items": counts.top_items,
     "top_locations": counts.top_locations,
     "top_locations_per_item": counts.top_locations_per_item,
+    "location_item_mix": counts.location_item_mix,
     "top_pairs_per_day": timeseries.top_pairs_per_day,
     "hourly_pair_counts": timeseries.hourly_pair_counts,
     "daily_location_counts": timeseries.daily_location_counts,

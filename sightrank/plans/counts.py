@@ -257,3 +257,45 @@ SELECT r.item_name, r.location_rank, r.geographical_location_oid, n.geographical
 FROM ranked r LEFT JOIN location_names n USING (geographical_location_oid)
 WHERE r.location_rank <= 5
 """
+
+
+def location_item_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location: unique detections, distinct item labels, and the dominant label with its share.
+
+    A location whose detections are nearly all one label, or that suddenly
+    shows very many labels, points at a camera problem. The dominant label
+    is the one with the most survivors (ties: smallest label, NULL last),
+    picked by ``min_by`` in a partial aggregation, so a location with very
+    many labels never gathers them in one task.
+    """
+    pairs = count_unique(detections_of(spark, tables_dir), R, name=COUNT)
+    item, n = ref(R.item), ref(COUNT)
+    per_location = pairs.groupBy(ref(R.location)).agg(
+        F.sum(n).cast("bigint").alias(COUNT),
+        F.count(F.lit(1)).alias("item_count"),
+        F.min_by(item, F.struct((-n).alias("n"), item.isNull().alias("missing"), item.alias("item"))).alias("top_item"),
+        F.max(n).alias("__top"),
+    )
+    return per_location.select(
+        ref(R.location),
+        ref(COUNT),
+        F.col("item_count"),
+        F.col("top_item"),
+        (F.col("__top") / ref(COUNT)).cast("double").alias("top_item_share"),
+    )
+
+
+# Per location: unique detections, distinct labels, dominant label and its share.
+LOCATION_ITEM_MIX_SQL = f"""
+WITH {SURVIVORS_CTE}, {PAIR_COUNTS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY geographical_location_oid
+      ORDER BY detection_count DESC, item_name ASC NULLS LAST) AS rn
+  FROM pair_counts
+)
+SELECT geographical_location_oid, CAST(sum(detection_count) AS BIGINT) AS detection_count,
+       count(*) AS item_count, max(CASE WHEN rn = 1 THEN item_name END) AS top_item,
+       max(detection_count) / sum(detection_count) AS top_item_share
+FROM ranked GROUP BY geographical_location_oid
+"""

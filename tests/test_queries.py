@@ -55,6 +55,7 @@ CASES = [
     (activity.camera_activity, activity.CAMERA_ACTIVITY_SQL),
     (activity.late_arrival_report, activity.LATE_ARRIVAL_REPORT_SQL),
     (timeseries.pair_trend, timeseries.PAIR_TREND_SQL),
+    (counts.location_item_mix, counts.LOCATION_ITEM_MIX_SQL),
 ]
 
 ODD = {
@@ -211,3 +212,14 @@ def test_large_x_job_writes_all_ranks_in_file_order(spark, data_dir, scratch):
     assert ranks == list(range(1, len(ranks) + 1))
     pairs = counts.count_unique_detections(spark, tables).count()
     assert len(ranks) == min(x, pairs)
+
+
+def test_location_item_mix_ties_and_null_labels(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    # Made-up feed: at location 1 a NULL label ties with "b" (NULL sorts last); location 2 has only NULL.
+    rows = [(1, 1, 10, None, 1), (1, 1, 11, None, 2), (1, 1, 12, "b", 3), (1, 1, 13, "b", 4), (1, 1, 14, "a", 5),
+            (2, 1, 20, None, 6)]
+    ddl = "geographical_location_oid bigint, video_camera_oid bigint, detection_oid bigint, item_name string, timestamp_detected bigint"
+    spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(os.path.join(tables, "detections.parquet"))
+    got = {r.geographical_location_oid: tuple(r)[1:] for r in counts.location_item_mix(spark, tables).collect()}
+    assert got == {1: (5, 3, "b", 0.4), 2: (1, 1, None, 1.0)}
