@@ -61,7 +61,7 @@ CASES = [
 ODD = {
     "top_pairs_job", "top_pairs_minimal_feed", "top_pairs_all_feeds", "location_lookup",
     "location_dimension_audit", "duplicate_id_report", "name_detections", "top_locations_per_item",
-    "late_arrival_report",
+    "late_arrival_report", "location_item_mix", "pair_trend",
 }
 
 
