@@ -15,7 +15,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightrank.llm.components import connected_components
+from sightrank.llm.counters import packed, total_counts
 from sightrank.llm.shingles import mixed, shingle_sets
 from sightrank.llm.words import slices
 from sightrank.operators.joins import broadcast_if_small
@@ -34,8 +34,8 @@ from sightrank.sources.tables import checkpoint_root
 
 #: Texts link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-#: Counters of the frequency sketch, and how many travel in one row.
-COUNTERS, CHUNK = 1 << 22, 1 << 16
+#: Counters of the frequency sketch.
+COUNTERS = 1 << 22
 BITS = 2048
 
 
@@ -64,30 +64,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts[places] = np.minimum(counts[places] + more, 255)
             seen = seen or len(sets) > 0
     if seen:
-        rows = [zlib.compress(counts[i : i + CHUNK].astype("<u4").tobytes(), 1) for i in range(0, COUNTERS, CHUNK)]
-        none = [pa.nulls(len(rows), t) for t in (kind, pa.int64(), pa.int64())]
-        yield pa.RecordBatch.from_arrays([*none, pa.array(np.arange(len(rows), dtype=np.int32)), pa.array(rows, pa.binary())], names)
-
-
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, keys = np.zeros(CHUNK, np.uint32), None
-    for batch in batches:
-        keys = [batch.column(c)[:1] for c in ("chunk", "salt")]
-        for row in batch.column("counts"):
-            more = np.frombuffer(zlib.decompress(row.as_py()), "<u4")
-            total += np.minimum(more, np.iinfo(np.uint32).max - total)
-    yield pa.RecordBatch.from_arrays([*keys, pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())], ["chunk", "salt", "counts"])
+        chunks, contents = packed(counts)
+        none = [pa.nulls(len(chunks), t) for t in (kind, pa.int64(), pa.int64())]
+        yield pa.RecordBatch.from_arrays([*none, chunks, contents], names)
 
 
 def _frequency_classes(chunks: DataFrame) -> bytes:
     """For every counter how far it stands above the mean, as a power of two. Has COUNTERS bytes whatever the input's size."""
-    shape = "chunk int, salt int, counts binary"
-    for salts in (64, 1):  # many tasks' counts meet in two steps
-        salted = chunks.select("chunk", (F.xxhash64("counts") % salts).cast("int").alias("salt"), "counts")
-        chunks = salted.groupBy("chunk", "salt").applyInArrow(_add_counts, shape)
-    total = np.zeros(COUNTERS, np.float64)
-    for chunk, counts in chunks.select("chunk", "counts").toLocalIterator():
-        total[chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(zlib.decompress(counts), "<u4")
+    total = total_counts(chunks, COUNTERS)
     return np.log2(np.maximum(total / (2 * total.mean() + 1), 1)).astype(np.uint8).tobytes()
 
 
