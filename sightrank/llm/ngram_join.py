@@ -4,6 +4,7 @@
 2. Two sets that are similar enough share one of their rarest shingles. So
    each set is filed under those only, in tiles of one shingle and one band of
    set sizes; a sketch of shingle frequencies, of fixed size, tells the order.
+   Shingles with the same members make one tile.
 3. In each tile a few leaders meet the other members. Members that are in one
    group already need no comparison, which keeps thousands of near copies
    from meeting in pairs. Tiles whose members still lie in several groups go
@@ -53,19 +54,19 @@ def _node_ids(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each text, then the task's shingle counts in chunks."""
-    names = ["id", "node", "n_shingles", "chunk", "counts"]
+    names = ["id", "node", "n_shingles", "bits", "chunk", "counts"]
     counts, kind, seen = np.zeros(COUNTERS, np.uint8), None, False
     for batch in batches:
         for part, sets, sizes in _sets(batch):
             nodes, ids = _node_ids(sets, sizes), part.column("id")
             kind, n = ids.type, len(sizes)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(nodes, mask=sizes == 0), pa.array(sizes), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(nodes, mask=sizes == 0), pa.array(sizes), _bitmaps(sets, sizes), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
             places, more = np.unique(sets % np.uint64(COUNTERS), return_counts=True)
             counts[places] = np.minimum(counts[places] + more, 255)
             seen = seen or len(sets) > 0
     if seen:
         chunks, contents = packed(counts)
-        none = [pa.nulls(len(chunks), t) for t in (kind, pa.int64(), pa.int64())]
+        none = [pa.nulls(len(chunks), t) for t in (kind, pa.int64(), pa.int64(), pa.binary())]
         yield pa.RecordBatch.from_arrays([*none, chunks, contents], names)
 
 
@@ -80,30 +81,42 @@ def _classes(raw: bytes) -> np.ndarray:
     return np.frombuffer(raw, np.uint8)
 
 
-def _bitmaps(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _bitmaps(sets: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each set as BITS bits."""
     bits = np.zeros((len(sizes), BITS), bool)
     bits[np.repeat(np.arange(len(sizes)), sizes), (sets >> np.uint64(40)) % np.uint64(BITS)] = True
-    return np.packbits(bits, axis=1)
+    return pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())
 
 
-def _lists(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
-    return sizes, np.split(column.flatten().to_numpy(), np.cumsum(sizes)[:-1])
+def _needed(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """The least intersection at which sets of these sizes link."""
+    return -(-percent * (n + m) // (100 + percent))
 
 
-def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs that link."""
-    for whole in batches:
-        for start in range(0, whole.num_rows, 500):
-            batch = whole.slice(start, 500)
-            (n, left), (m, right) = _lists(batch.column("set_a")), _lists(batch.column("set_b"))
-            need = -(-percent * (n + m) // (100 + percent))
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(n), -1) for c in ("bits_a", "bits_b"))
-            bound = np.minimum(n - np.bitwise_count(a & ~b).sum(1, dtype=np.int64), m - np.bitwise_count(b & ~a).sum(1, dtype=np.int64))
-            keep = bound >= need
-            for i in np.flatnonzero(keep):
-                keep[i] = len(np.intersect1d(left[i], right[i], assume_unique=True)) >= need[i]
-            yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(keep)) for c in "ab"], ["a", "b"])
+def _may_link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose bitmaps leave room for enough overlap: each bit that only one side has is an element that the other lacks."""
+    for batch in batches:
+        n, m = (batch.column(c).to_numpy().astype(np.int64) for c in ("n_a", "n_b"))
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(n), -1) for c in ("bits_a", "bits_b"))
+        bound = np.minimum(n - np.bitwise_count(a & ~b).sum(1, dtype=np.int64), m - np.bitwise_count(b & ~a).sum(1, dtype=np.int64))
+        yield batch.select(["a", "b"]).filter(pa.array(bound >= _needed(n, m, percent)))
+
+
+def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose exact intersection is large enough."""
+    for batch in batches:
+        keep = []
+        for a, b in zip(batch.column("set_a"), batch.column("set_b")):
+            a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+            keep.append(len(np.intersect1d(a, b, assume_unique=True)) >= _needed(len(a), len(b), percent))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, sets, sizes in _sets(batch):
+            own = [x.tobytes() for x in np.split(sets, np.cumsum(sizes)[:-1])]
+            yield pa.RecordBatch.from_arrays([pa.array(_node_ids(sets, sizes)), pa.array(own, pa.binary())], ["node", "set"])
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -118,7 +131,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
     spark = docs.sparkSession
     checkpoint_root(spark)
     rows = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text"))
-    described = rows.mapInArrow(_describe, "id bigint, node bigint, n_shingles bigint, chunk int, counts binary").checkpoint()
+    described = rows.mapInArrow(_describe, "id bigint, node bigint, n_shingles bigint, bits binary, chunk int, counts binary").checkpoint()
     texts = described.where("chunk IS NULL").select("id", "node", "n_shingles")
     classes = spark.sparkContext.broadcast(_frequency_classes(described.where("chunk IS NOT NULL").select("chunk", "counts")))
 
@@ -145,33 +158,27 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
 
     filed = rows.select("text").mapInArrow(file_in_tiles, "shingle bigint, node bigint, n int")
     shared = Window.partitionBy("shingle")
-    crowded = filed.withColumns({"low": F.min("node").over(shared), "high": F.max("node").over(shared)}).where("low <> high")
+    members = {"low": F.min("node").over(shared), "high": F.max("node").over(shared), "all": F.bit_xor(F.xxhash64("node")).over(shared)}
+    crowded = filed.withColumns(members).where("low <> high").select(F.xxhash64("low", "high", "all").alias("tile"), "node", "n").distinct()
     step = float(np.log(100 / percent)) if percent < 100 else 1e-9
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(step) + 1e-9)
-    tiles = crowded.select("shingle", "node", "n", F.explode(F.array(band, band + 1)).alias("band")).distinct().withColumn("root", F.col("node"))
+    tiles = crowded.select("tile", "node", "n", F.explode(F.array(band, band + 1)).alias("band")).withColumn("root", F.col("node"))
     tiles = _open_tiles(tiles).checkpoint()
 
-    wanted = texts.join(tiles.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
-    wanted, _ = broadcast_if_small(wanted.select("id").distinct())
-
-    def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, sets, sizes in _sets(batch):
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(sets.view(np.int64)))
-                bits = [x.tobytes() for x in _bitmaps(sets, sizes)]
-                yield pa.RecordBatch.from_arrays([pa.array(_node_ids(sets, sizes)), lists, pa.array(bits, pa.binary())], ["node", "set", "bits"])
-
-    sets = rows.join(wanted, "id", "left_semi").mapInArrow(describe_sets, "node bigint, set array<bigint>, bits binary")
-    sets = sets.dropDuplicates(["node"]).checkpoint()
-
+    bits = described.where("node IS NOT NULL").select("node", "bits").join(tiles.select("node").distinct(), "node").dropDuplicates(["node"]).checkpoint()
     links, leaders = None, 1
     while not tiles.isEmpty():
-        found, tiles = _meet_leaders(tiles, sets, leaders, percent)
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
-        tiles = tiles.drop("root").join(roots.withColumnRenamed("root", "found"), "node", "left").select("shingle", "band", "node", "n", F.coalesce("found", "node").alias("root"))
+        pairs, tiles = _meet_leaders(tiles, leaders, percent)
+        for side in "ab":
+            pairs = pairs.join(bits.select(F.col("node").alias(side), F.col("bits").alias(f"bits_{side}")), side)
+        pairs = pairs.mapInArrow(lambda batches: _may_link(batches, percent), "a bigint, b bigint").checkpoint()
+        found = None if pairs.isEmpty() else _exact_links(pairs, rows, texts, percent)
+        if found is not None and not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = connected_components(links)
+            tiles = tiles.drop("root").join(roots.withColumnRenamed("root", "found"), "node", "left").select("tile", "band", "node", "n", F.coalesce("found", "node").alias("root"))
         tiles = _open_tiles(tiles).checkpoint()
-        leaders *= 2
+        leaders *= 4
 
     nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first"))
     if links is not None:
@@ -187,22 +194,29 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
 
 def _open_tiles(tiles: DataFrame) -> DataFrame:
     """Members of tiles that hold more than one group."""
-    tile = Window.partitionBy("shingle", "band")
+    tile = Window.partitionBy("tile", "band")
     return tiles.withColumns({"low": F.min("root").over(tile), "high": F.max("root").over(tile)}).where("low <> high").drop("low", "high")
 
 
-def _meet_leaders(tiles: DataFrame, sets: DataFrame, leaders: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links between each tile's first ``leaders`` members and the others, and the tiles without these members."""
-    tile = Window.partitionBy("shingle", "band")
+def _meet_leaders(tiles: DataFrame, leaders: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of each tile's first ``leaders`` members and its others, and the tiles without these members."""
+    tile = Window.partitionBy("tile", "band")
     ranked = tiles.withColumn("place", F.row_number().over(tile.orderBy("node")))
     first = F.when(F.col("place") <= leaders, F.struct("place", "node", "n", "root"))
     met = ranked.withColumn("leaders", F.collect_list(first).over(tile)).withColumn("leader", F.explode("leaders")).where("leader.place < place AND leader.root <> root")
-    close = (F.least("n", "leader.n") * 100 >= F.greatest("n", "leader.n") * percent)
-    pairs = met.where(close).select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct()
+    close = F.least("n", "leader.n") * 100 >= F.greatest("n", "leader.n") * percent
+    pairs = met.where(close).select(F.col("leader.node").alias("a"), F.col("node").alias("b"), F.col("leader.n").alias("n_a"), F.col("n").alias("n_b"))
+    return pairs.distinct(), ranked.where(F.col("place") > leaders).drop("place")
+
+
+def _exact_links(pairs: DataFrame, rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs that link, by the sets of one text for each node."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted, _ = broadcast_if_small(texts.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct())
+    sets = rows.join(wanted, "id", "left_semi").mapInArrow(_write_sets, "node bigint, set binary").dropDuplicates(["node"])
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}"), F.col("bits").alias(f"bits_{side}")), side)
-    links = pairs.mapInArrow(lambda batches: _similar(batches, percent), "a bigint, b bigint").checkpoint()
-    return links, ranked.where(F.col("place") > leaders).drop("place")
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}")), side)
+    return pairs.mapInArrow(lambda batches: _link(batches, percent), "a bigint, b bigint").checkpoint()
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
