@@ -37,7 +37,6 @@ from sightrank.sources.tables import checkpoint_root
 PERCENT = 75
 #: Counters of the frequency sketch.
 COUNTERS = 1 << 22
-BITS = 2048
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -82,10 +81,24 @@ def _classes(raw: bytes) -> np.ndarray:
 
 
 def _bitmaps(sets: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Each set as BITS bits."""
-    bits = np.zeros((len(sizes), BITS), bool)
-    bits[np.repeat(np.arange(len(sizes)), sizes), (sets >> np.uint64(40)) % np.uint64(BITS)] = True
-    return pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())
+    """Each set as a power of two of bits, four at least for an element."""
+    rows, end = [], 0
+    places = sets >> np.uint64(40)
+    for n in sizes.tolist():
+        size = 1 << max(9, (4 * n - 1).bit_length())
+        bits = np.zeros(size, bool)
+        bits[places[end : end + n] & np.uint64(size - 1)] = True
+        rows.append(np.packbits(bits).tobytes())
+        end += n
+    return pa.array(rows, pa.binary())
+
+
+def _bits_missing(a: bytes, b: bytes) -> tuple[int, int]:
+    """How many bits of each bitmap the other lacks; the larger one folds to the size of the smaller."""
+    size = min(len(a), len(b)) // 8
+    a, b = (np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, size), axis=0) for x in (a, b))
+    both = int(np.bitwise_count(a & b).sum())
+    return int(np.bitwise_count(a).sum()) - both, int(np.bitwise_count(b).sum()) - both
 
 
 def _needed(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -97,8 +110,8 @@ def _may_link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
     """Keep the pairs whose bitmaps leave room for enough overlap: each bit that only one side has is an element that the other lacks."""
     for batch in batches:
         n, m = (batch.column(c).to_numpy().astype(np.int64) for c in ("n_a", "n_b"))
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(n), -1) for c in ("bits_a", "bits_b"))
-        bound = np.minimum(n - np.bitwise_count(a & ~b).sum(1, dtype=np.int64), m - np.bitwise_count(b & ~a).sum(1, dtype=np.int64))
+        missing = np.array([_bits_missing(a.as_py(), b.as_py()) for a, b in zip(batch.column("bits_a"), batch.column("bits_b"))], np.int64).reshape(-1, 2)
+        bound = np.minimum(n - missing[:, 0], m - missing[:, 1])
         yield batch.select(["a", "b"]).filter(pa.array(bound >= _needed(n, m, percent)))
 
 
