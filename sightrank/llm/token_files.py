@@ -28,7 +28,7 @@ END_ID = 2
 #: Rows for each entry of the row index and its Bloom filter.
 INDEX_ROWS = 1_000
 #: Text bytes for each output file, so that a file holds a few stripes.
-FILE_BYTES = 64_000_000
+FILE_BYTES = 32_000_000
 
 
 class WordEncoder:
@@ -42,7 +42,7 @@ class WordEncoder:
 
     def __init__(self, vocabulary: bytes):
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        self.table = WordTable(self._encode_new, max_words=700_000)
+        self.table = WordTable(self._encode_new, max_words=1_500_000, max_chars=24_000_000)
 
     def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
