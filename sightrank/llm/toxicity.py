@@ -28,7 +28,7 @@ WINDOW, STEP = 32, 24
 WORD_IDS, TRIPLE_IDS = 1 << 15, 1 << 12
 WORD_SIZE, TRIPLE_SIZE, STATE = 8, 4, 8
 #: Labelled texts that the network is fitted to, at most.
-TRAINING_TEXTS = 8_000
+TRAINING_TEXTS = 4_000
 EPOCHS, BATCH, RATE = 4, 128, 0.01
 #: Windows that run together.
 PASS = 2_000
