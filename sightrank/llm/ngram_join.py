@@ -163,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
                         nodes.append(node)
                         counts.append(n)
                         done.add(node)
-                if len(done) > 500_000:
+                if len(done) > 200_000:
                     done.clear()
                 if tiles:
                     lengths = [len(x) for x in tiles]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handed to one numpy pass, in characters: bounds a worker's memory whatever the batch holds.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -42,7 +42,7 @@ class WordTable:
     results never depend on what a worker has seen before.
     """
 
-    def __init__(self, resolve: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_words: int = 600_000, max_chars: int = 16_000_000):
+    def __init__(self, resolve: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_words: int = 400_000, max_chars: int = 16_000_000):
         self.resolve, self.max_words, self.max_chars = resolve, max_words, max_chars
         self._clear()
 
