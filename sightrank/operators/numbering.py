@@ -51,7 +51,7 @@ def _offsets(partitioned: DataFrame) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order``, as an int.
+    """Add ``name``: the 1-based position of each row in ``order``, as a bigint.
 
     Rows come back in that order: partition after partition, row after row.
     Ties in ``order`` are numbered in an arbitrary but fixed way; pass a total
@@ -63,19 +63,19 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     )
     offsets = _offsets(parted)
     numbered = parted.join(F.broadcast(offsets), _PART).withColumn(
-        name, (F.col(_OFF_ROWS) + F.col(_POS) + F.lit(1)).cast("int")
+        name, F.col(_OFF_ROWS) + F.col(_POS) + F.lit(1)
     )
     return numbered.drop(_PART, _POS, _OFF_ROWS)
 
 
-def _cumulative(value_col: str, name: str, offsets: dict[int, int]):
+def _cumulative(value_col: str, part_col: str, name: str, offsets: dict[int, int]):
     """Per-partition running sum; self-contained so it ships to Python workers by value."""
 
     def add_running(batches):
-        from pyspark import TaskContext
-
-        carry = offsets.get(TaskContext.get().partitionId(), 0)
+        carry = None
         for pdf in batches:
+            if carry is None and len(pdf):
+                carry = offsets.get(pdf[part_col].iloc[0], 0)
             run = pdf[value_col].cumsum() + carry
             if len(run):
                 carry = int(run.iloc[-1])
@@ -91,25 +91,26 @@ def running_total(df: DataFrame, order: Sequence[Column], value: Column, name: s
     an arbitrary order; pass a total order. The per-partition totals (one row
     per partition) are brought to the driver to seed each partition's sum.
     """
-    fixed = _sorted_and_fixed(df.withColumn(_SUM, value.cast("bigint")), order)
-    sums = fixed.groupBy(F.spark_partition_id().alias(_PART)).agg(F.sum(_SUM).alias(_OFF_SUM))
+    fixed = _sorted_and_fixed(df.withColumn(_SUM, value.cast("bigint")), order).withColumn(_PART, F.spark_partition_id())
+    sums = fixed.groupBy(_PART).agg(F.sum(_SUM).alias(_OFF_SUM))
     offsets, total = {}, 0
     for row in sums.orderBy(_PART).collect():
         offsets[row[_PART]] = total
         total += row[_OFF_SUM] or 0
     schema = T.StructType([*fixed.schema.fields, T.StructField(name, T.LongType(), True)])
-    return fixed.mapInPandas(_cumulative(_SUM, name, offsets), schema).drop(_SUM)
+    return fixed.mapInPandas(_cumulative(_SUM, _PART, name, offsets), schema).drop(_SUM, _PART)
 
 
-def _prior_max(value_col: str, name: str, offsets: dict[int, object]):
+def _prior_max(value_col: str, part_col: str, name: str, offsets: dict[int, object]):
     """Per-partition max of all earlier rows; self-contained so it ships to Python workers by value."""
 
     def add_prior(batches):
         import pandas as pd
-        from pyspark import TaskContext
 
-        carry = offsets.get(TaskContext.get().partitionId())
+        carry, started = None, False
         for pdf in batches:
+            if not started and len(pdf):
+                carry, started = offsets.get(pdf[part_col].iloc[0]), True
             values = pdf[value_col].astype("Int64")
             inclusive = values.cummax().ffill()
             if carry is not None:
@@ -130,8 +131,8 @@ def running_max_before(df: DataFrame, order: Sequence[Column], value: Column, na
     NULL for the first row and while only NULL values came before. The
     per-partition maxima (one row per partition) seed each partition.
     """
-    fixed = _sorted_and_fixed(df.withColumn(_SUM, value.cast("bigint")), order)
-    maxima = fixed.groupBy(F.spark_partition_id().alias(_PART)).agg(F.max(_SUM).alias(_OFF_SUM))
+    fixed = _sorted_and_fixed(df.withColumn(_SUM, value.cast("bigint")), order).withColumn(_PART, F.spark_partition_id())
+    maxima = fixed.groupBy(_PART).agg(F.max(_SUM).alias(_OFF_SUM))
     offsets, running = {}, None
     for row in maxima.orderBy(_PART).collect():
         offsets[row[_PART]] = running
@@ -139,4 +140,4 @@ def running_max_before(df: DataFrame, order: Sequence[Column], value: Column, na
         if part_max is not None:
             running = part_max if running is None else max(running, part_max)
     schema = T.StructType([*fixed.schema.fields, T.StructField(name, T.LongType(), True)])
-    return fixed.mapInPandas(_prior_max(_SUM, name, offsets), schema).drop(_SUM)
+    return fixed.mapInPandas(_prior_max(_SUM, _PART, name, offsets), schema).drop(_SUM, _PART)

@@ -31,7 +31,7 @@ from sightrank.operators.numbering import number_rows
 # Largest cut merged in one task. Each partition sends its best X rows to that
 # task, so the fan-in is partitions * X rows; beyond it the cut uses the
 # distributed numbering.
-SINGLE_TASK_TOP_X = 10_000
+SINGLE_TASK_TOP_X = 1_000
 
 # Largest per-group cut that Spark limits before the shuffle by itself.
 PARTIAL_GROUP_LIMIT = 1000
@@ -61,12 +61,13 @@ def top_x(df: DataFrame, order: Sequence[Column], x: int, rank_col: str) -> Data
     if n <= SINGLE_TASK_TOP_X:
         cut = df.orderBy(*order).limit(n)
         return cut.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-    return number_rows(df, order, rank_col).where(ref(rank_col) <= F.lit(n))
+    cut = number_rows(df, order, rank_col).where(ref(rank_col) <= F.lit(n))
+    return cut.withColumn(rank_col, ref(rank_col).cast("int"))
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
     """Every row with its 1-based position in ``order``, rows returned in that order."""
-    return number_rows(df, order, rank_col)
+    return number_rows(df, order, rank_col).withColumn(rank_col, ref(rank_col).cast("int"))
 
 
 def top_x_per_group(

@@ -105,7 +105,7 @@ def inject_duplicates(
     keep_count(0, ratio)
     hashed = df.withColumn(_H, seeded_hash(tag, ref(id_col), seed))
     numbered = number_rows(hashed, [*ascending([_H]), *ascending([id_col])], _P).withColumn(
-        _P, F.col(_P).cast("bigint") - 1
+        _P, F.col(_P) - 1
     )
     # The numbered rows sit in the checkpoint folder: counting them re-reads no input.
     u = keep_count(numbered.count(), ratio)

@@ -1,4 +1,4 @@
-"""Cheap estimates: distinct ids by HLL sketches, frequent pairs by mergeable summaries."""
+"""Cheap estimates: distinct ids by HLL sketches, frequent pairs by a frequent-items sketch."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightrank.functions.columns import ref
-from sightrank.functions.ordering import by_count_then
 from sightrank.operators.counting import approx_distinct_per
 from sightrank.operators.dedup import survivors
-from sightrank.operators.ranking import top_x
-from sightrank.operators.sketches import heavy_hitters
+from sightrank.operators.ranking import clamp_top_x
 from sightrank.plans.counts import detections_of
 from sightrank.roles import DETECTION_ROLES
 
@@ -20,8 +18,8 @@ R = DETECTION_ROLES
 # error is more than six standard errors away.
 DISTINCT_LG_K = 14
 
-# Heavy-hitter error as a share of all unique detections.
-TOP_PAIRS_EPSILON = 0.0005
+# Pairs that the frequent-items sketch tracks; its error is a few times N divided by this.
+TRACKED_PAIRS = 8_192
 
 
 def approx_distinct_ids_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,15 +36,29 @@ def approx_distinct_ids_per_location(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
-def approx_top_pairs(spark: SparkSession, tables_dir: str, x: int = 5) -> DataFrame:
-    """The X pairs with the largest estimated unique counts, each within ``TOP_PAIRS_EPSILON * N``.
+def frequent_pairs(kept: DataFrame, x: int) -> DataFrame:
+    """``min(x, pairs)`` ranked pairs of ``kept`` with the largest estimated row counts.
 
-    Survivors are exact; only the per-pair counting is replaced by
-    per-partition summaries of bounded size.
+    Where no pair stands out, the sketch names fewer than ``x``. The remaining
+    ranks then go to other pairs, in code-point order, with an estimate of 1:
+    any pair that the sketch leaves out is rare.
     """
-    kept = survivors(detections_of(spark, tables_dir), R)
-    estimates = heavy_hitters(kept, [R.item, R.location], epsilon=TOP_PAIRS_EPSILON, name="count_estimate")
-    ranked = top_x(estimates, by_count_then("count_estimate", [R.item, R.location]), x, R.out_rank)
-    return ranked.select(
-        ref(R.out_rank).cast("int").alias(R.out_rank), ref(R.item), ref(R.location), F.col("count_estimate")
-    )
+    x = min(clamp_top_x(x), TRACKED_PAIRS)
+    name = F.concat(F.coalesce(ref(R.location).cast("string"), F.lit("")), F.lit(":"), F.coalesce(F.concat(F.lit("="), ref(R.item)), F.lit("")))
+    names = kept.select(name.alias("name"))
+    found = names.agg(F.expr(f"approx_top_k(name, {max(x, 1)}, {TRACKED_PAIRS})")).first()[0] or []
+    pairs = [(r["item"], r["count"]) for r in found][:x]
+    if len(pairs) < x:
+        others = names.where(~F.col("name").isin([p for p, _ in pairs])) if pairs else names
+        pairs += [(r["name"], 1) for r in others.distinct().orderBy("name").limit(x - len(pairs)).collect()]
+    rows = []
+    for rank, (pair, count) in enumerate(sorted(pairs, key=lambda p: (-p[1], p[0])), 1):
+        location, _, item = pair.partition(":")
+        rows.append((rank, item[1:] if item else None, int(location) if location else None, count))
+    columns = f"`{R.out_rank}` int, `{R.item}` string, `{R.location}` bigint, count_estimate bigint"
+    return kept.sparkSession.createDataFrame(rows, columns)
+
+
+def approx_top_pairs(spark: SparkSession, tables_dir: str, x: int = 5) -> DataFrame:
+    """The X pairs with the largest estimated unique counts. Survivors are exact; only the counting per pair is estimated."""
+    return frequent_pairs(survivors(detections_of(spark, tables_dir), R), x)

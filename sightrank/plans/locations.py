@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightrank.functions.columns import ref
 from sightrank.operators.joins import broadcast_if_small
-from sightrank.operators.lookup import file_position, latest_names
+from sightrank.operators.lookup import attach_names, file_position, latest_names
 from sightrank.plans.common_sql import LOCATION_NAMES_CTE
 from sightrank.plans.counts import detections_of, locations_of, with_location_names
 from sightrank.roles import DETECTION_ROLES
@@ -93,11 +93,12 @@ SELECT geographical_location_oid, geographical_location FROM location_names
 def name_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every detection row, copies included, with its location's name (NULL when unknown).
 
-    Both sides can be large, so no broadcast is forced: adaptive execution
-    broadcasts the one-name-per-id lookup when it is small at run time, and
-    otherwise splits the hot location's partition in a sort-merge join.
+    The registry is reduced to one name per id and counted first. A small one
+    is broadcast, so the feed isn't shuffled; a large one meets the feed in a
+    sort-merge join, which splits the hot location's partition.
     """
-    named = with_location_names(detections_of(spark, tables_dir), locations_of(spark, tables_dir))
+    names, _ = broadcast_if_small(location_lookup(spark, tables_dir))
+    named = attach_names(detections_of(spark, tables_dir), names, R.location, R.dim_key, R.dim_name, R.out_location)
     return named.select(*[f.name for f in DETECTIONS_SCHEMA.fields], R.out_location)
 
 

@@ -85,7 +85,7 @@ JOIN numbered d ON d.p = CASE WHEN n.p < n.u THEN n.p
 
 def running_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For the deduplicated feed in id order: start plus the running sum of hashed gaps."""
-    clean = survivors(detections_of(spark, tables_dir), R).select(ref(R.id))
+    clean = detections_of(spark, tables_dir).select(ref(R.id)).distinct()
     return timeline_of(clean, R.id, hashed_gap(R.id, tag="gap")).select(ref(R.id), "timeline_ms")
 
 

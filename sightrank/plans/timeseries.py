@@ -7,6 +7,8 @@ epoch milliseconds, independent of the session time zone.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,30 +108,37 @@ FROM counts c LEFT JOIN location_names n USING (geographical_location_oid)
 
 
 
-def pair_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_changes(kept: DataFrame, last_week: date | None) -> DataFrame:
     """Unique detections per (item, location) and UTC week, against the week before.
 
     ``previous_count`` is the pair's count in the calendar week just before
-    (0 when it had none), ``change`` the difference. Weeks start on Monday.
-    The comparison is a window over each pair's few weeks, so no pair's rows
-    gather in one task beyond its own weekly counts.
+    (0 when it had none), ``change`` the difference. A pair that falls silent
+    has one row with count 0 for the week after, up to ``last_week``.
+    Weeks start on Monday.
     """
-    kept = survivors(detections_of(spark, tables_dir), R).withColumn(WEEK, utc_week_start(ref(R.prefer[0])))
-    weekly = count_rows(kept, [WEEK, R.item, R.location], COUNT)
+    weekly = count_rows(kept.withColumn(WEEK, utc_week_start(ref(R.prefer[0]))), [WEEK, R.item, R.location], COUNT)
     w = Window.partitionBy(ref(R.item), ref(R.location)).orderBy(F.col(WEEK))
-    adjacent = F.lag(F.col(WEEK)).over(w) == F.date_sub(F.col(WEEK), 7)
-    previous = F.when(adjacent, F.lag(ref(COUNT)).over(w)).otherwise(F.lit(0)).cast("bigint")
-    return weekly.select(
-        F.col(WEEK),
-        ref(R.item),
-        ref(R.location),
-        ref(COUNT),
-        previous.alias("previous_count"),
-        (ref(COUNT) - previous).alias("change"),
+    after = F.date_add(F.col(WEEK), 7)
+    silent = ~F.coalesce(F.lead(F.col(WEEK)).over(w) == after, F.lit(False)) & (after <= F.lit(last_week))
+    previous = F.when(F.lag(F.col(WEEK)).over(w) == F.date_sub(F.col(WEEK), 7), F.lag(ref(COUNT)).over(w)).otherwise(F.lit(0))
+    own = F.struct(F.col(WEEK).alias("week"), ref(COUNT).alias("now"), previous.cast("bigint").alias("before"))
+    gone = F.struct(after.alias("week"), F.lit(0).cast("bigint").alias("now"), ref(COUNT).alias("before"))
+    rows = weekly.select(ref(R.item), ref(R.location), own.alias("own"), F.when(silent, gone).alias("gone"))
+    rows = rows.select(ref(R.item), ref(R.location), F.explode(F.array_compact(F.array("own", "gone"))).alias("row"))
+    return rows.select(
+        F.col("row.week").alias(WEEK), ref(R.item), ref(R.location), F.col("row.now").alias(COUNT),
+        F.col("row.before").alias("previous_count"), (F.col("row.now") - F.col("row.before")).alias("change"),
     )
 
 
-# Weekly unique detections per pair, with the previous calendar week's count.
+def pair_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly counts of every pair and their change, up to the last week of the feed, to spot rising and fading items."""
+    feed = detections_of(spark, tables_dir)
+    last_week = feed.agg(utc_week_start(F.max(ref(R.prefer[0])))).first()[0]
+    return weekly_changes(survivors(feed, R), last_week)
+
+
+# Weekly unique detections per pair, with the previous calendar week's count and a 0 for the week after a pair falls silent.
 PAIR_TREND_SQL = f"""
 WITH {SURVIVORS_CTE},
 weekly AS (
@@ -137,10 +146,20 @@ weekly AS (
            - ((timestamp_detected // 86400000 + 3) % 7) AS INTEGER) AS week_start,
          item_name, geographical_location_oid, count(*) AS detection_count
   FROM survivors GROUP BY ALL
+),
+weeks AS (
+  SELECT * FROM weekly
+  UNION ALL
+  SELECT week_start + 7, item_name, geographical_location_oid, 0 FROM weekly w
+  WHERE week_start + 7 <= (SELECT max(DATE '1970-01-01' + CAST(timestamp_detected // 86400000
+           - ((timestamp_detected // 86400000 + 3) % 7) AS INTEGER)) FROM detections)
+    AND NOT EXISTS (SELECT 1 FROM weekly n WHERE n.week_start = w.week_start + 7
+      AND n.item_name IS NOT DISTINCT FROM w.item_name
+      AND n.geographical_location_oid IS NOT DISTINCT FROM w.geographical_location_oid)
 )
 SELECT week_start, item_name, geographical_location_oid, detection_count,
        CASE WHEN lag(week_start) OVER w = week_start - 7 THEN lag(detection_count) OVER w ELSE 0 END AS previous_count,
        detection_count - CASE WHEN lag(week_start) OVER w = week_start - 7 THEN lag(detection_count) OVER w ELSE 0 END AS change
-FROM weekly
+FROM weeks
 WINDOW w AS (PARTITION BY item_name, geographical_location_oid ORDER BY week_start)
 """

@@ -22,24 +22,24 @@ PAIR_DDL = "item_name string, geographical_location_oid bigint, detection_count
 
 
 def test_repeated_id_counts_once(spark):
-    df = detections(spark, [(10, "cat", 1), (10, "cat", 1), (20, "cat", 1), (30, "dog", 2)])
-    assert counts_of(count_unique(df)) == {("cat", 1): 2, ("dog", 2): 1}
+    df = detections(spark, [(71, "tram", 4), (72, "tram", 4), (71, "tram", 4), (73, "tram", 4), (80, "kite", 6), (80, "kite", 6)])
+    assert counts_of(count_unique(df)) == {("tram", 4): 3, ("kite", 6): 1}
 
 
 def test_minimal_schema_counts(spark):
-    df = spark.createDataFrame([(1, 10, "cat"), (1, 10, "cat"), (1, 20, "cat"), (1, 30, "dog")], STUB_DDL)
-    assert counts_of(count_unique(df, STUB_ROLES)) == {("cat", 1): 2, ("dog", 1): 1}
+    df = spark.createDataFrame([(8, 41, "kite"), (5, 42, "tram"), (8, 41, "kite"), (5, 43, "tram"), (8, 44, "tram")], STUB_DDL)
+    assert counts_of(count_unique(df, STUB_ROLES)) == {("kite", 8): 1, ("tram", 5): 2, ("tram", 8): 1}
 
 
 def test_single_row(spark):
-    assert counts_of(count_unique(detections(spark, [(10, "cat", 1)]))) == {("cat", 1): 1}
+    assert counts_of(count_unique(detections(spark, [(903, "crane", 17)]))) == {("crane", 17): 1}
 
 
 def test_dedup_on_id_alone(spark):
-    one = detections(spark, [(10, "cat", 1), (10, "dog", 2)])
-    assert sum(counts_of(count_unique(one)).values()) == 1
-    two = detections(spark, [(10, "cat", 1), (10, "dog", 2), (11, "dog", 2)])
-    assert sum(counts_of(count_unique(two)).values()) == 2
+    # Three ids, one of them under three different pairs.
+    df = detections(spark, [(5, "tram", 4), (5, "kite", 6), (5, "crane", 9), (6, "kite", 6), (7, "kite", 4)])
+    got = counts_of(count_unique(df))
+    assert sum(got.values()) == 3 and got[("tram", 4)] == 1
 
 
 def test_survivor_is_one_whole_row_by_fixed_order(spark):
@@ -79,20 +79,20 @@ def pair_counts(spark, rows):
 
 
 def test_top_x_returns_exactly_x(spark):
-    c = pair_counts(spark, [("a", 1, 5), ("b", 1, 4), ("c", 1, 3), ("d", 1, 2), ("e", 1, 1)])
-    assert top_x(c, pair_order(), 2, "item_rank").count() == 2
+    c = pair_counts(spark, [("oak", 3, 70), ("elm", 8, 64), ("fir", 3, 12), ("yew", 5, 11)])
+    assert [r.item_name for r in top_x(c, pair_order(), 3, "item_rank").collect()] == ["oak", "elm", "fir"]
 
 
 def test_top_x_tie_at_cut_still_x(spark):
-    c = pair_counts(spark, [("a", 1, 5), ("b", 1, 4), ("c", 1, 4), ("d", 1, 2), ("e", 1, 1)])
-    got = top_x(c, pair_order(), 2, "item_rank").collect()
-    assert [(r.item_name, r.item_rank) for r in got] == [("a", 1), ("b", 2)]
+    c = pair_counts(spark, [("yew", 2, 30), ("oak", 2, 30), ("fir", 9, 30), ("elm", 1, 31)])
+    got = top_x(c, pair_order(), 3, "item_rank").collect()
+    assert [(r.item_name, r.item_rank) for r in got] == [("elm", 1), ("fir", 2), ("oak", 3)]
 
 
 def test_rank_is_global_across_locations(spark):
-    c = pair_counts(spark, [("a", 1, 5), ("b", 2, 10), ("c", 3, 3)])
-    got = {r.item_name: r.item_rank for r in top_x(c, pair_order(), 3, "item_rank").collect()}
-    assert got == {"b": 1, "a": 2, "c": 3}
+    c = pair_counts(spark, [("oak", 6, 18), ("elm", 7, 2), ("fir", 8, 44), ("oak", 9, 20)])
+    got = [(r.item_name, r.geographical_location_oid) for r in top_x(c, pair_order(), 4, "item_rank").collect()]
+    assert got == [("fir", 8), ("oak", 9), ("oak", 6), ("elm", 7)]
 
 
 def test_tie_order_item_then_location(spark):
@@ -155,61 +155,61 @@ def test_top_x_per_group(spark):
 
 
 def test_lookup_resolves_names(spark):
-    names = latest_names(locations(spark, [(1, "Paris"), (2, "Tokyo")]),
+    names = latest_names(locations(spark, [(31, "Mill Lane"), (12, "East Quay"), (25, "Old Ford")]),
                          "geographical_location_oid", "geographical_location", position=pos())
-    assert {r[0]: r[1] for r in names.collect()} == {1: "Paris", 2: "Tokyo"}
+    assert {r[0]: r[1] for r in names.collect()} == {12: "East Quay", 25: "Old Ford", 31: "Mill Lane"}
 
 
 def test_lookup_last_row_wins_even_null(spark):
-    dim = locations(spark, [(1, "Zurich"), (2, "Oslo"), (1, "Athens"), (2, None)])
+    dim = locations(spark, [(31, "Mill Lane"), (12, "East Quay"), (31, "Mill Road"), (12, None), (31, "Mill Street")])
     names = latest_names(dim, "geographical_location_oid", "geographical_location", position=pos())
-    assert {r[0]: r[1] for r in names.collect()} == {1: "Athens", 2: None}
+    assert {r[0]: r[1] for r in names.collect()} == {31: "Mill Street", 12: None}
 
 
 def test_enrich_hit_and_miss(spark):
-    dim = locations(spark, [(1, "Paris"), (2, "Tokyo"), (3, "Berlin")])
-    names = latest_names(dim, "geographical_location_oid", "geographical_location", position=pos())
-    facts = spark.createDataFrame([(1, "cat", 1), (999, "cat", 2)], "geographical_location_oid bigint, item_name string, item_rank int")
+    names = latest_names(locations(spark, [(31, "Mill Lane"), (12, "East Quay")]), "geographical_location_oid", "geographical_location", position=pos())
+    facts = spark.createDataFrame([(77, "tram", 4), (12, "kite", 5), (12, "tram", 6)], "geographical_location_oid bigint, item_name string, item_rank int")
     got = attach_names(facts, names, "geographical_location_oid", "geographical_location_oid",
                        "geographical_location", "name").collect()
-    assert sorted((r.item_rank, r.name) for r in got) == [(1, "Paris"), (2, None)]
+    assert sorted((r.item_rank, r.name) for r in got) == [(4, None), (5, "East Quay"), (6, "East Quay")]
 
 
 def test_key_width_and_type_checks(spark):
-    names = latest_names(locations(spark, [(1, "Paris")]), "geographical_location_oid", "geographical_location", position=pos())
+    names = latest_names(locations(spark, [(1, "East Quay")]), "geographical_location_oid", "geographical_location", position=pos())
     narrow = spark.createDataFrame([(1,)], "geographical_location_oid int")
     assert attach_names(narrow, names, "geographical_location_oid", "geographical_location_oid",
-                        "geographical_location", "n").first().n == "Paris"
+                        "geographical_location", "n").first().n == "East Quay"
     text = spark.createDataFrame([("1",)], "geographical_location_oid string")
     with pytest.raises(SchemaError):
         attach_names(text, names, "geographical_location_oid", "geographical_location_oid", "geographical_location", "n")
 
 
 def test_job_chain_top1(spark):
-    det = detections(spark, [(1, "cat", 1), (2, "cat", 1), (3, "dog", 2)])
-    dim = locations(spark, [(1, "Paris"), (2, "Tokyo")])
+    det = detections(spark, [(50, "kite", 12), (51, "tram", 31), (52, "tram", 31), (52, "kite", 12), (53, "tram", 31), (54, "kite", 12)])
+    dim = locations(spark, [(12, "East Quay"), (31, "Mill Lane")])
     got = top_pairs(det, dim, 1, location_position=pos()).collect()
-    assert [tuple(r) for r in got] == [("Paris", 1, "cat")]
+    assert [tuple(r) for r in got] == [("Mill Lane", 1, "tram")]
 
 
 def test_job_chain_ranks_and_columns(spark):
-    det = detections(spark, [(1, "cat", 1), (2, "cat", 1), (3, "cat", 1), (4, "dog", 2), (5, "dog", 2), (6, "bird", 3)])
-    dim = locations(spark, [(1, "Paris"), (2, "Tokyo"), (3, "Berlin")])
+    det = detections(spark, [(60 + i, *pair) for i, pair in enumerate([("kite", 12)] * 2 + [("tram", 31)] * 5 + [("tram", 12)] * 4)])
+    dim = locations(spark, [(12, "East Quay"), (31, "Mill Lane")])
     res = top_pairs(det, dim, 3, location_position=pos())
     assert res.columns == ["geographical_location", "item_rank", "item_name"]
-    assert [tuple(r) for r in res.collect()] == [("Paris", 1, "cat"), ("Tokyo", 2, "dog"), ("Berlin", 3, "bird")]
+    assert [tuple(r) for r in res.collect()] == [("Mill Lane", 1, "tram"), ("East Quay", 2, "tram"), ("East Quay", 3, "kite")]
 
 
 def test_shared_names_stay_apart(spark):
-    det = detections(spark, [(1, "cat", 1), (2, "cat", 2)])
-    dim = locations(spark, [(1, "Springfield"), (2, "Springfield")])
-    assert top_pairs(det, dim, 10, location_position=pos()).count() == 2
+    det = detections(spark, [(81, "kite", 12), (82, "kite", 31), (83, "kite", 31)])
+    dim = locations(spark, [(12, "High Street"), (31, "High Street")])
+    assert [r.item_rank for r in top_pairs(det, dim, 10, location_position=pos()).collect()] == [1, 2]
 
 
 def test_unknown_location_kept(spark):
-    det = detections(spark, [(1, "cat", 999)])
-    dim = locations(spark, [(1, "Paris")])
-    assert [tuple(r) for r in top_pairs(det, dim, 5, location_position=pos()).collect()] == [(None, 1, "cat")]
+    det = detections(spark, [(81, "kite", 404), (82, "kite", 404), (83, "tram", 12)])
+    dim = locations(spark, [(12, "East Quay")])
+    got = [tuple(r) for r in top_pairs(det, dim, 5, location_position=pos()).collect()]
+    assert got == [(None, 1, "kite"), ("East Quay", 2, "tram")]
 
 
 def test_empty_inputs_keep_schema(spark):
@@ -296,24 +296,46 @@ def test_hot_id_with_a_third_of_rows(spark):
     assert sum(counts_of(count_unique(df)).values()) == 2001
 
 
-def test_heavy_hitters_error_bound(spark):
-    from sightrank.operators.sketches import heavy_hitters
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_frequent_pairs_of_a_flat_feed(spark, repeats):
+    from sightrank.plans.estimates import frequent_pairs
+
+    df = spark.range(6000 * repeats).selectExpr("concat('i', id % 6000) AS item_name", "id % 50 AS geographical_location_oid")
+    got = frequent_pairs(df, 5).collect()
+    assert [r.item_rank for r in got] == [1, 2, 3, 4, 5]
+    assert len({(r.item_name, r.geographical_location_oid) for r in got}) == 5
+    assert all(abs(r.count_estimate - repeats) <= 0.001 * 6000 * repeats for r in got)
+
+
+def test_frequent_pairs_keep_nulls_apart(spark):
+    from sightrank.plans.estimates import frequent_pairs
+
+    rows = [(None, 3)] * 9 + [("", 3)] * 7 + [("a:b", None)] * 5
+    df = spark.createDataFrame(rows, "item_name string, geographical_location_oid bigint")
+    assert [tuple(r) for r in frequent_pairs(df, 9).collect()] == [(1, None, 3, 9), (2, "", 3, 7), (3, "a:b", None, 5)]
+
+
+def test_running_total_does_not_depend_on_later_partitioning(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        total = running_total(spark.range(0, 900, 1, 5), [F.col("id").asc()], F.lit(1), "run")
+        assert total.rdd.getNumPartitions() > 1
+        for rows in (total, total.coalesce(1), total.limit(0).union(total)):
+            assert all(r.run == r.id + 1 for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_pair_that_falls_silent_shows_zero(spark):
+    from datetime import date
+
+    from sightrank.plans.timeseries import weekly_changes
 
-    # Made-up skewed pairs: a few heavy ones and a long tail of singletons, NULLs included.
-    rows = [("a", 1)] * 900 + [("b", 2)] * 500 + [(None, 3)] * 300 + [("c", None)] * 200
-    rows += [(f"t{i}", i % 50) for i in range(3000)]
-    df = spark.createDataFrame(rows, "item_name string, geographical_location_oid bigint").repartition(6)
-    eps = 0.01
-    est = {(r.item_name, r.geographical_location_oid): r.n for r in heavy_hitters(df, ["item_name", "geographical_location_oid"], epsilon=eps, name="n").collect()}
-    exact = {}
-    for r in rows:
-        exact[r] = exact.get(r, 0) + 1
-    n = len(rows)
-    for key, c in exact.items():
-        if c > eps * n:
-            assert key in est
-        if key in est:
-            assert c - eps * n <= est[key] <= c
+    week = 7 * 86_400_000
+    start = 1_709_510_400_000  # Monday 2024-03-04, UTC
+    rows = [(1, "tram", 4, 1, start), (2, "tram", 4, 1, start), (3, None, 4, 1, start + week), (4, "kite", 4, 1, start + week)]
+    got = {(r[0].day, r[1]): tuple(r)[3:] for r in weekly_changes(detections(spark, rows), date(2024, 3, 11)).collect()}
+    assert got == {(4, "tram"): (2, 0, 2), (11, "tram"): (0, 2, -2), (11, None): (1, 0, 1), (11, "kite"): (1, 0, 1)}
 
 
 def test_per_location_cut_of_zero(spark, data_dir):
@@ -328,6 +350,6 @@ def test_per_location_cut_of_zero(spark, data_dir):
 
 
 def test_lookup_needs_a_row_order(spark):
-    dim = spark.createDataFrame([(1, "Paris")], "geographical_location_oid bigint, geographical_location string")
+    dim = spark.createDataFrame([(1, "East Quay")], "geographical_location_oid bigint, geographical_location string")
     with pytest.raises(ValueError, match="row order"):
         latest_names(dim, "geographical_location_oid", "geographical_location")

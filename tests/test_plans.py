@@ -67,8 +67,8 @@ def test_unmatched_locations_filters_the_feed_by_broadcast(spark, data_dir):
     assert "SortMergeJoin" not in plan
 
 
-# Per-partition Python passes: the heavy-hitter summary and the running sum and maximum.
-PYTHON_ALLOWED = {"approx_top_pairs", "running_timeline", "late_arrival_report"}
+# Per-partition Python passes: the running sum and maximum.
+PYTHON_ALLOWED = {"running_timeline", "late_arrival_report"}
 STREAMS = {"dedup_stream", "unique_counts_stream", "top_pairs_stream"}
 
 
