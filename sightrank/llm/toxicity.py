@@ -29,7 +29,9 @@ WORD_IDS, TRIPLE_IDS = 1 << 15, 1 << 12
 WORD_SIZE, TRIPLE_SIZE, STATE = 8, 4, 8
 #: Labelled texts that the network is fitted to, at most.
 TRAINING_TEXTS = 4_000
-EPOCHS, BATCH, RATE = 4, 128, 0.01
+BATCH, RATE = 128, 0.01
+#: Training passes over all texts at least, and batches at least when there are few texts.
+EPOCHS, BATCHES = 4, 250
 #: Windows that run together.
 PASS = 2_000
 #: One training text in so many only serves to turn scores into probabilities.
@@ -192,7 +194,7 @@ class ToxicityModel:
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.w.items()}
         weight = np.where(labels == 1, (1 - labels.mean()) / labels.mean(), 1.0).astype(np.float32) ** 0.5
         scores, step = self._guessed(number, words), 0
-        for _ in range(EPOCHS):
+        for _ in range(max(EPOCHS, BATCHES * BATCH // (2 * len(texts)))):
             order = np.lexsort((-scores, text))
             worst = order[np.searchsorted(text[order], np.arange(len(texts)))]
             others = draw.permutation(np.flatnonzero(labels[text] == 0))[: len(texts)]
