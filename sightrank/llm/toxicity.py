@@ -30,6 +30,8 @@ WORD_SIZE, TRIPLE_SIZE, STATE = 8, 4, 8
 #: Labelled texts that the network is fitted to, at most.
 TRAINING_TEXTS = 4_000
 BATCH, RATE = 128, 0.01
+#: Word vectors learn slowly, or rare words learn their few texts by heart.
+VECTOR_RATE = 0.0003
 #: Training passes over all texts at least, and batches at least when there are few texts.
 EPOCHS, BATCHES = 4, 250
 #: Windows that run together.
@@ -37,7 +39,7 @@ PASS = 2_000
 #: One training text in so many only serves to turn scores into probabilities.
 CALIBRATION = 5
 #: Prior texts behind a word's first guess.
-GUESS_TEXTS = 5.0
+GUESS_TEXTS = 40.0
 
 
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +214,7 @@ class ToxicityModel:
                     first, second = moments[name]
                     first += 0.1 * (slope - first)
                     second += 0.01 * (slope * slope - second)
-                    self.w[name] -= RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
+                    self.w[name] -= (VECTOR_RATE if name in ("word", "triple") else RATE) * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
             vectors = self.vectors(features, lengths)
             scores = np.concatenate([self.run(vectors, words[i : i + PASS])[0] for i in range(0, len(words), PASS)])
 
