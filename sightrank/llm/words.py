@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handed to one numpy pass, in characters: bounds a worker's memory whatever the batch holds.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 800_000
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -99,3 +99,4 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
     if start < batch.num_rows:
         part = batch.slice(start)
         yield part, [x or "" for x in part.column(column).to_pylist()]
+    pa.default_memory_pool().release_unused()  # workers live on, and would keep the largest batch's memory
