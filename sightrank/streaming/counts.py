@@ -2,227 +2,68 @@
 
 Copies of an id may arrive in any order, days apart, and the survivor is
 the *best* copy (earliest time, then item, location, camera), not the first
-to arrive. Each id therefore keeps its current survivor in streaming state:
-the first copy emits +1 for its pair; a later, better copy emits -1 for the
-old pair and +1 for the new one; worse copies emit nothing. A streaming
-aggregation sums these changes per pair, so no copy ever counts twice and a
-replaced survivor moves its count.
+to arrive. A streaming aggregation therefore keeps the smallest copy of every
+id in its state. After each trigger the survivors are counted per pair, so no
+copy ever counts twice and a replaced survivor moves its count.
 
-With the RocksDB state store, ids are grouped into hash buckets and each
-bucket keeps a ``MapState`` from id to survivor (``transformWithStateInPandas``):
-one Python call per bucket and micro-batch, the batch's own copies reduced
-with vectorised pandas first, then one state lookup per distinct id. State
-stays one entry per id, so it grows with the ids, never with a bucket.
-Other state stores fall back to ``applyInPandasWithState`` keyed by id,
-which pays one Python call per id and batch.
+Each trigger reads the survivors of all ids, without Python. Its cost grows
+with the ids seen, so triggers should be few and large: hold as many files in
+one as the feed's freshness allows.
 
-Each trigger publishes the current result (pairs with a positive count, or
-the top X with names) by replacing a Parquet table from ``foreachBatch``;
-the checkpoint holds both state stores, so a restart neither loses nor
-double-counts a row.
+Each trigger publishes the current result (all pairs, or the top X with
+names) by replacing a Parquet table from ``foreachBatch``; the checkpoint
+holds the state, so a restart neither loses nor double-counts a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from sightrank.functions.columns import ref
 from sightrank.roles import DETECTION_ROLES, ColumnRoles
-from sightrank.sources.parquet import is_integral
 from sightrank.sources.sinks import write_overwrite
 from sightrank.sources.tables import shared_scratch_path, table_path
-from sightrank.streaming.runner import PROVIDER_KEY, run_with_rocksdb
+from sightrank.streaming.runner import run_with_rocksdb
 from sightrank.streaming.sources import REQUIRED, parquet_stream
 
 COUNT = "detection_count"
-# Hash buckets of ids in the RocksDB path: one Python call per touched bucket and
-# micro-batch. It also caps the stateful stage's parallelism, so pick it (a few
-# times the shuffle partitions) at a stream's first start; a checkpoint must keep it.
-DEFAULT_BUCKETS = 512
-_DELTA = "__sightrank_delta"
-_NULL = "__null_"
-_VAL = "__val_"
 
 
-def _encoded(stream: DataFrame, roles: ColumnRoles):
-    """Order columns as (is NULL, filled value) pairs: pandas then never sees a NULL.
-
-    Tuples of these pairs compare exactly like the survivor order with NULLs last.
-    """
-    cols, fields, order = [], [], []
-    for c in roles.survivor_order():
-        dtype = stream.schema[c].dataType
-        if is_integral(dtype):
-            value, vtype = F.coalesce(ref(c).cast("bigint"), F.lit(0)), T.LongType()
-        else:
-            value, vtype = F.coalesce(ref(c), F.lit("").cast(dtype)), dtype
-        cols += [ref(c).isNull().alias(_NULL + c), value.alias(_VAL + c)]
-        fields += [T.StructField(_NULL + c, T.BooleanType()), T.StructField(_VAL + c, vtype)]
-        order += [_NULL + c, _VAL + c]
-    return cols, T.StructType(fields), order
-
-
-def _change_function(order: list[str], item_fields: tuple[str, str], loc_fields: tuple[str, str]):
-    """The per-id state function; self-contained so it ships to Python workers by value."""
-    pos = {c: i for i, c in enumerate(order)}
-    item_null, item_val = pos[item_fields[0]], pos[item_fields[1]]
-    loc_null, loc_val = pos[loc_fields[0]], pos[loc_fields[1]]
-
-    def plain(v):
-        return v.item() if hasattr(v, "item") else v
-
-    def pair(row: tuple) -> tuple:
-        return (None if row[item_null] else row[item_val], bool(row[loc_null]), row[loc_val])
-
-    def changes(key, batches: Iterator, state) -> Iterator:
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            for row in pdf[order].itertuples(index=False, name=None):
-                if best is None or row < best:
-                    best = row
-        if best is None:
-            return
-        best = tuple(plain(v) for v in best)
-        old = tuple(state.get) if state.exists else None
-        if old is not None and not best < old:
-            return
-        out = [(*pair(best), 1)]
-        if old is not None:
-            out.append((*pair(old), -1))
-        state.update(best)
-        yield pd.DataFrame(out, columns=["item", "loc_null", "loc", "delta"])
-
-    return changes
-
-
-def _survivor_buckets(order: list[str], state_schema: T.StructType, item_fields, loc_fields) -> StatefulProcessor:
-    """The bucket processor, defined here so it ships to Python workers by value."""
-
-    class SurvivorBuckets(StatefulProcessor):
-        """A MapState from id to its current survivor's order tuple, per bucket of ids."""
-
-        def __init__(self) -> None:
-            self.order = order
-            self.state_schema = state_schema
-            self.item_fields = item_fields
-            self.loc_fields = loc_fields
-
-        def init(self, handle) -> None:
-            key_schema = T.StructType([T.StructField("id", T.LongType())])
-            self.best = handle.getMapState("survivor", key_schema, self.state_schema)
-
-        def handleInputRows(self, key, rows, timerValues):
-            import pandas as pd
-
-            frames = [pdf for pdf in rows if len(pdf)]
-            if not frames:
-                return
-            batch = pd.concat(frames, ignore_index=True)
-            # Input columns may arrive under positional names; they come in select order.
-            batch.columns = ["__id", *self.order, "__bucket"]
-            # The batch's own best copy per id, vectorised; NULL flags sort before values.
-            batch = batch.sort_values(["__id", *self.order], kind="mergesort").drop_duplicates("__id")
-            pos = {c: i for i, c in enumerate(self.order)}
-            item_null, item_val = pos[self.item_fields[0]], pos[self.item_fields[1]]
-            loc_null, loc_val = pos[self.loc_fields[0]], pos[self.loc_fields[1]]
-
-            def plain(v):
-                return v.item() if hasattr(v, "item") else v
-
-            def pair(row):
-                return (None if row[item_null] else row[item_val], bool(row[loc_null]), row[loc_val])
-
-            out = []
-            ids = batch["__id"].tolist()
-            for i, row in zip(ids, batch[self.order].itertuples(index=False, name=None)):
-                new = tuple(plain(v) for v in row)
-                old = self.best.getValue((i,))
-                if old is not None:
-                    old = tuple(old)
-                    if not new < old:
-                        continue
-                    out.append((*pair(old), -1))
-                out.append((*pair(new), 1))
-                self.best.updateValue((i,), new)
-            if out:
-                yield pd.DataFrame(out, columns=["item", "loc_null", "loc", "delta"])
-
-        def close(self) -> None:
-            pass
-    return SurvivorBuckets()
-
-
-def uses_rocksdb(spark: SparkSession) -> bool:
-    return (spark.conf.get(PROVIDER_KEY, "") or "").endswith("RocksDBStateStoreProvider")
-
-
-def survivor_changes(
-    stream: DataFrame, roles: ColumnRoles = DETECTION_ROLES, *, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """+1 / -1 rows per (item, location) as each id's survivor appears or is replaced."""
-    cols, state_schema, order = _encoded(stream, roles)
-    loc_dtype = stream.schema[roles.location].dataType
-    out_schema = T.StructType(
-        [
-            T.StructField("item", stream.schema[roles.item].dataType),
-            T.StructField("loc_null", T.BooleanType()),
-            T.StructField("loc", T.LongType()),
-            T.StructField("delta", T.LongType()),
-        ]
-    )
-    item_fields = (_NULL + roles.item, _VAL + roles.item)
-    loc_fields = (_NULL + roles.location, _VAL + roles.location)
-    encoded = stream.select(ref(roles.id).cast("bigint").alias("__id"), *cols)
-    if uses_rocksdb(stream.sparkSession):
-        bucketed = encoded.withColumn("__bucket", F.pmod(F.xxhash64("__id"), F.lit(buckets)))
-        processor = _survivor_buckets(order, state_schema, item_fields, loc_fields)
-        changed = bucketed.groupBy("__bucket").transformWithStateInPandas(
-            processor, out_schema, "Append", "None"
-        )
-    else:
-        fn = _change_function(order, item_fields, loc_fields)
-        changed = encoded.groupBy("__id").applyInPandasWithState(
-            fn, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-        )
-    return changed.select(
-        F.col("item").alias(roles.item),
-        F.when(F.col("loc_null"), F.lit(None)).otherwise(F.col("loc")).cast(loc_dtype).alias(roles.location),
-        F.col("delta").alias(_DELTA),
-    )
-
-
-def running_counts(
-    stream: DataFrame, roles: ColumnRoles = DETECTION_ROLES, *, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Current unique-detection count per pair (pairs that fell to 0 included; filter on publish)."""
-    changes = survivor_changes(stream, roles, buckets=buckets)
-    return changes.groupBy(ref(roles.item), ref(roles.location)).agg(F.sum(_DELTA).cast("bigint").alias(COUNT))
+def surviving_pairs(stream: DataFrame, roles: ColumnRoles = DETECTION_ROLES) -> DataFrame:
+    """The item and location of every id's best copy so far; one row per id."""
+    order = roles.survivor_order()
+    copy = F.struct(*[F.struct(ref(c).isNull().alias("missing"), ref(c).alias("value")).alias(f"c{i}") for i, c in enumerate(order)])
+    best = stream.groupBy(ref(roles.id)).agg(F.min(copy).alias("best"))
+    return best.select(*[F.col(f"best.c{order.index(c)}.value").alias(c) for c in (roles.item, roles.location)])
 
 
 def start_counts_stream(
     stream: DataFrame,
-    publish,
+    publish: Callable[[DataFrame, int], None],
     checkpoint_path: str,
     roles: ColumnRoles = DETECTION_ROLES,
     *,
     available_now: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Run ``publish(counts_df, batch_id)`` on the full current counts after every trigger."""
+
+    def count_and_publish(survivors: DataFrame, batch_id: int) -> None:
+        # Kept for the whole publish, which may read the counts more than once.
+        counts = survivors.groupBy(ref(roles.item), ref(roles.location)).agg(F.count(F.lit(1)).alias(COUNT)).persist()
+        try:
+            publish(counts, batch_id)
+        finally:
+            counts.unpersist()
+
     writer = (
-        running_counts(stream, roles, buckets=buckets)
+        surviving_pairs(stream, roles)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(publish)
+        .foreachBatch(count_and_publish)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -230,10 +71,10 @@ def start_counts_stream(
 
 
 def publish_counts(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function replacing ``path`` with the pairs whose count is positive."""
+    """A foreachBatch function replacing ``path`` with the current counts."""
 
     def publish(counts: DataFrame, batch_id: int) -> None:
-        write_overwrite(counts.where(F.col(COUNT) > 0), path)
+        write_overwrite(counts, path)
 
     return publish
 
@@ -247,26 +88,19 @@ def publish_top_pairs(
     from sightrank.plans.top_pairs import name_ranked, output_columns, ranked_pairs, write_result
 
     def publish(counts: DataFrame, batch_id: int) -> None:
-        live = counts.where(F.col(COUNT) > 0)
-        ranked = ranked_pairs(live, x, roles)
+        ranked = ranked_pairs(counts, x, roles)
         named = name_ranked(ranked, locations, roles, bounded=clamp_top_x(x) <= SINGLE_TASK_TOP_X)
         write_result(output_columns(named, roles), path, x, roles)
 
     return publish
 
 
-def buckets_for(spark: SparkSession) -> int:
-    """Id buckets for a new checkpoint: at least four per core, so every state partition works."""
-    return max(DEFAULT_BUCKETS, 4 * spark.sparkContext.defaultParallelism)
-
-
 def unique_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the counting stream over the detections table until drained; return the published counts."""
     published = shared_scratch_path(spark, "unique_counts_stream")
     ckpt = shared_scratch_path(spark, "unique_counts_stream_checkpoint")
     stream = parquet_stream(spark, table_path(tables_dir, "detections"), required=REQUIRED)
-    buckets = buckets_for(spark)
-    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish_counts(published), ckpt, buckets=buckets))
+    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish_counts(published), ckpt))
     return spark.read.parquet(published)
 
 
@@ -280,6 +114,5 @@ def top_pairs_stream(spark: SparkSession, tables_dir: str, x: int = 5) -> DataFr
     locations = read_locations(spark, table_path(tables_dir, "locations"), roles)
     stream = parquet_stream(spark, table_path(tables_dir, "detections"), required=REQUIRED)
     publish = publish_top_pairs(published, locations, x, roles)
-    buckets = buckets_for(spark)
-    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish, ckpt, buckets=buckets))
+    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish, ckpt))
     return spark.read.parquet(published)
