@@ -29,19 +29,9 @@ def load_detections_from(spark: SparkSession, path: str) -> DataFrame:
 
     Camera and time columns are passed through when stored, NULL otherwise.
     """
-    spec = {R.id: INTEGER, R.item: STRING, R.location: INTEGER}
-    stored = spark.read.parquet(path).schema.fieldNames()
-    for optional in ("video_camera_oid", "timestamp_detected"):
-        if optional in stored:
-            spec[optional] = INTEGER
-    df = read_table(spark, path, spec, what=f"detections at {path}")
-    cols = [
-        ref(f.name).cast(f.dataType).alias(f.name)
-        if f.name in df.columns
-        else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in DETECTIONS_SCHEMA.fields
-    ]
-    return df.select(*cols)
+    optional = ("video_camera_oid", "timestamp_detected")
+    spec = {R.id: INTEGER, R.item: STRING, R.location: INTEGER} | dict.fromkeys(optional, INTEGER)
+    return project(read_table(spark, path, spec, f"detections at {path}", optional), DETECTIONS_SCHEMA)
 
 
 def load_detections(spark: SparkSession, tables_dir: str) -> DataFrame:

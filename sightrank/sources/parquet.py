@@ -1,17 +1,22 @@
 """Validated Parquet reads.
 
 Inputs are read with the schema stored in their files. Before any work starts,
-the columns a job binds by role are checked: they must exist, ids and location
-keys must be integers of any width, and labels and names must be strings.
+the columns a job binds by role are checked in every file: they must exist, ids
+and location keys must be integers of any width, and labels and names must be
+strings.
 Integer role columns are widened to ``bigint`` on read, so a folder whose files
 store the same column as 32-bit and 64-bit integers reads as one table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightrank.functions.columns import ref
@@ -71,33 +76,96 @@ def require_columns(schema: T.StructType, spec: Mapping[str, str], what: str = "
             raise SchemaError(f"{what} column {name!r} must be a string, not {dtype.simpleString()}")
 
 
-def read_table(spark: SparkSession, path: str, spec: Mapping[str, str] | None = None, what: str = "input") -> DataFrame:
-    """Read a Parquet file or folder with its stored schema, checking ``spec`` first.
+def _arrow_kind(dtype: pa.DataType) -> str:
+    if pa.types.is_integer(dtype):
+        return INTEGER
+    return STRING if pa.types.is_string(dtype) or pa.types.is_large_string(dtype) else str(dtype)
+
+
+def _spark_kind(dtype: T.DataType) -> str:
+    if is_integral(dtype):
+        return INTEGER
+    return STRING if isinstance(dtype, T.StringType) else dtype.simpleString()
+
+
+def _footer_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(file, name, kind)`` of every column; a file in a store that Arrow can't open gives its path alone."""
+    for batch in batches:
+        for file in batch.column("file").to_pylist():
+            try:
+                store, path = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+                schema = pq.read_schema(path, filesystem=store)
+                names, kinds = schema.names, [_arrow_kind(t) for t in schema.types]
+            except (OSError, pa.ArrowException):
+                names, kinds = [None], [None]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, pa.string()) for x in ([file] * len(names), names, kinds)], ["file", "name", "kind"]
+            )
+
+
+def require_columns_in_every_file(df: DataFrame, spec: Mapping[str, str], optional: Collection[str], what: str) -> None:
+    """Raise SchemaError if a file of ``df`` lacks a column of ``spec`` that others have, or holds it with another kind.
+
+    A scan takes its schema from one file and would read such a column as
+    NULL. Tasks read only the footers, and one row per column and kind comes
+    back. Files that only Spark can open are looked up one by one.
+    """
+    files = df.inputFiles()
+    if len(files) < 2:
+        return
+    spark = df.sparkSession
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(1 + len(files) // 200)
+    columns = listed.mapInArrow(_footer_columns, "file string, name string, kind string")
+    wanted = columns.where(F.col("name").isNull() | F.col("name").isin(*spec))
+    found = wanted.groupBy("name", "kind").agg(
+        F.count(F.lit(1)).alias("files"), F.min("file").alias("example"),
+        F.collect_list(F.when(F.col("name").isNull(), F.col("file"))).alias("unread"),
+    ).collect()
+    seen = [(r["name"], r["kind"], r["files"], r["example"]) for r in found if r["name"] is not None]
+    for file in (f for r in found for f in r["unread"]):
+        seen += [(c.name, _spark_kind(c.dataType), 1, file) for c in spark.read.parquet(file).schema if c.name in spec]
+    for name, kind in spec.items():
+        holders = [x for x in seen if x[0] == name]
+        lacking = len(files) - sum(x[2] for x in holders)
+        if holders and lacking and name not in optional:  # a column in no file comes from the folder names
+            raise SchemaError(f"{lacking} of {len(files)} files of {what} lack column {name!r}")
+        for _, other, _, example in holders:
+            if kind not in (ANY, other):
+                raise SchemaError(f"{what} column {name!r} must be of type {kind}, not {other} as in {example}")
+
+
+def read_table(
+    spark: SparkSession,
+    path: str,
+    spec: Mapping[str, str] | None = None,
+    what: str = "input",
+    optional: Collection[str] = (),
+) -> DataFrame:
+    """Read a Parquet file or folder with its stored schema, checking ``spec`` in every file first.
 
     Integer columns named in ``spec`` that are stored narrower than ``bigint``
     are declared ``bigint`` for a second read, which widens them in the
-    reader. When none needs it, the first read is returned as it is, so a
-    large folder is listed once.
+    reader. ``optional`` names integer columns of ``spec`` that files may lack;
+    they read as NULL there. When nothing needs declaring, the first read is
+    returned as it is, so a large folder is listed once.
     """
     first = spark.read.parquet(path)
     if not spec:
         return first
     stored = first.schema
-    require_columns(stored, spec, what)
+    absent = [name for name in optional if name not in stored.fieldNames()]
+    require_columns(stored, {name: kind for name, kind in spec.items() if name not in absent}, what)
+    require_columns_in_every_file(first, spec, optional, what)
     widen = {
         name
         for name, kind in spec.items()
-        if kind == INTEGER and not isinstance(stored[name].dataType, T.LongType)
+        if kind == INTEGER and name not in absent and not isinstance(stored[name].dataType, T.LongType)
     }
-    if not widen:
+    if not widen and not absent:
         return first
-    declared = T.StructType(
-        [
-            T.StructField(f.name, T.LongType(), f.nullable) if f.name in widen else f
-            for f in stored.fields
-        ]
-    )
-    return spark.read.schema(declared).parquet(path)
+    declared = [T.StructField(f.name, T.LongType(), f.nullable) if f.name in widen else f for f in stored.fields]
+    declared += [T.StructField(name, T.LongType()) for name in absent]
+    return spark.read.schema(T.StructType(declared)).parquet(path)
 
 
 def detection_spec(roles: ColumnRoles = DETECTION_ROLES, extra: Iterable[str] = ()) -> dict[str, str]:

@@ -39,6 +39,44 @@ def test_missing_column_fails(spark, scratch):
         location_queries.load_detections_from(spark, path)
 
 
+def folder_of(spark, scratch, *parts):
+    """One folder with a file for each (rows, ddl)."""
+    folder = os.path.join(scratch, "parts")
+    os.makedirs(folder)
+    for i, (rows, ddl) in enumerate(parts):
+        write(spark, rows, ddl, os.path.join(scratch, f"part-{i}"))
+        name = [f for f in os.listdir(os.path.join(scratch, f"part-{i}")) if f.endswith(".parquet")][0]
+        os.replace(os.path.join(scratch, f"part-{i}", name), os.path.join(folder, f"{i}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("ddl, row", [
+    ("geographical_location_oid bigint, video_camera_oid bigint, detection_oid bigint, timestamp_detected bigint", (7, 8, 9, 10)),
+    ("geographical_location_oid bigint, video_camera_oid bigint, detection_oid bigint, item_name int, timestamp_detected bigint", (7, 8, 9, 3, 10)),
+])
+@pytest.mark.parametrize("odd_first", [False, True])
+def test_one_odd_file_fails_the_folder(spark, scratch, ddl, row, odd_first):
+    parts = [([(7, 8, 5, "van", 10)], DET_DDL), ([row], ddl)]
+    folder = folder_of(spark, scratch, *(reversed(parts) if odd_first else parts))
+    for read in (read_detections, location_queries.load_detections_from):
+        with pytest.raises(SchemaError, match="item_name"):
+            read(spark, folder)
+
+
+def test_one_odd_registry_file_fails_the_folder(spark, scratch):
+    folder = folder_of(spark, scratch, ([(7, "Quay")], "geographical_location_oid bigint, geographical_location string"),
+                       ([(8,)], "geographical_location_oid bigint"))
+    with pytest.raises(SchemaError, match="geographical_location"):
+        location_queries.load_locations_from(spark, folder)
+
+
+def test_files_may_lack_camera_and_time(spark, scratch):
+    bare = ([(7, 6, "van")], "geographical_location_oid int, detection_oid bigint, item_name string")
+    folder = folder_of(spark, scratch, bare, ([(7, 8, 5, "van", 10)], DET_DDL))
+    read = location_queries.load_detections_from(spark, folder)
+    assert sorted(map(tuple, read.collect()), key=lambda r: r[2]) == [(7, 8, 5, "van", 10), (7, None, 6, "van", None)]
+
+
 def test_text_id_fails(spark, scratch):
     path = os.path.join(scratch, "textid")
     write(spark, [(1, 2, "x", "cat", 10)], "geographical_location_oid bigint, video_camera_oid bigint, "
