@@ -105,29 +105,31 @@ def identify_languages(docs: DataFrame, text: Column, declared: Column | None =
     priors, _ = broadcast_if_small(host_priors(slim, languages))
     model = docs.sparkSession.sparkContext.broadcast(fit_text_model(slim, languages).tobytes())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _model(model.value)
-        for batch in batches:
-            for part, texts in slices(batch):
+        for column in columns:
+            found = [np.zeros((0, len(table)))]
+            for _, texts in slices(pa.RecordBatch.from_arrays([column], ["text"])):
                 codes, sizes = _triples(texts)
-                scores = np.stack([row_sums(row[codes].astype(np.float64), sizes) for row in table], axis=1) * TRIPLE_WEIGHT
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(scores.ravel()), len(table)).cast(pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("declared"), part.column("host"), lists, pa.array(sizes)], ["row", "declared", "host", "scores", "letters"])
+                found.append(np.stack([row_sums(row[codes].astype(np.float64), sizes) for row in table], axis=1) * TRIPLE_WEIGHT)
+            flat = pa.array(np.concatenate(found).ravel())
+            yield pa.FixedSizeListArray.from_arrays(flat, len(table)).cast(pa.list_(pa.float64()))
 
-    fields = [evidence.schema[c] for c in ("row", "declared", "host")]
-    shape = T.StructType([*fields, T.StructField("scores", T.ArrayType(T.DoubleType())), T.StructField("letters", T.LongType())])
-    scored = evidence.mapInArrow(score, shape).join(priors, "host", "left")
+    # Only the text goes to Python and only the scores come back; the row stays in Spark.
+    scored = evidence.select("row", "declared", "host", score("text").alias("scores")).join(priors, "host", "left")
+    has_letters = F.col("scores")[0] < 0
     wrong = (1 - DECLARED_RIGHT) / max(1, len(languages) - 1)
     agrees = lambda x: F.when(F.col("declared").isin(*languages), F.when(F.col("declared") == x, DECLARED_RIGHT).otherwise(wrong)).otherwise(1.0)
     totals = [F.col("scores")[i] + F.log(F.coalesce(F.col("prior")[i], F.lit(1 / len(languages))) * agrees(x)) for i, x in enumerate(languages)]
     totals.append(F.col("scores")[len(languages)] + float(np.log(UNKNOWN_PRIOR)))
     chances = F.array(*[F.struct(t.alias("total"), F.lit(x).alias("language")) for t, x in zip(totals, [*languages, UNKNOWN])])
-    scored = scored.select("row", "letters", chances.alias("chances")).withColumn("best", F.array_max("chances"))
+    scored = scored.select("row", has_letters.alias("has_letters"), chances.alias("chances")).withColumn("best", F.array_max("chances"))
     spread = F.aggregate("chances", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x["total"] - F.col("best.total")))
     return scored.select(
         "row.*",
-        F.when(F.col("letters") > 0, F.col("best.language")).otherwise(UNKNOWN).alias("language"),
-        F.when(F.col("letters") > 0, 1 / spread).otherwise(1.0).alias("certainty"),
+        F.when(F.col("has_letters"), F.col("best.language")).otherwise(UNKNOWN).alias("language"),
+        F.when(F.col("has_letters"), 1 / spread).otherwise(1.0).alias("certainty"),
     )
 
 
