@@ -145,7 +145,10 @@ def location_dimension_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("__ids") > 1)
         .select("final_name", F.lit(True).alias("shared_name"))
     )
-    audited = per_id.join(sharing, "final_name", "left").select(
+    # Ids without a name stay out of the join, which would gather them all in one task.
+    named = per_id.where(F.col("final_name").isNotNull()).join(sharing, "final_name", "left")
+    nameless = per_id.where(F.col("final_name").isNull()).withColumn("shared_name", F.lit(False))
+    audited = named.unionByName(nameless).select(
         key,
         F.col("row_count"),
         F.col("name_count"),
