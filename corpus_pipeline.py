@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out passages of several lines that an earlier document has, and documents that were nothing else."""
+    """Take out passages that an earlier document has, and documents that were nothing else."""
     cut = line_chunks.drop_repeated_chunks(docs).where("removed_chunks = 0 OR text <> ''")
     return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 

@@ -115,6 +115,15 @@ def test_repeated_passage_goes_once_and_the_rest_stays(spark):
     assert rows[n + 1].text.endswith(own[1].rsplit("\n", 1)[1])
 
 
+@pytest.mark.parametrize("sizes", [[60], [30, 30], [70, 3], [2, 55, 1, 1], [12, 11, 13, 10, 12]])
+def test_short_passage_goes_whole_between_any_neighbours(spark, sizes):
+    passage = [" ".join(words(i, n)) for i, n in enumerate(sizes)]
+    own = [[" ".join(words(100 * d + i, n)) for i, n in enumerate((9, 70, 4, 20))] for d in range(1, 5)]
+    texts = ["\n".join([*lines[:d], *passage, *lines[d:]]) for d, lines in enumerate(own)]
+    got = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(documents(spark, texts)).collect()}
+    assert got == {0: texts[0]} | {d: "\n".join(own[d]) for d in range(1, 4)}
+
+
 def test_fingerprint_likeness_equals_set_likeness(spark):
     texts = [*ODD, *(" ".join(words(s, 30 + 90 * (s % 4))) for s in range(20, 40))]
     got = {r.doc_id: r for r in fingerprints.compare_with_edits(documents(spark, texts)).collect()}
