@@ -261,9 +261,11 @@ def _loaded(raw: bytes) -> ToxicityModel:
 
 
 def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit a model to at most ``most`` rows of ``(text, toxic)``, chosen by hash. Null labels are left out, null texts are empty."""
-    rows = labelled.where("toxic IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    sample: pd.DataFrame = rows.orderBy(F.xxhash64("text", "toxic")).limit(most).toPandas()
+    """Fit a model to at most ``most`` different rows of ``(text, toxic)``, chosen by hash: copies count once. Null labels are left out, null texts are empty."""
+    rows = labelled.where("toxic IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), "toxic").withColumn("key", F.xxhash64("text", "toxic"))
+    keys = rows.select("key").distinct().orderBy("key").limit(most)
+    chosen = rows.join(F.broadcast(keys), "key", "left_semi").groupBy("key").agg(F.min(F.struct("text", "toxic")).alias("row"))
+    sample: pd.DataFrame = chosen.orderBy("key").select("row.*").toPandas()
     return ToxicityModel().fit(sample["text"].tolist(), sample["toxic"].to_numpy(np.float32))
 
 

@@ -170,6 +170,15 @@ def test_toxicity_finds_unseen_texts():
     assert np.isfinite(model.score([x or "" for x in ODD])).all()
 
 
+def test_toxicity_learns_from_different_texts(spark):
+    texts = [(" ".join([*words(s, 30), *(["vilething"] if s % 2 else [])]), s % 2) for s in range(60)]
+    first = spark.createDataFrame(texts, "text string, toxic int").orderBy(F.xxhash64("text", "toxic")).first()
+    copies = spark.createDataFrame([*texts, *[tuple(first)] * 300], "text string, toxic int")
+    model = toxicity.train(copies, most=60)
+    assert model.slope > 0
+    assert (model.score([t for t, _ in texts]) == toxicity.train(copies.distinct()).score([t for t, _ in texts])).all()
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ODD).limit(0)
     model = pieces.read_model(pieces.MODEL)
