@@ -10,6 +10,7 @@ the window that scores highest, so the offending place is found on the way.
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -25,6 +26,8 @@ from sightrank.sources import table_path
 
 #: Words in a window, and from one window to the next.
 WINDOW, STEP = 32, 24
+#: Longer words, such as whole sentences of a script without spaces, are read in pieces.
+WORD_BYTES = 64
 WORD_IDS, TRIPLE_IDS = 1 << 15, 1 << 12
 WORD_SIZE, TRIPLE_SIZE, STATE = 8, 4, 8
 #: Labelled texts that the network is fitted to, at most.
@@ -42,11 +45,22 @@ CALIBRATION = 5
 GUESS_TEXTS = 40.0
 
 
+def _pieces(word: str) -> list[str]:
+    """The word itself, or what a network's word can hold each of a longer one: its parts between punctuation, cut to WORD_BYTES at most."""
+    if len("".join(filter(str.isalnum, word.lower())).encode()) <= WORD_BYTES:
+        return [word]
+    pieces = []
+    for part in re.findall(r"[^\W_]+", word.lower()):
+        size = WORD_BYTES if part.isascii() else WORD_BYTES // 4
+        pieces += [part[i : i + size] for i in range(0, len(part), size)]
+    return pieces
+
+
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each word its number, then the numbers of its character triples."""
     values, lengths = [], []
     for word in words:
-        raw = "".join(filter(str.isalnum, word.lower())).encode()[:64]
+        raw = "".join(filter(str.isalnum, word.lower())).encode()
         marked = b"<" + raw + b">"
         values.append(crc32(raw) % WORD_IDS)
         values += [crc32(marked[i : i + 3]) % TRIPLE_IDS for i in range(max(1, len(raw)))]
@@ -62,6 +76,8 @@ def read_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     words, counts = [], []
     for text in texts:
         own = text.split()
+        if max(map(len, own), default=0) > WORD_BYTES // 4:
+            own = [piece for word in own for piece in (_pieces(word) if len(word) > WORD_BYTES // 4 else (word,))]
         words += own
         counts.append(len(own))
     distinct, places = np.unique(_TABLE.find(words), return_inverse=True)

@@ -179,6 +179,17 @@ def test_toxicity_learns_from_different_texts(spark):
     assert (model.score([t for t, _ in texts]) == toxicity.train(copies.distinct()).score([t for t, _ in texts])).all()
 
 
+def test_toxicity_reads_texts_without_spaces_to_their_end():
+    draw = random.Random(5)
+    for text in ("".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(3000)), "".join(draw.choice("abcdefgh") for _ in range(3000))):
+        _, lengths, places, _ = toxicity.read_words([text])
+        assert (lengths[places] - 1).sum() == len(text.encode()) and lengths.max() <= 65
+    texts = [" ".join([*words(s, 60, 3000), *(["vilething"] if s % 4 == 0 else [])]) for s in range(1, 900)]
+    model = toxicity.ToxicityModel().fit(texts, np.array([s % 4 == 0 for s in range(1, 900)], float))
+    joined = model.score([",".join([*words(7, 100, 3000), *end]) for end in ([], ["vilething"])])
+    assert joined[0] < 0.5 <= joined[1]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ODD).limit(0)
     model = pieces.read_model(pieces.MODEL)
