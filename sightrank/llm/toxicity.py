@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from sightrank.llm.words import WordTable, row_sums, slices
 from sightrank.sources import table_path
 
-#: Words in a window, and from one window to the next.
-WINDOW, STEP = 32, 24
+#: Words in a window, and from one window to the next: every phrase of up to 17 words lies whole in one.
+WINDOW, STEP = 32, 16
 #: Longer words, such as whole sentences of a script without spaces, are read in pieces.
 WORD_BYTES = 64
 WORD_IDS, TRIPLE_IDS = 1 << 15, 1 << 12

@@ -190,6 +190,12 @@ def test_toxicity_reads_texts_without_spaces_to_their_end():
     assert joined[0] < 0.5 <= joined[1]
 
 
+@pytest.mark.parametrize("n", [17, 33, 48, 49, 100])
+def test_toxicity_windows_hold_every_phrase_whole(n):
+    at, _ = toxicity.windows(np.array([n]))
+    assert all(any({*range(i, i + 17)} <= {*row} for row in at.tolist()) for i in range(n - 16))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ODD).limit(0)
     model = pieces.read_model(pieces.MODEL)
