@@ -19,7 +19,7 @@ from sightrank.operators.joins import broadcast_if_small
 from sightrank.sources import table_path
 from sightrank.sources.tables import checkpoint_root
 
-#: Distinct digests for each filter.
+#: Distinct digests for each filter, and of a new batch for each task that screens it.
 BUCKET_KEYS = 200_000
 
 
@@ -78,7 +78,7 @@ def match_batch(docs: DataFrame, cut: int, id_col: str = "doc_id", text_col: str
     rows = digests(docs).withColumn("new", F.coalesce(F.col("id") >= cut, F.lit(False)))
     rows = rows.checkpoint()
     old, new = (group_copies(rows.where(F.col("new") == side)).checkpoint() for side in (False, True))
-    buckets = 1 + old.count() // BUCKET_KEYS
+    buckets = 1 + max(old.count(), new.count()) // BUCKET_KEYS
     passed = screen(new, snapshot_filters(old, buckets), buckets)
     pairs = passed.withColumnRenamed("keep_id", "new_id").join(old.select("text_sha256", F.col("keep_id").alias("old_id")), "text_sha256").checkpoint()
 

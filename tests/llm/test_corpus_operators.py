@@ -96,6 +96,15 @@ def test_exact_copies_across_and_inside_batches(spark):
     assert got == {i: (k, keep.count(k), i == k) for i, k in enumerate(keep)}
 
 
+def test_large_batch_on_a_small_snapshot_is_screened_in_many_buckets(spark, monkeypatch):
+    used, screen = [], exact_dedup.screen
+    monkeypatch.setattr(exact_dedup, "BUCKET_KEYS", 10)
+    monkeypatch.setattr(exact_dedup, "screen", lambda groups, filters, buckets: used.append(buckets) or screen(groups, filters, buckets))
+    texts = ["a", *(f"b {i % 50}" for i in range(60)), "a"]
+    got = {r.doc_id: r.keep_id for r in exact_dedup.match_batch(documents(spark, texts), 1).collect()}
+    assert used == [6] and got == {i: texts.index(t) for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 5000])
 def test_fuse_filter_holds_its_keys(n):
     keys = np.random.default_rng(n).integers(0, 1 << 63, n, dtype=np.uint64)
