@@ -7,6 +7,7 @@ id, so a reader takes stripes in parallel and skips those without its ids.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,8 @@ from sightrank.sources import shared_scratch_path, table_path
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
+#: How a byte-level vocabulary writes a space.
+SPACE = "Ġ"
 #: Rows for each entry of the row index and its Bloom filter.
 INDEX_ROWS = 1_000
 #: Text bytes for each output file, so that a file holds a few stripes.
@@ -41,30 +44,48 @@ class WordEncoder:
     """
 
     def __init__(self, vocabulary: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        self.table = WordTable(self._encode_new, max_words=1_500_000, max_chars=24_000_000)
+        by_id = {i: token for token, i in self.tokenizer.get_vocab().items()}
+        self.after_space = np.array([by_id.get(i, "").startswith(SPACE) for i in range(max(by_id) + 1)])
+        self.table = WordTable(self._encode_new, max_words=450_000)
 
     def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
 
+    def _after_spaces(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that each follow a space, read as one text: every word's first id, and no other, begins with the space."""
+        ids, _ = self._library([" " + " ".join(words)] if words else [])
+        starts = np.flatnonzero(self.after_space[ids])
+        if len(starts) != len(words):
+            return self._library([" " + w for w in words])
+        return ids, np.diff(starts, append=len(ids))
+
     def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A word that begins with a space opens its text; any other follows a space. Length -1: the text must stay whole."""
-        opens = [w[:1] == " " for w in words]
-        whole = np.array([not w or w[o:] != w[o:].strip() for w, o in zip(words, opens)], bool)
-        ids, lengths = self._library(["" if x else w[1:] if o else " " + w for w, o, x in zip(words, opens, whole)])
-        return ids, np.where(whole, -1, lengths)
+        opens = np.array([w[:1] == " " for w in words], bool)
+        whole = np.array([not w or w[o:] != w[o:].strip() for w, o in zip(words, opens.tolist())], bool)
+        lengths = np.where(whole, -1, 0)
+        first, later = np.flatnonzero(opens & ~whole), np.flatnonzero(~opens & ~whole)
+        first_ids, lengths[first] = self._library([words[i][1:] for i in first.tolist()])
+        later_ids, lengths[later] = self._after_spaces([words[i] for i in later.tolist()])
+        sizes = np.maximum(lengths, 0)
+        starts = np.cumsum(sizes) - sizes
+        ids = np.zeros(int(sizes.sum()), np.int32)
+        ids[ragged(starts[first], sizes[first])] = first_ids
+        ids[ragged(starts[later], sizes[later])] = later_ids
+        return ids, lengths
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each closed by ``end_id``, and the number for each text."""
-        words, counts = [], []
-        for text in texts:
-            own = text.split(" ")
-            own[0] = " " + own[0]
-            words += own
-            counts.append(len(own))
-        counts = np.array(counts, np.int64)
-        slots = self.table.find(words)
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+        coded = split.flatten().dictionary_encode()  # a word is looked up once for all its places
+        words = coded.dictionary.to_pylist()
+        found = self.table.find([*words, *(" " + text.partition(" ")[0] for text in texts)])
+        slots = found[coded.indices.to_numpy()]
+        slots[np.cumsum(counts) - counts] = found[len(words) :]
         whole = row_sums(self.table.lengths[slots] < 0, counts) > 0
         ids, lengths = self.table.rows(slots[~np.repeat(whole, counts)])
         sizes = np.zeros(len(texts), np.int64)
