@@ -1,14 +1,17 @@
 """Exact Jaccard self-join of texts on word shingles, and the groups its links make.
 
 1. Every text becomes a set of shingle hashes; texts with equal sets are one node.
-2. Two sets that are similar enough share one of their rarest shingles. So
-   each set is filed under those only, in tiles of one shingle and one band of
-   set sizes; a sketch of shingle frequencies, of fixed size, tells the order.
-   Shingles with the same members make one tile.
-3. In each tile a few leaders meet the other members. Members that are in one
-   group already need no comparison, which keeps thousands of near copies
-   from meeting in pairs. Tiles whose members still lie in several groups go
-   on with twice as many leaders, until each tile is settled.
+2. Sets are filed in tiles, so that any two that link share one. A large set
+   is split by hash into parts, as many as its band of sizes asks for, and a
+   tile holds the sets that agree on a whole part. Texts that share a passage
+   only hardly ever do. A small set is filed under its rarest shingles, one of
+   which a linked set must have. The smaller set of a pair has it early in that
+   order, so sets that are alike in a common passage only don't meet. Tiles
+   with the same members are merged.
+3. Each set first meets one leader of its tiles, which already joins most
+   groups of copies. Members of one group need no further comparison. Where a
+   tile still holds several groups, one leader, then sixteen times as many, meet
+   all other members, until each tile is settled.
 4. A pair is compared by hashed bitmaps first: bits that only one side has
    bound the overlap from above. What passes is settled by the exact
    intersection of both sorted arrays.
@@ -27,14 +30,18 @@ from pyspark.sql import functions as F
 from sightrank.llm.components import connected_components
 from sightrank.llm.counters import packed, total_counts
 from sightrank.llm.shingles import mixed, shingle_sets
-from sightrank.llm.words import slices
+from sightrank.llm.words import ragged, slices
 from sightrank.operators.joins import broadcast_if_small
 from sightrank.sources import table_path
 from sightrank.sources.tables import checkpoint_root
 
 #: Texts link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-#: Counters of the frequency sketch.
+#: Sets from this size on are filed by parts.
+LARGE = 256
+#: A pair that links shares no part with at most this probability, less than that of equal hashes in a large corpus.
+MISSED = 1e-15
+#: Counters of the frequency sketch for the shingles of small sets.
 COUNTERS = 1 << 22
 
 
@@ -59,7 +66,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes, ids = _node_ids(sets, sizes), part.column("id")
             kind, n = ids.type, len(sizes)
             yield pa.RecordBatch.from_arrays([ids, pa.array(nodes, mask=sizes == 0), pa.array(sizes), _bitmaps(sets, sizes), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
-            places, more = np.unique(sets % np.uint64(COUNTERS), return_counts=True)
+            places, more = np.unique(sets[np.repeat(sizes < LARGE, sizes)] % np.uint64(COUNTERS), return_counts=True)
             counts[places] = np.minimum(counts[places] + more, 255)
             seen = seen or len(sets) > 0
     if seen:
@@ -124,6 +131,35 @@ def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _parts(least: int, percent: int) -> int:
+    """Parts for sets of ``least`` up to twice as many shingles, and for those a little smaller that may link with them.
+
+    Of two sets that link, at most ``apart`` shingles spoil parts, and all of
+    the ``common`` ones would have to fall into spoilt parts.
+    """
+    parts = 1.0
+    for size in (least * percent / 100, 2 * least):
+        common, apart = 2 * size * percent / (100 + percent), 2 * size * (100 - percent) / (100 + percent)
+        parts = max(parts, apart / -np.log1p(-(MISSED ** (1 / common))))
+    return int(np.ceil(parts))
+
+
+def _file_by_parts(sets: np.ndarray, sizes: np.ndarray, percent: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each part of each large set, and the number of the set."""
+    least, keys, owners = LARGE, [], []
+    while len(sizes) and least * percent <= 100 * sizes.max():
+        own = np.flatnonzero((100 * sizes >= percent * least) & (sizes < 2 * least))
+        n = _parts(least, percent)
+        elements = sets[ragged(starts[own], sizes[own])]
+        sums = np.zeros(len(own) * n, np.uint64)
+        np.add.at(sums, np.repeat(np.arange(len(own)) * n, sizes[own]) + (elements >> np.uint64(9)).astype(np.int64) % n, mixed(elements))
+        used = np.flatnonzero(sums)
+        keys.append(mixed(sums[used] + (used % n + n * 1_000_003).astype(np.uint64)))
+        owners.append(own[used // n])
+        least *= 2
+    return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+
 def _write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, sets, sizes in _sets(batch):
@@ -151,36 +187,39 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
         order, done = _classes(classes.value), set()
         for batch in batches:
             for _, sets, sizes in _sets(batch):
-                rank = order[sets % np.uint64(COUNTERS)]
-                tiles, nodes, counts, ends = [], [], [], np.cumsum(sizes)
-                for node, n, end in zip(_node_ids(sets, sizes).tolist(), sizes.tolist(), ends.tolist()):
-                    if n and node not in done:
-                        own, kind = sets[end - n : end], rank[end - n : end]
-                        if kind.any():
-                            own = own[np.argsort(kind, kind="stable")]
-                        tiles.append(own[: n + (-percent * n // 100) + 1])
-                        nodes.append(node)
-                        counts.append(n)
-                        done.add(node)
+                nodes, starts = _node_ids(sets, sizes), np.cumsum(sizes) - sizes
+                fresh = np.array([n > 0 and node not in done for n, node in zip(sizes.tolist(), nodes.tolist())], bool)
+                done.update(nodes[fresh].tolist())
                 if len(done) > 200_000:
                     done.clear()
-                if tiles:
-                    lengths = [len(x) for x in tiles]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tiles).view(np.int64)), pa.array(np.repeat(nodes, lengths)), pa.array(np.repeat(counts, lengths).astype(np.int32))], ["shingle", "node", "n"])
-
-    filed = rows.select("text").mapInArrow(file_in_tiles, "shingle bigint, node bigint, n int")
+                small = np.flatnonzero(fresh & (sizes < LARGE))
+                prefixes, early = [np.zeros(0, np.uint64)], []
+                for start, n in zip(starts[small].tolist(), sizes[small].tolist()):
+                    own = sets[start : start + n]
+                    own = own[np.argsort(order[own % np.uint64(COUNTERS)], kind="stable")]
+                    prefixes.append(own[: n + (-percent * n // 100) + 1])
+                    early.append(np.arange(len(prefixes[-1])) < n + (-2 * percent * n // (100 + percent)) + 1)
+                keys, owners = _file_by_parts(sets, np.where(fresh, sizes, 0), percent, starts)
+                owners = np.concatenate((np.repeat(small, [len(x) for x in prefixes[1:]]), owners)).astype(np.int64)
+                by_parts = np.arange(len(owners)) >= len(owners) - len(keys)
+                early = np.concatenate((*early, np.ones(len(keys), bool)))
+                keys = np.concatenate((*prefixes, keys)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, nodes[owners], sizes[owners].astype(np.int32), by_parts, early)], ["shingle", "node", "n", "by_parts", "early"])
+
+    filed = rows.select("text").mapInArrow(file_in_tiles, "shingle bigint, node bigint, n int, by_parts boolean, early boolean")
     shared = Window.partitionBy("shingle")
-    members = {"low": F.min("node").over(shared), "high": F.max("node").over(shared), "all": F.bit_xor(F.xxhash64("node")).over(shared)}
-    crowded = filed.withColumns(members).where("low <> high").select(F.xxhash64("low", "high", "all").alias("tile"), "node", "n").distinct()
+    members = {"low": F.min("node").over(shared), "high": F.max("node").over(shared), "all": F.bit_xor(F.xxhash64("node", "early")).over(shared), "any_early": F.max("early").over(shared)}
+    crowded = filed.withColumns(members).where("low <> high AND any_early").select(F.xxhash64("low", "high", "all").alias("tile"), "node", "n", "by_parts", "early").distinct()
     step = float(np.log(100 / percent)) if percent < 100 else 1e-9
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(step) + 1e-9)
-    tiles = crowded.select("tile", "node", "n", F.explode(F.array(band, band + 1)).alias("band")).withColumn("root", F.col("node"))
+    bands = F.when(F.col("by_parts"), F.array(F.lit(-1).cast("bigint"))).otherwise(F.array(band, band + 1))
+    tiles = crowded.select("tile", "node", "n", "early", F.explode(bands).alias("band")).withColumn("root", F.col("node"))
     tiles = _open_tiles(tiles).checkpoint()
 
     bits = described.where("node IS NOT NULL").select("node", "bits").join(tiles.select("node").distinct(), "node").dropDuplicates(["node"]).checkpoint()
-    links, leaders = None, 1
+    links, leaders = None, 0
     while not tiles.isEmpty():
-        pairs, tiles = _meet_leaders(tiles, leaders, percent)
+        pairs, tiles = _meet_leaders(tiles, leaders, percent) if leaders else (_meet_one(tiles, percent), tiles)
         for side in "ab":
             pairs = pairs.join(bits.select(F.col("node").alias(side), F.col("bits").alias(f"bits_{side}")), side)
         pairs = pairs.mapInArrow(lambda batches: _may_link(batches, percent), "a bigint, b bigint").checkpoint()
@@ -188,9 +227,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
         if found is not None and not found.isEmpty():
             links = found if links is None else links.union(found)
             roots = connected_components(links)
-            tiles = tiles.drop("root").join(roots.withColumnRenamed("root", "found"), "node", "left").select("tile", "band", "node", "n", F.coalesce("found", "node").alias("root"))
+            tiles = tiles.drop("root").join(roots.withColumnRenamed("root", "found"), "node", "left").select("tile", "band", "node", "n", "early", F.coalesce("found", "node").alias("root"))
         tiles = _open_tiles(tiles).checkpoint()
-        leaders *= 4
+        leaders = 16 * leaders or 1
 
     nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first"))
     if links is not None:
@@ -205,20 +244,33 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
 
 
 def _open_tiles(tiles: DataFrame) -> DataFrame:
-    """Members of tiles that hold more than one group."""
+    """Members of tiles that hold more than one group and a set that has the tile's shingle early."""
     tile = Window.partitionBy("tile", "band")
-    return tiles.withColumns({"low": F.min("root").over(tile), "high": F.max("root").over(tile)}).where("low <> high").drop("low", "high")
+    marks = {"low": F.min("root").over(tile), "high": F.max("root").over(tile), "any_early": F.max("early").over(tile)}
+    return tiles.withColumns(marks).where("low <> high AND any_early").drop(*marks)
+
+
+def _pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Rows whose set and ``leader`` may link by their sizes, the smaller of them having the tile's shingle early."""
+    close = F.least("n", "leader.n") * 100 >= F.greatest("n", "leader.n") * percent
+    met = met.where(close & F.expr("leader.root <> root AND (leader.early AND leader.n <= n OR early AND n <= leader.n)"))
+    return met.select(F.col("leader.node").alias("a"), F.col("node").alias("b"), F.col("leader.n").alias("n_a"), F.col("n").alias("n_b"))
+
+
+def _meet_one(tiles: DataFrame, percent: int) -> DataFrame:
+    """One pair for each node: with the smallest of the first members of its tiles."""
+    first = F.min(F.struct(~F.col("early"), "node", "n", "root", "early")).over(Window.partitionBy("tile", "band"))
+    pairs = _pairs(tiles.withColumn("leader", first), percent)
+    return pairs.groupBy("b", "n_b").agg(F.min(F.struct("a", "n_a")).alias("one")).select("one.a", "b", "one.n_a", "n_b")
 
 
 def _meet_leaders(tiles: DataFrame, leaders: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of each tile's first ``leaders`` members and its others, and the tiles without these members."""
     tile = Window.partitionBy("tile", "band")
-    ranked = tiles.withColumn("place", F.row_number().over(tile.orderBy("node")))
-    first = F.when(F.col("place") <= leaders, F.struct("place", "node", "n", "root"))
-    met = ranked.withColumn("leaders", F.collect_list(first).over(tile)).withColumn("leader", F.explode("leaders")).where("leader.place < place AND leader.root <> root")
-    close = F.least("n", "leader.n") * 100 >= F.greatest("n", "leader.n") * percent
-    pairs = met.where(close).select(F.col("leader.node").alias("a"), F.col("node").alias("b"), F.col("leader.n").alias("n_a"), F.col("n").alias("n_b"))
-    return pairs.distinct(), ranked.where(F.col("place") > leaders).drop("place")
+    ranked = tiles.withColumn("place", F.row_number().over(tile.orderBy(~F.col("early"), "node")))
+    first = F.when(F.col("place") <= leaders, F.struct("place", "node", "n", "root", "early"))
+    met = ranked.withColumn("leaders", F.collect_list(first).over(tile)).withColumn("leader", F.explode("leaders")).where("leader.place < place")
+    return _pairs(met, percent).distinct(), ranked.where(F.col("place") > leaders).drop("place")
 
 
 def _exact_links(pairs: DataFrame, rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
