@@ -32,6 +32,8 @@ WORD_IDS, TRIPLE_IDS = 1 << 15, 1 << 12
 WORD_SIZE, TRIPLE_SIZE, STATE = 8, 4, 8
 #: Labelled texts that the network is fitted to, at most.
 TRAINING_TEXTS = 4_000
+#: Longer texts are scored, but not learnt from: the training texts meet in the driver.
+TRAINING_CHARS = 50_000
 BATCH, RATE = 128, 0.01
 #: Word vectors learn slowly, or rare words learn their few texts by heart.
 VECTOR_RATE = 0.0003
@@ -285,6 +287,20 @@ def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
     return ToxicityModel().fit(sample["text"].tolist(), sample["toxic"].to_numpy(np.float32))
 
 
+def training_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> DataFrame:
+    """``(text, toxic)`` of ``most`` different labelled texts of ``docs(doc_id, text)``, chosen by hash, for ``labels(doc_id, toxic)``.
+
+    Only ids and text hashes are joined; the texts of the chosen ids are read
+    afterwards. Texts of more than TRAINING_CHARS characters are left out.
+    """
+    text = F.coalesce("text", F.lit(""))
+    keys = docs.where(F.char_length(text) <= TRAINING_CHARS).select("doc_id", F.xxhash64(text).alias("key"))
+    known = keys.join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id")
+    first = known.groupBy(F.xxhash64("key", "toxic").alias("key")).agg(F.min_by(F.struct("doc_id", "toxic"), "doc_id").alias("row"))
+    chosen = first.orderBy("key").limit(most).select("row.*")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, score)`` for every row: how likely its whole text is toxic, 0 to 1. Null and empty texts get the score of no words. Other columns are dropped."""
     shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
@@ -308,6 +324,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents by a model that learns from the labels of those not held out."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    model = train(docs.join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out(F.col("doc_id"))))
+    model = train(training_texts(docs, labels.where(~held_out(F.col("doc_id")))))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
