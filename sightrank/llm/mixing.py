@@ -66,9 +66,14 @@ def share(nodes: DataFrame, parent: Sequence[str]) -> DataFrame:
 
 
 def leaf_budgets(rows: DataFrame, budget: float, weights: Mapping[str, Mapping[str, float]], levels: Sequence[str], epochs: int) -> DataFrame:
-    """One row for each leaf: its levels, ``texts``, ``total`` tokens and token ``budget``."""
+    """One row for each leaf: its levels, ``texts``, ``total`` tokens and token ``budget``.
+
+    Leaves below a weight of 0 take nothing, so no branch counts on them: what
+    is meant for it goes to branches that can use it.
+    """
     leaves = rows.groupBy(*levels).agg(F.count(F.lit(1)).alias("texts"), F.sum("tokens").alias("total"))
-    leaves = leaves.withColumn("capacity", (F.col("total") * epochs).cast("double")).checkpoint()
+    wanted = F.least(F.lit(1.0), *[_weight(level, weights) for level in levels]) > 0
+    leaves = leaves.withColumn("capacity", F.when(wanted, F.col("total") * epochs).otherwise(0).cast("double")).checkpoint()
     above = None
     for depth, level in enumerate(levels):
         path = list(levels[: depth + 1])

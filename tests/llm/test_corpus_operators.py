@@ -163,6 +163,37 @@ def test_shortage_goes_to_siblings_first(spark):
     assert got == {"x": 10.0, "y": 90.0, "z": 100.0}
 
 
+def split_by_hand(tree, budget, weights):
+    """Each leaf's part of ``budget``: ``tree`` is a capacity, or children by name."""
+    room = lambda node, w=1: 0 if w == 0 else node if isinstance(node, float) else sum(room(x, weights[k]) for k, x in node.items())
+    if isinstance(tree, float):
+        return [min(budget, tree)]
+    parts, free = dict.fromkeys(tree, 0.0), {k for k in tree if weights[k]}
+    left = min(budget, room(tree))
+    while free:
+        unit = left / sum(weights[k] for k in free)
+        full = {k for k in free if room(tree[k]) <= unit * weights[k]}
+        for k in full or free:
+            parts[k] = room(tree[k]) if full else unit * weights[k]
+            left -= parts[k] if full else 0
+        free = free - full if full else set()
+    return [x for k in sorted(tree) for x in split_by_hand(tree[k], parts[k], weights)]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_budget_meets_every_branch_that_may_take_it(spark, seed):
+    draw = random.Random(seed)
+    weights = {k: float(draw.choice([0, 1, 2, 5])) for k in "abcdefghi"} | {"a": 1.0, "d": 1.0, "g": 1.0}
+    tree = {x: {y: {z: float(draw.randrange(1, 900)) for z in "ghi"} for y in "def"} for x in "abc"}
+    rows = [(x, y, z, int(n)) for x, ys in tree.items() for y, zs in ys.items() for z, n in zs.items()]
+    docs = spark.createDataFrame(rows, "domain string, lang string, source string, tokens bigint")
+    named = {level: weights for level in mixing.LEVELS}
+    for budget in (50.0, 1500.0, 1e6):
+        got = mixing.leaf_budgets(docs, budget, named, mixing.LEVELS, 2).orderBy(*mixing.LEVELS).collect()
+        doubled = {x: {y: {z: 2 * n for z, n in zs.items()} for y, zs in ys.items()} for x, ys in tree.items()}
+        assert [r.budget for r in got] == pytest.approx(split_by_hand(doubled, budget, weights))
+
+
 def test_mix_keeps_to_its_budget(spark):
     docs = mixing.with_mixing_columns(documents(spark, [*ODD, *(" ".join(words(s, 50)) for s in range(300))]))
     total = docs.agg({"tokens": "sum"}).first()[0]
@@ -188,6 +219,17 @@ def test_toxicity_learns_from_different_texts(spark):
     assert (model.score([t for t, _ in texts]) == toxicity.train(copies.distinct()).score([t for t, _ in texts])).all()
 
 
+def test_held_out_labels_change_no_score(spark, scratch):
+    texts = [(i, " ".join([*words(i, 30), *(["vilething"] if i % 2 else [])])) for i in range(120)]
+    spark.createDataFrame(texts, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    scores = []
+    for turned in (False, True):
+        labels = [(i, i % 2 if zlib.crc32(str(i).encode()) % 5 or not turned else 1 - i % 2) for i, _ in texts]
+        spark.createDataFrame(labels, "doc_id bigint, toxic int").write.mode("overwrite").parquet(f"{scratch}/labels.parquet")
+        scores.append(toxicity.document_toxicity(spark, scratch).orderBy("doc_id").collect())
+    assert scores[0] == scores[1] and 10 < sum(r.held_out for r in scores[0]) < 40
+
+
 def test_toxicity_reads_texts_without_spaces_to_their_end():
     draw = random.Random(5)
     for text in ("".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(3000)), "".join(draw.choice("abcdefgh") for _ in range(3000))):
