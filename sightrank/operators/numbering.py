@@ -10,13 +10,11 @@ numbering is split instead:
    same order, and it cuts the lineage, so a lost executor re-reads files
    rather than re-sorting.
 3. Total each partition (one row per partition) and take the exclusive
-   running sum over that small table; it is broadcast back for numbering
-   and handed to the per-partition pass for running totals. Its size is
+   running sum over that small table; it is broadcast back. Its size is
    bounded by the partition count, not by the data.
 4. Inside a partition, the position comes from ``monotonically_increasing_id``
    (partition number in the high bits, row position in the low 33 bits).
-   Running totals are summed inside each partition, in its stored order, by
-   an Arrow-batched ``mapInPandas`` pass: no second shuffle or sort.
+   Running totals are summed by a window inside each partition.
 """
 
 from __future__ import annotations
@@ -25,8 +23,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from sightrank.functions.columns import ref
 from sightrank.sources.tables import checkpoint_root
 
 _PART = "__sightrank_part"
@@ -68,76 +66,30 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return numbered.drop(_PART, _POS, _OFF_ROWS)
 
 
-def _cumulative(value_col: str, part_col: str, name: str, offsets: dict[int, int]):
-    """Per-partition running sum; self-contained so it ships to Python workers by value."""
-
-    def add_running(batches):
-        carry = None
-        for pdf in batches:
-            if carry is None and len(pdf):
-                carry = offsets.get(pdf[part_col].iloc[0], 0)
-            run = pdf[value_col].cumsum() + carry
-            if len(run):
-                carry = int(run.iloc[-1])
-            yield pdf.assign(**{name: run})
-
-    return add_running
-
-
 def running_total(df: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
     """Add ``name``: the inclusive running sum of the integer ``value`` over ``order``.
 
     ``value`` must not depend on row position. Ties in ``order`` are summed in
-    an arbitrary order; pass a total order. The per-partition totals (one row
-    per partition) are brought to the driver to seed each partition's sum.
+    an arbitrary but fixed order; pass a total order. NULL values add nothing.
     """
-    fixed = _sorted_and_fixed(df.withColumn(_SUM, value.cast("bigint")), order).withColumn(_PART, F.spark_partition_id())
-    sums = fixed.groupBy(_PART).agg(F.sum(_SUM).alias(_OFF_SUM))
-    offsets, total = {}, 0
-    for row in sums.orderBy(_PART).collect():
-        offsets[row[_PART]] = total
-        total += row[_OFF_SUM] or 0
-    schema = T.StructType([*fixed.schema.fields, T.StructField(name, T.LongType(), True)])
-    return fixed.mapInPandas(_cumulative(_SUM, _PART, name, offsets), schema).drop(_SUM, _PART)
-
-
-def _prior_max(value_col: str, part_col: str, name: str, offsets: dict[int, object]):
-    """Per-partition max of all earlier rows; self-contained so it ships to Python workers by value."""
-
-    def add_prior(batches):
-        import pandas as pd
-
-        carry, started = None, False
-        for pdf in batches:
-            if not started and len(pdf):
-                carry, started = offsets.get(pdf[part_col].iloc[0]), True
-            values = pdf[value_col].astype("Int64")
-            inclusive = values.cummax().ffill()
-            if carry is not None:
-                inclusive = inclusive.fillna(carry).clip(lower=carry)
-            prior = inclusive.shift(1)
-            if len(prior):
-                prior.iloc[0] = pd.NA if carry is None else carry
-                last = inclusive.iloc[-1]
-                carry = None if pd.isna(last) else int(last)
-            yield pdf.assign(**{name: prior})
-
-    return add_prior
+    fixed = _sorted_and_fixed(df.withColumn(_SUM, F.coalesce(value.cast("bigint"), F.lit(0))), order)
+    parted = fixed.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = parted.groupBy(_PART).agg(F.sum(_SUM).alias(_OFF_SUM)).select(_PART, F.coalesce(F.sum(_OFF_SUM).over(before), F.lit(0)).alias(_OFF_SUM))
+    inside = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    summed = parted.withColumn(name, F.sum(_SUM).over(inside)).join(F.broadcast(offsets), _PART)
+    return summed.withColumn(name, ref(name) + F.col(_OFF_SUM)).drop(_PART, _POS, _SUM, _OFF_SUM)
 
 
 def running_max_before(df: DataFrame, order: Sequence[Column], value: Column, name: str) -> DataFrame:
     """Add ``name``: the largest integer ``value`` among all rows before each row in ``order``.
 
-    NULL for the first row and while only NULL values came before. The
-    per-partition maxima (one row per partition) seed each partition.
+    NULL for the first row and while only NULL values came before.
     """
-    fixed = _sorted_and_fixed(df.withColumn(_SUM, value.cast("bigint")), order).withColumn(_PART, F.spark_partition_id())
-    maxima = fixed.groupBy(_PART).agg(F.max(_SUM).alias(_OFF_SUM))
-    offsets, running = {}, None
-    for row in maxima.orderBy(_PART).collect():
-        offsets[row[_PART]] = running
-        part_max = row[_OFF_SUM]
-        if part_max is not None:
-            running = part_max if running is None else max(running, part_max)
-    schema = T.StructType([*fixed.schema.fields, T.StructField(name, T.LongType(), True)])
-    return fixed.mapInPandas(_prior_max(_SUM, _PART, name, offsets), schema).drop(_SUM, _PART)
+    fixed = _sorted_and_fixed(df.withColumn(_SUM, value.cast("bigint")), order)
+    parted = fixed.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, F.monotonically_increasing_id())
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = parted.groupBy(_PART).agg(F.max(_SUM).alias(_OFF_SUM)).select(_PART, F.max(_OFF_SUM).over(before).alias(_OFF_SUM))
+    inside = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+    found = parted.withColumn(name, F.max(_SUM).over(inside)).join(F.broadcast(offsets), _PART)
+    return found.withColumn(name, F.greatest(ref(name), F.col(_OFF_SUM))).drop(_PART, _POS, _SUM, _OFF_SUM)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightrank.functions.columns import ref
 from sightrank.functions.timebuckets import utc_date
 from sightrank.operators.dedup import survivors
+from sightrank.operators.joins import broadcast_if_small
 from sightrank.operators.lookup import file_position
-from sightrank.operators.numbering import running_max_before
 from sightrank.plans.common_sql import SURVIVORS_CTE
 from sightrank.plans.counts import detections_of
 from sightrank.roles import DETECTION_ROLES
@@ -17,6 +17,8 @@ from sightrank.roles import DETECTION_ROLES
 R = DETECTION_ROLES
 CAMERA = "video_camera_oid"
 DAY = "detection_date"
+#: Rows of a file that one window runs over.
+RANGE_ROWS = 200_000
 
 
 def camera_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,15 +52,19 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Arrival order is file order (files by path, then rows). A row is late when
     its time is below the largest time of every row delivered before it;
-    its lateness is that gap. The running maximum over arrival order is
-    computed with the distributed numbering (sort, checkpoint, per-partition
-    maxima), so the feed never passes through one task.
+    its lateness is that gap. The feed already lies in that order, so it isn't
+    sorted: each range of rows of a file gets the maximum of all ranges before
+    it, and a window compares the rows inside the range.
     """
     ts = ref(R.prefer[0])
-    feed = detections_of(spark, tables_dir).select(
-        ref(R.location), ts.alias("__ts"), file_position().alias("__arrival")
-    )
-    prior = running_max_before(feed, [F.col("__arrival").asc()], F.col("__ts"), "__prior")
+    feed = detections_of(spark, tables_dir).select(ref(R.location), ts.alias("__ts"), file_position().alias("__at"))
+    feed = feed.withColumn("__range", F.struct(F.col("__at.file"), F.floor(F.col("__at.row") / RANGE_ROWS).alias("n")))
+    ranges = feed.groupBy("__range").agg(F.max("__ts").alias("__max"))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    reached = ranges.select("__range", F.max("__max").over(earlier).alias("__reached"))
+    inside = Window.partitionBy("__range").orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
+    prior = feed.withColumn("__before", F.max("__ts").over(inside)).join(broadcast_if_small(reached)[0], "__range")
+    prior = prior.withColumn("__prior", F.greatest("__before", "__reached"))
     late = F.col("__ts") < F.col("__prior")
     return prior.groupBy(ref(R.location)).agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightrank.plans import (
     activity,
+    cameras,
     counts,
     estimates,
+    labels,
     locations,
+    presence,
     quality,
     snapshots,
     synthesis,
@@ -55,6 +58,12 @@ QUERIES: dict[str, Query] = {
     "top_locations": counts.top_locations,
     "top_locations_per_item": counts.top_locations_per_item,
     "location_item_mix": counts.location_item_mix,
+    "item_visits": presence.item_visits,
+    "peak_presence_per_location": presence.peak_presence_per_location,
+    "distinctive_items_per_location": presence.distinctive_items_per_location,
+    "overlapping_cameras": cameras.overlapping_cameras,
+    "camera_location_drift": cameras.camera_location_drift,
+    "standardize_item_labels": labels.standardize_item_labels,
     "top_pairs_per_day": timeseries.top_pairs_per_day,
     "hourly_pair_counts": timeseries.hourly_pair_counts,
     "daily_location_counts": timeseries.daily_location_counts,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightrank.functions.columns import ref
-from sightrank.operators.counting import approx_distinct_per
+from sightrank.functions.ordering import by_count_then
+from sightrank.operators.counting import approx_distinct_per, count_rows
 from sightrank.operators.dedup import survivors
-from sightrank.operators.ranking import clamp_top_x
+from sightrank.operators.ranking import clamp_top_x, top_x
 from sightrank.plans.counts import detections_of
 from sightrank.roles import DETECTION_ROLES
 
@@ -41,9 +42,14 @@ def frequent_pairs(kept: DataFrame, x: int) -> DataFrame:
 
     Where no pair stands out, the sketch names fewer than ``x``. The remaining
     ranks then go to other pairs, in code-point order, with an estimate of 1:
-    any pair that the sketch leaves out is rare.
+    any pair that the sketch leaves out is rare. More pairs than the sketch
+    tracks are counted exactly.
     """
-    x = min(clamp_top_x(x), TRACKED_PAIRS)
+    x = clamp_top_x(x)
+    if x > TRACKED_PAIRS:
+        counted = count_rows(kept, [R.item, R.location], "count_estimate")
+        ranked = top_x(counted, by_count_then("count_estimate", [R.item, R.location]), x, R.out_rank)
+        return ranked.select(ref(R.out_rank), ref(R.item), ref(R.location), "count_estimate")
     name = F.concat(F.coalesce(ref(R.location).cast("string"), F.lit("")), F.lit(":"), F.coalesce(F.concat(F.lit("="), ref(R.item)), F.lit("")))
     names = kept.select(name.alias("name"))
     found = names.agg(F.expr(f"approx_top_k(name, {max(x, 1)}, {TRACKED_PAIRS})")).first()[0] or []

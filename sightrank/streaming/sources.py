@@ -14,7 +14,7 @@ from sightrank.sources.parquet import DETECTIONS_SCHEMA
 
 
 # Detection rows always carry these; a row without them comes from a file of another shape.
-REQUIRED = ("detection_oid", "geographical_location_oid", "timestamp_detected")
+REQUIRED = ("detection_oid", "geographical_location_oid", "video_camera_oid", "timestamp_detected")
 
 
 def is_single_file(spark: SparkSession, path: str) -> bool:

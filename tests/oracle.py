@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-TABLES = ["detections", "locations", "detection_stubs", "lineitem", "supplier"]
+TABLES = ["detections", "locations", "detection_stubs", "mobile_detections", "lineitem", "supplier"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

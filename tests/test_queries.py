@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sightrank.plans import activity, counts, estimates, locations, quality, snapshots, synthesis, timeseries, top_pairs
+from sightrank.plans import activity, cameras, counts, estimates, labels, locations, presence, quality, snapshots, synthesis, timeseries, top_pairs
 
 from oracle import assert_same, duck
 
@@ -56,12 +56,18 @@ CASES = [
     (activity.late_arrival_report, activity.LATE_ARRIVAL_REPORT_SQL),
     (timeseries.pair_trend, timeseries.PAIR_TREND_SQL),
     (counts.location_item_mix, counts.LOCATION_ITEM_MIX_SQL),
+    (presence.item_visits, presence.ITEM_VISITS_SQL),
+    (presence.peak_presence_per_location, presence.PEAK_PRESENCE_SQL),
+    (presence.distinctive_items_per_location, presence.DISTINCTIVE_ITEMS_SQL),
+    (cameras.overlapping_cameras, cameras.OVERLAPPING_CAMERAS_SQL),
+    (cameras.camera_location_drift, cameras.CAMERA_LOCATION_DRIFT_SQL),
 ]
 
 ODD = {
     "top_pairs_job", "top_pairs_minimal_feed", "top_pairs_all_feeds", "location_lookup",
     "location_dimension_audit", "duplicate_id_report", "name_detections", "top_locations_per_item",
-    "late_arrival_report", "location_item_mix", "pair_trend",
+    "late_arrival_report", "location_item_mix", "pair_trend", "item_visits", "peak_presence_per_location",
+    "distinctive_items_per_location", "overlapping_cameras", "camera_location_drift",
 }
 
 
