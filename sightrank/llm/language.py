@@ -24,7 +24,8 @@ from sightrank.llm.words import row_sums, slices
 from sightrank.operators.joins import broadcast_if_small
 from sightrank.sources import table_path
 
-LANGUAGES = ("de", "en", "es", "fr")
+#: Texts that must declare a language before others are compared with it. Where none has so many, one is enough.
+LEAST_TEXTS = 10
 #: What a text is called that is like none of the languages.
 UNKNOWN = "und"
 TRIPLES = 1 << 16
@@ -50,7 +51,13 @@ def _triples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes >> np.uint32(16), np.diff(np.searchsorted(middle, bounds), prepend=0)
 
 
-def fit_text_model(docs: DataFrame, languages: Sequence[str] = LANGUAGES) -> np.ndarray:
+def declared_languages(docs: DataFrame, least: int = LEAST_TEXTS) -> list[str]:
+    """The two-letter codes that at least ``least`` rows of ``docs`` name in ``declared``, in order. There are 676 codes at most."""
+    counts = docs.where(F.col("declared").rlike("^[a-z]{2}$")).groupBy("declared").agg(F.count(F.lit(1)).alias("n")).collect()
+    return sorted(r["declared"] for r in counts if r["n"] >= least) or sorted(r["declared"] for r in counts)
+
+
+def fit_text_model(docs: DataFrame, languages: Sequence[str]) -> np.ndarray:
     """Log-likelihood of every triple in each language and, last, in no language, from all texts that declare one."""
     number = {name: i for i, name in enumerate(languages)}
     size = len(languages) * TRIPLES
@@ -75,7 +82,7 @@ def _model(raw: bytes) -> np.ndarray:
     return np.frombuffer(raw, np.float32).reshape(-1, TRIPLES)
 
 
-def host_priors(docs: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
+def host_priors(docs: DataFrame, languages: Sequence[str]) -> DataFrame:
     """``(host, prior)``: every host's share of each language, in their order, smoothed by its suffix and by all texts."""
     counts = [F.sum(F.when(F.col("declared") == x, 1).otherwise(0)).alias(x) for x in languages]
     hosts = docs.groupBy("suffix", "host").agg(*counts)
@@ -89,9 +96,11 @@ def host_priors(docs: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFr
     return hosts.join(suffixes, "suffix").select("host", F.array(*shares).alias("prior"))
 
 
-def identify_languages(docs: DataFrame, text: Column, declared: Column | None = None, host: Column | None = None, keep: Sequence[str] | None = None, languages: Sequence[str] = LANGUAGES) -> DataFrame:
+def identify_languages(docs: DataFrame, text: Column, declared: Column | None = None, host: Column | None = None, keep: Sequence[str] | None = None, languages: Sequence[str] | None = None) -> DataFrame:
     """The ``keep`` columns of every row (all by default) with ``language`` and ``certainty``, its posterior probability.
 
+    ``languages`` are those that enough of the rows declare, unless given.
+    Without any, every text is of language ``und``.
     A text without letters, null or empty, is of language ``und`` with
     certainty 1, and so is one that resembles none of ``languages``, with its
     own certainty. A null or unlisted declaration says nothing. A null host is
@@ -102,6 +111,9 @@ def identify_languages(docs: DataFrame, text: Column, declared: Column | None =
     declared = F.lower(F.substring(declared.cast("string"), 1, 2)) if declared is not None else F.lit(None).cast("string")
     evidence = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), text.alias("text"), declared.alias("declared"), host.alias("host"))
     slim = evidence.select("text", "declared", "host", F.substring_index("host", ".", -1).alias("suffix"))
+    languages = declared_languages(slim) if languages is None else languages
+    if not languages:
+        return evidence.select("row.*", F.lit(UNKNOWN).alias("language"), F.lit(1.0).alias("certainty"))
     priors, _ = broadcast_if_small(host_priors(slim, languages))
     model = docs.sparkSession.sparkContext.broadcast(fit_text_model(slim, languages).tobytes())
 

@@ -156,6 +156,16 @@ def test_language_weighs_text_over_a_wrong_declaration(spark):
     assert [got[i] for i in (0, 1, 40, 41, 42, 43)] == ["en", "de", "de", "en", "und", "und"]
 
 
+def test_languages_are_those_that_texts_declare(spark):
+    known = {"en": "the ship is on the water with them", "pl": "statek jest na wodzie i nie ma go tutaj wcale", "it": "la nave non è sulla acqua che gli altri"}
+    rows = [(i, f"{text} {i}", lang) for lang, text in known.items() for i in range(12)] + [(0, "the ship is on it", "zz"), (0, known["pl"], None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = {(r.text, r.lang): r.language for r in language.identify_languages(docs, docs["text"], docs["lang"]).collect()}
+    assert got == {(text, lang): lang if lang in known else "pl" if lang is None else "en" for _, text, lang in rows}
+    silent = language.identify_languages(docs, docs["text"]).select("language").distinct().collect()
+    assert [r.language for r in silent] == [language.UNKNOWN]
+
+
 def test_shortage_goes_to_siblings_first(spark):
     rows = [("a", "x", 10.0), ("a", "y", 1000.0), ("b", "z", 1000.0)]
     nodes = spark.createDataFrame(rows, "parent string, node string, capacity double").selectExpr("*", "1.0D AS weight", "100.0D AS budget")
