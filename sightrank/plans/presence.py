@@ -115,10 +115,9 @@ def distinctive_items(counted: DataFrame, x: int = 5) -> DataFrame:
     count, log = F.col(COUNT), F.log(F.col(COUNT) / F.col("expected_count"))
     by_location = counted.groupBy(ref(R.location).alias("__location")).agg(F.sum(count).alias("__at_location"))
     by_item = counted.groupBy(ref(R.item).alias("__item")).agg(F.sum(count).alias("__of_item"))
-    everything = by_item.agg(F.sum("__of_item").alias("__all"))  # one row
+    everything = counted.agg(F.sum(count)).scalar()
     joined = counted.join(by_location, ref(R.location).eqNullSafe(F.col("__location"))).join(by_item, ref(R.item).eqNullSafe(F.col("__item")))
-    joined = joined.join(F.broadcast(everything), F.lit(True))
-    expected = F.col("__at_location").cast("double") * F.col("__of_item") / F.col("__all")
+    expected = F.col("__at_location").cast("double") * F.col("__of_item") / everything
     above = joined.withColumn("expected_count", expected).where(count > F.col("expected_count")).withColumn("score", count * log)
     ranked = top_x_per_group(above, [R.location], [F.col("score").desc(), ref(R.item).asc_nulls_last()], x, R.out_rank)
     return ranked.select(ref(R.location), ref(R.out_rank), ref(R.item), count, "expected_count", "score")

@@ -67,8 +67,6 @@ def test_unmatched_locations_filters_the_feed_by_broadcast(spark, data_dir):
     assert "SortMergeJoin" not in plan
 
 
-# Per-partition Python passes: the running sum and maximum.
-PYTHON_ALLOWED = {"running_timeline", "late_arrival_report"}
 STREAMS = {"dedup_stream", "unique_counts_stream", "top_pairs_stream"}
 
 
@@ -82,7 +80,5 @@ def test_no_query_pairs_rows_or_runs_python_unexpectedly(spark, data_dir):
         plan = plan_of(fn(spark, tables))
         for node in ("CartesianProduct", "BroadcastNestedLoopJoin"):
             assert node not in plan, name
-        for node in ("BatchEvalPython", "ArrowEvalPython"):
+        for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
             assert node not in plan, name
-        if name not in PYTHON_ALLOWED:
-            assert "MapInPandas" not in plan, name
