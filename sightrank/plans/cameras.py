@@ -1,4 +1,4 @@
-"""How cameras relate: which deliver the same detections, and which move between locations."""
+"""How cameras relate: which deliver the same detections, which move between locations, and where moved ones really are."""
 
 from __future__ import annotations
 
@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightrank.functions.columns import ref
-from sightrank.functions.timebuckets import utc_date
+from sightrank.functions.timebuckets import MS_PER_HOUR, utc_date
+from sightrank.operators.asof import latest_events
 from sightrank.operators.dedup import survivors
+from sightrank.plans.common_sql import SURVIVORS_CTE
 from sightrank.plans.counts import detections_of
 from sightrank.roles import DETECTION_ROLES
 from sightrank.sources.parquet import DETECTIONS_SCHEMA, project, read_detections
-from sightrank.sources.tables import table_path
+from sightrank.sources.sinks import write_overwrite
+from sightrank.sources.tables import shared_scratch_path, table_path
 
 R = DETECTION_ROLES
 CAMERA = "video_camera_oid"
+SETTLE_MS = 6 * MS_PER_HOUR
 
 
 def camera_overlaps(feed: DataFrame) -> DataFrame:
@@ -103,3 +107,48 @@ SELECT video_camera_oid, CAST(epoch_ms(timestamp_detected) AS DATE) AS detection
        arg_max(geographical_location_oid, (timestamp_detected, detection_oid)) AS to_location_oid
 FROM ordered WHERE previous <> geographical_location_oid GROUP BY ALL
 """
+
+
+def settled_locations(kept: DataFrame, settle_ms: int = SETTLE_MS) -> DataFrame:
+    """Unique detections with ``corrected_location_oid``, the location at which the camera was.
+
+    A moved camera may still name its old location for a while. What it names
+    last within ``settle_ms`` after a detection is where it was, if it had also
+    named that within ``settle_ms`` before. Otherwise, and without a time, the
+    delivered location stands.
+    """
+    kept = project(kept, DETECTIONS_SCHEMA)
+    camera, location, ts = ref(CAMERA), ref(R.location), ref(R.prefer[0])
+    named = kept.select(camera, ts.alias("at"), ref(R.id).alias("tie"), location.alias("value"))
+    later = latest_events(kept.withColumn("at", ts + settle_ms), named, [CAMERA])
+    later = later.select(*DETECTIONS_SCHEMA.names, ts.alias("at"), F.col("latest.value").alias("place"))
+    before = latest_events(later, named.withColumn("place", F.col("value")), [CAMERA, "place"])
+    corrected = F.when(F.col("latest.at") >= ts - settle_ms, F.col("place")).otherwise(location)
+    return before.select(*DETECTIONS_SCHEMA.names, corrected.alias("corrected_location_oid"))
+
+
+def repair_mobile_locations(spark: SparkSession, tables_dir: str, output_path: str | None = None, settle_ms: int = SETTLE_MS) -> DataFrame:
+    """The unique detections of relocatable cameras, counted where they were made, as written."""
+    output_path = output_path or shared_scratch_path(spark, "settled")
+    feed = read_detections(spark, table_path(tables_dir, "mobile_detections"), R, extra=[CAMERA])
+    write_overwrite(settled_locations(survivors(feed, R), settle_ms), output_path)
+    return spark.read.parquet(output_path)
+
+
+# The last location named within six hours after each detection, where it was also named within six hours before.
+REPAIR_MOBILE_LOCATIONS_SQL = f"""
+WITH {SURVIVORS_CTE.replace("FROM detections", "FROM mobile_detections")}, later AS (
+  SELECT a.detection_oid, arg_max(b.geographical_location_oid, (b.timestamp_detected, b.detection_oid)) AS place
+  FROM survivors a JOIN survivors b ON a.video_camera_oid = b.video_camera_oid
+   AND b.timestamp_detected BETWEEN a.timestamp_detected AND a.timestamp_detected + {SETTLE_MS}
+  GROUP BY a.detection_oid
+), settled AS (
+  SELECT DISTINCT a.detection_oid, l.place
+  FROM survivors a JOIN later l USING (detection_oid) JOIN survivors b
+    ON a.video_camera_oid = b.video_camera_oid AND b.geographical_location_oid = l.place
+   AND b.timestamp_detected BETWEEN a.timestamp_detected - {SETTLE_MS} AND a.timestamp_detected
+)
+SELECT k.geographical_location_oid, k.video_camera_oid, k.detection_oid, k.item_name, k.timestamp_detected,
+       coalesce(s.place, k.geographical_location_oid) AS corrected_location_oid
+FROM survivors k LEFT JOIN settled s USING (detection_oid)
+"""

@@ -19,6 +19,7 @@ from sightrank.plans import (
     cameras,
     counts,
     estimates,
+    incremental,
     labels,
     locations,
     presence,
@@ -64,6 +65,11 @@ QUERIES: dict[str, Query] = {
     "overlapping_cameras": cameras.overlapping_cameras,
     "camera_location_drift": cameras.camera_location_drift,
     "standardize_item_labels": labels.standardize_item_labels,
+    "items_seen_together": presence.items_seen_together,
+    "unusual_hours": presence.unusual_hours,
+    "repair_mobile_locations": cameras.repair_mobile_locations,
+    "pair_rank_bounds": quality.pair_rank_bounds,
+    "incremental_top_pairs": incremental.incremental_top_pairs,
     "top_pairs_per_day": timeseries.top_pairs_per_day,
     "hourly_pair_counts": timeseries.hourly_pair_counts,
     "daily_location_counts": timeseries.daily_location_counts,

@@ -1,4 +1,4 @@
-"""When and where items were present: visits, busiest hours, and items that stand out at a location.
+"""When and where items were present: visits, busiest and unusual hours, items that stand out or come together.
 
 Busy locations and pairs are cut at fixed times first. Each piece is worked out
 by itself, and the few rows that are left of it are joined across the cuts, so
@@ -7,7 +7,7 @@ no task has to hold all detections of one location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightrank.functions.columns import ref
@@ -19,9 +19,12 @@ from sightrank.plans.common_sql import LOCATION_NAMES_CTE, PAIR_COUNTS_CTE, SURV
 from sightrank.plans.counts import detections_of, locations_of, with_location_names
 from sightrank.plans.top_pairs import COUNT
 from sightrank.roles import DETECTION_ROLES
+from sightrank.sources.tables import checkpoint_root
 
 R = DETECTION_ROLES
 VISIT_GAP_MS = 1_800_000
+NEAR_MS = 60_000
+UNUSUAL = 5
 
 
 def visits(kept: DataFrame, gap_ms: int = VISIT_GAP_MS, cut_ms: int = MS_PER_DAY) -> DataFrame:
@@ -148,3 +151,136 @@ SELECT r.geographical_location_oid, n.geographical_location, r.item_rank, r.item
        r.detection_count, r.expected_count, r.score
 FROM ranked r LEFT JOIN location_names n USING (geographical_location_oid)
 """
+
+
+def items_near_each_other(kept: DataFrame, near_ms: int = NEAR_MS) -> DataFrame:
+    """Pairs of items that are detected at one location within ``near_ms``, against how often chance would do it.
+
+    Time is cut into cells of ``near_ms``. Detections in one cell are always
+    near each other, so their numbers are enough. For a cell before or after,
+    the last or first time of an item there tells which detections it reaches.
+    No detections are paired, and a busy location is as many groups as it has
+    cells. Detections without an item are left out; those without a place or
+    time are near nothing.
+    """
+    checkpoint_root(kept.sparkSession)
+    item, place, ts, width = ref(R.item), ref(R.location), ref(R.prefer[0]), max(near_ms, 1)
+    times = kept.where(item.isNotNull()).groupBy(place.alias("place"), item.alias("item"), ts.alias("time")).agg(F.count(F.lit(1)).alias("n"))
+    times = times.withColumn("cell", F.col("time") - F.pmod("time", F.lit(width))).checkpoint()
+    cells = times.where("cell IS NOT NULL").groupBy("place", "cell", "item").agg(F.sum("n").alias("n"), F.min("time").alias("first"), F.max("time").alias("last"))
+    never = F.lit(None).cast("bigint")
+
+    def side(cell: Column, inside: bool, until: Column = never, since: Column = never) -> Column:
+        return F.struct(cell.alias("cell"), F.lit(inside).alias("inside"), until.alias("until"), since.alias("since"))
+
+    cell = F.col("cell")
+    sides = F.array(side(cell, True), side(cell + width, False, until=F.col("last") + near_ms), side(cell - width, False, since=F.col("first") - near_ms))
+    reach = cells.select("place", F.col("item").alias("other"), F.inline(sides)).groupBy("place", "cell", "other")
+    reach = reach.agg(F.max("inside").alias("inside"), F.max("until").alias("until"), F.min("since").alias("since"))
+    whole = cells.join(reach.where("inside"), ["place", "cell"]).where("item <> other")
+    parts = times.join(reach.where("NOT inside"), ["place", "cell"]).where("item <> other AND (time <= until OR time >= since)")
+    near = whole.select("place", "item", "other", "n").union(parts.select("place", "item", "other", "n"))
+    near = near.groupBy("place", "item", "other").agg(F.sum("n").alias("n")).checkpoint()
+
+    held = times.groupBy("place", "item").agg(F.sum("n").alias("held"))
+    at_place = held.groupBy("place").agg(F.sum("held").alias("all"))
+    share = near.groupBy("place", "other").agg(F.sum("n").alias("n")).join(held.withColumnRenamed("item", "other"), ["place", "other"]).join(at_place, "place")
+    share = share.select("place", "other", (F.col("n") / (F.col("all") - F.col("held"))).alias("share"))
+    chance = held.join(share, "place").where("item <> other").groupBy("item", "other").agg(F.sum(F.col("held") * F.col("share")).alias("expected_count"))
+    together = near.groupBy("item", "other").agg(F.sum("n").alias("together_count"))
+    totals = held.groupBy("item").agg(F.sum("held").alias("item_count"))
+    found = together.join(chance, ["item", "other"]).join(totals, "item")
+    return found.select(
+        F.col("item").alias(R.item), F.col("other").alias("other_item_name"), "together_count", "item_count", "expected_count",
+        (F.col("together_count") / F.col("expected_count")).alias("lift"),
+    )
+
+
+def items_seen_together(spark: SparkSession, tables_dir: str, near_ms: int = NEAR_MS) -> DataFrame:
+    """Items that are detected close to each other in place and time, such as ambulances with fire engines."""
+    return items_near_each_other(survivors(detections_of(spark, tables_dir), R), near_ms)
+
+
+# Detections with another item within a minute, found by joining the survivors of each location with themselves.
+ITEMS_SEEN_TOGETHER_SQL = f"""
+WITH {SURVIVORS_CTE}, kept AS (
+  SELECT detection_oid, item_name, geographical_location_oid AS place, timestamp_detected AS ts FROM survivors WHERE item_name IS NOT NULL
+), near AS (
+  SELECT DISTINCT a.detection_oid, a.place, a.item_name, b.item_name AS other_item_name
+  FROM kept a JOIN kept b ON a.place = b.place AND a.item_name <> b.item_name AND b.ts BETWEEN a.ts - {NEAR_MS} AND a.ts + {NEAR_MS}
+), held AS (
+  SELECT place, item_name, count(*) AS n, sum(count(*)) OVER (PARTITION BY place) AS at_place FROM kept GROUP BY place, item_name
+), share AS (
+  SELECT r.place, r.other_item_name, count(*) / any_value(h.at_place - h.n) AS share
+  FROM near r JOIN held h ON h.place = r.place AND h.item_name = r.other_item_name GROUP BY r.place, r.other_item_name
+), chance AS (
+  SELECT h.item_name, s.other_item_name, sum(h.n * s.share) AS expected_count
+  FROM held h JOIN share s ON h.place = s.place AND h.item_name <> s.other_item_name GROUP BY ALL
+), together AS (
+  SELECT item_name, other_item_name, count(*) AS together_count FROM near GROUP BY ALL
+), totals AS (
+  SELECT item_name, count(*) AS item_count FROM kept GROUP BY item_name
+)
+SELECT item_name, other_item_name, together_count, item_count, expected_count, together_count / expected_count AS lift
+FROM together JOIN chance USING (item_name, other_item_name) JOIN totals USING (item_name)
+"""
+
+
+def _median(values: Column) -> Column:
+    ordered, size = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+
+def hours_off_the_usual(kept: DataFrame, above: float = UNUSUAL) -> DataFrame:
+    """Clock hours in which a location's count is far from its median at that time of day.
+
+    The measure is the distance from the median in median distances, of 1 at
+    least. Every day from the first to the last counts, also without
+    detections. A group is one location and hour of the day, with one number
+    for each day. Detections without a time are left out.
+    """
+    checkpoint_root(kept.sparkSession)
+    hour = F.floor(ref(R.prefer[0]) / MS_PER_HOUR)
+    hours = kept.where(hour.isNotNull()).groupBy(ref(R.location), hour.alias("hour")).agg(F.count(F.lit(1)).alias(COUNT)).checkpoint()
+    ends = hours.agg(F.floor(F.min("hour") / 24).alias("first"), F.floor(F.max("hour") / 24).alias("last"))
+    days = hours.groupBy(ref(R.location), F.pmod("hour", F.lit(24)).alias("of_day")).agg(F.collect_list(F.struct("hour", COUNT)).alias("seen"))
+    days = days.join(F.broadcast(ends))  # one row
+    all_hours = F.transform(F.sequence("first", "last"), lambda day: day * 24 + F.col("of_day"))
+    empty = F.transform(F.array_except(all_hours, F.col("seen.hour")), lambda h: F.struct(h.alias("hour"), F.lit(0).cast("bigint").alias(COUNT)))
+    days = days.withColumn("seen", F.concat("seen", empty)).withColumn("usual_count", _median(F.col("seen")[COUNT]))
+    days = days.withColumn("usual_spread", _median(F.transform(F.col("seen")[COUNT], lambda n: F.abs(n - F.col("usual_count")))))
+    found = days.select(ref(R.location), "usual_count", "usual_spread", F.inline("seen"))
+    found = found.withColumn("deviation", (F.col(COUNT) - F.col("usual_count")) / F.greatest("usual_spread", F.lit(1.0)))
+    start = F.timestamp_millis(F.col("hour") * MS_PER_HOUR).alias("window_start")
+    return found.where(F.abs("deviation") > above).select(ref(R.location), start, COUNT, "usual_count", "usual_spread", "deviation")
+
+
+def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a location had far more or far fewer unique detections than usual at that time of day."""
+    found = hours_off_the_usual(survivors(detections_of(spark, tables_dir), R))
+    named = with_location_names(found, locations_of(spark, tables_dir))
+    return named.select(ref(R.location), ref(R.out_location), "window_start", COUNT, "usual_count", "usual_spread", "deviation")
+
+
+# Counts of every clock hour against the median of their location and hour of the day.
+UNUSUAL_HOURS_SQL = f"""
+WITH {SURVIVORS_CTE}, {LOCATION_NAMES_CTE}, hours AS (
+  SELECT geographical_location_oid, timestamp_detected // {MS_PER_HOUR} AS hour, count(*) AS n FROM survivors GROUP BY ALL
+), days AS (
+  SELECT unnest(generate_series(min(hour) // 24, max(hour) // 24)) AS day FROM hours
+), slots AS (
+  SELECT DISTINCT geographical_location_oid, hour % 24 AS of_day FROM hours
+), filled AS (
+  SELECT s.*, d.day * 24 + s.of_day AS hour, coalesce(h.n, 0) AS detection_count
+  FROM slots s CROSS JOIN days d LEFT JOIN hours h
+    ON h.geographical_location_oid = s.geographical_location_oid AND h.hour = d.day * 24 + s.of_day
+), usual AS (
+  SELECT *, median(detection_count) OVER (PARTITION BY geographical_location_oid, of_day) AS usual_count FROM filled
+), spread AS (
+  SELECT *, median(abs(detection_count - usual_count)) OVER (PARTITION BY geographical_location_oid, of_day) AS usual_spread FROM usual
+)
+SELECT s.geographical_location_oid, n.geographical_location, make_timestamp(s.hour * {MS_PER_HOUR} * 1000) AS window_start,
+       s.detection_count, s.usual_count, s.usual_spread, (s.detection_count - s.usual_count) / greatest(s.usual_spread, 1) AS deviation
+FROM spread s LEFT JOIN location_names n USING (geographical_location_oid)
+WHERE abs(deviation) > {UNUSUAL}
+"""

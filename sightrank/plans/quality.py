@@ -1,18 +1,20 @@
-"""Data-quality views of the detection feed: repeated ids and location load."""
+"""Data-quality views of the detection feed: repeated ids, what they leave open, and location load."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightrank.functions.columns import ref
 from sightrank.operators.counting import count_rows
 from sightrank.operators.dedup import survivors
+from sightrank.operators.joins import broadcast_if_small
 from sightrank.operators.ranking import rank_all
 from sightrank.plans.common_sql import SURVIVORS_CTE
 from sightrank.plans.counts import detections_of
 from sightrank.roles import DETECTION_ROLES
 from sightrank.sources.parquet import DETECTIONS_SCHEMA
+from sightrank.sources.tables import checkpoint_root
 
 R = DETECTION_ROLES
 
@@ -86,3 +88,53 @@ SELECT r.geographical_location_oid, r.row_count,
        CAST(row_number() OVER (ORDER BY r.row_count DESC, r.geographical_location_oid ASC NULLS LAST) AS INTEGER) AS load_rank
 FROM raw r LEFT JOIN uniq u USING (geographical_location_oid)
 """
+
+
+def rank_bounds(feed: DataFrame) -> DataFrame:
+    """The least and most that each (item, location) can count, and its best and worst rank, over all choices of copies.
+
+    An id counts for sure where all its rows name one pair, and may count for
+    every pair that any row names. A null id is one id. Ranks come from how
+    many pairs have each count. The number of different counts grows with the
+    square root of the rows only, so one task can add them up.
+    """
+    pair = F.struct(ref(R.item), ref(R.location))
+    sure = feed.groupBy(ref(R.id)).agg(F.min(pair).alias("pair"), F.max(pair).alias("other")).where(F.col("pair").eqNullSafe(F.col("other")))
+    named = feed.select(ref(R.id), pair.alias("pair")).distinct()
+    ids = sure.select("pair", F.lit(1).alias("sure"), F.lit(0).alias("named")).union(named.select("pair", F.lit(0), F.lit(1)))
+    pairs = ids.groupBy("pair").agg(F.sum("sure").alias("least_count"), F.sum("named").alias("most_count"))
+    checkpoint_root(feed.sparkSession)
+    pairs = pairs.checkpoint()
+    ways = F.array(*[
+        F.struct(F.col(name).alias("count"), F.lit(least).alias("least"), F.lit(1 - least).alias("most"))
+        for name, least in (("least_count", 1), ("most_count", 0))
+    ])
+    falling = Window.orderBy(F.desc("count"))
+    counts = pairs.select(F.inline(ways)).groupBy("count").agg(F.sum("least").alias("least"), F.sum("most").alias("most"))
+    above = F.coalesce(F.sum("least").over(falling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counts = counts.select("count", (above + 1).alias("best_rank"), F.sum("most").over(falling.rowsBetween(Window.unboundedPreceding, 0)).alias("worst_rank"))
+    counts, _ = broadcast_if_small(counts)
+    found = pairs.join(counts.select(F.col("count").alias("most_count"), "best_rank"), "most_count")
+    found = found.join(counts.select(F.col("count").alias("least_count"), "worst_rank"), "least_count")
+    return found.select("pair.*", "least_count", "most_count", "best_rank", "worst_rank")
+
+
+def pair_rank_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each pair's count and rank depend on which copy of a repeated id is kept."""
+    return rank_bounds(detections_of(spark, tables_dir))
+
+
+# Counts of ids that name only one pair, and of ids that name it at all, with the ranks they allow.
+PAIR_RANK_BOUNDS_SQL = """
+WITH named AS (
+  SELECT DISTINCT detection_oid, item_name, geographical_location_oid FROM detections
+), open AS (
+  SELECT *, count(*) OVER (PARTITION BY detection_oid) AS ways FROM named
+), pairs AS (
+  SELECT item_name, geographical_location_oid, count(*) FILTER (WHERE ways = 1) AS least_count, count(*) AS most_count
+  FROM open GROUP BY item_name, geographical_location_oid
+)
+SELECT *, 1 + (SELECT count(*) FROM pairs o WHERE o.least_count > p.most_count) AS best_rank,
+       (SELECT count(*) FROM pairs o WHERE o.most_count >= p.least_count) AS worst_rank
+FROM pairs p
+"""

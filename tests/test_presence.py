@@ -10,9 +10,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from sightrank.plans import cameras, estimates, labels, presence
+from sightrank.operators.asof import latest_events
+from sightrank.plans import cameras, estimates, incremental, labels, presence, quality
 
-from helpers import detections
+from helpers import detections, locations
 
 
 def feed(spark, seed, n=900):
@@ -93,3 +94,76 @@ def test_spellings_share_the_most_frequent_label(spark, scratch):
 def test_more_pairs_than_the_sketch_tracks(spark):
     pairs = spark.range(9_000).select(F.col("id").alias("geographical_location_oid"), F.lit("car").alias("item_name"))
     assert estimates.frequent_pairs(pairs, 8_500).count() == 8_500
+
+
+@pytest.mark.parametrize("near", [0, 1, 30, 400])
+def test_items_near_each_other_over_cells(spark, near):
+    df, rows = feed(spark, near, 500)
+    rows = [r for r in rows if r[1]]
+    close = [(a, other) for a in rows for other in {b[1] for b in rows if b[2] == a[2] and abs(a[4] - b[4]) <= near} - {a[1]}]
+    want = Counter((a[1], other) for a, other in close)
+    got = {(r.item_name, r.other_item_name): r for r in presence.items_near_each_other(df, near).collect()}
+    assert {pair: r.together_count for pair, r in got.items()} == want
+    for (item, other), r in got.items():
+        expected = 0
+        for a in (x for x in rows if x[1] == item):
+            rest = [x for x in rows if x[2] == a[2] and x[1] != other]
+            expected += sum((x, other) in close for x in rest) / len(rest)
+        assert r.expected_count == pytest.approx(expected) and r.lift == pytest.approx(r.together_count / expected)
+
+
+def test_quiet_and_busy_hours_stand_out(spark):
+    hour, usual = 3_600_000, [20, 21, 20, 19, 20, 0, 60]  # the sixth day is silent, the seventh crowded
+    times = [day * 24 * hour + 5 * hour + k for day, n in enumerate(usual) for k in range(n)]
+    got = {r.window_start.day: tuple(r)[2:] for r in presence.hours_off_the_usual(detections(spark, [(k, "car", 1, 1, ts) for k, ts in enumerate(times)])).collect()}
+    assert got == {6: (0, 20.0, 1.0, -20.0), 7: (60, 20.0, 1.0, 40.0)}
+
+
+@pytest.mark.parametrize("cut", [1, 50, 10_000])
+def test_latest_event_of_a_busy_key(spark, cut):
+    draw = random.Random(cut)
+    events = [(draw.choice(["a", "a", "b", None]), draw.choice([None, *range(600)]), k, draw.choice([None, 1, 2])) for k in range(300)]
+    asked = [(draw.choice(["a", "b", "c", None]), draw.choice([None, *range(-9, 700)]), k) for k in range(300)]
+    found = latest_events(spark.createDataFrame(asked, "k string, at bigint, n int"), spark.createDataFrame(events, "k string, at bigint, tie int, value int"), ["k"], cut)
+    want = {n: max(((t, tie, v) for key, t, tie, v in events if key == k and None not in (t, at) and t <= at), default=None, key=lambda e: e[:2]) for k, at, n in asked}
+    assert {r.n: r.latest and tuple(r.latest) for r in found.collect()} == want
+
+
+def test_moved_camera_that_still_names_its_old_location(spark):
+    named = [(0, 1), (50, 1), (100, 2), (110, 1), (120, 2), (300, 2), (310, 3)]
+    got = cameras.settled_locations(detections(spark, [(k, "car", place, 9, ts) for k, (ts, place) in enumerate(named)]), 100)
+    assert [r.corrected_location_oid for r in got.orderBy("detection_oid").collect()] == [1, 1, 2, 2, 2, 2, 3]
+
+
+def test_rank_bounds_hold_for_every_choice_of_copies(spark):
+    draw = random.Random(4)
+    rows = [(draw.choice([1, 1, *range(40)]), draw.choice(["car", None]), draw.randrange(3)) for _ in range(90)]
+    bounds = {(r.item_name, r.geographical_location_oid): tuple(r)[2:] for r in quality.rank_bounds(detections(spark, rows)).collect()}
+    assert set(bounds) == {r[1:] for r in rows}
+    for _ in range(200):
+        draw.shuffle(rows)
+        count = Counter({i: (item, place) for i, item, place in rows}.values())
+        ranked = sorted(count, key=lambda pair: (-count[pair], draw.random()))
+        for pair, (least, most, best, worst) in bounds.items():
+            assert least <= count[pair] <= most
+            assert pair not in count or best <= ranked.index(pair) + 1 <= worst
+
+
+def test_deliveries_add_up_in_any_order_and_count_once(spark, scratch):
+    draw = random.Random(8)
+    rows = [(draw.randrange(60), draw.choice(["car", "bus", None]), draw.randrange(3), draw.randrange(4), draw.randrange(90)) for _ in range(240)]
+    parts = [detections(spark, rows[k : k + 80]) for k in (0, 80, 160)]
+    ledger, top = os.path.join(scratch, "ledger"), os.path.join(scratch, "top")
+    names = locations(spark, [(0, "north"), (1, None)]).coalesce(1)
+    names.write.parquet(os.path.join(scratch, "names"))
+    names = spark.read.parquet(os.path.join(scratch, "names"))
+    first = lambda rows: {i: min((r for r in rows if r[0] == i), key=lambda r: (r[4], r[1] is None, r[1] or "", r[2], r[3])) for i in {r[0] for r in rows}}
+    count = lambda rows: Counter(r[1:3] for r in first(rows).values())
+    incremental.start_ledger(parts[0], ledger)
+    for known, part in ((80, 1), (160, 2), (240, 1), (240, 0)):
+        changes = incremental.add_delivery(parts[part], names, ledger, top, 4).collect()
+        before, after = count(rows[:known]), count(rows[: min(known + 80, 240)])
+        assert {tuple(r)[:2]: (r.count_before, r.count_after) for r in changes} == {p: (before[p], after[p]) for p in before | after if before[p] != after[p]}
+    place = {0: "north"}
+    best = sorted(after, key=lambda p: (-after[p], p[0] is None, p[0] or "", p[1]))[:4]
+    assert [tuple(r) for r in spark.read.parquet(top).orderBy("item_rank").collect()] == [(place.get(p[1]), k + 1, p[0]) for k, p in enumerate(best)]

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sightrank.plans import activity, cameras, counts, estimates, labels, locations, presence, quality, snapshots, synthesis, timeseries, top_pairs
+from sightrank.plans import activity, cameras, counts, estimates, incremental, labels, locations, presence, quality, snapshots, synthesis, timeseries, top_pairs
 
 from oracle import assert_same, duck
 
@@ -61,6 +61,11 @@ CASES = [
     (presence.distinctive_items_per_location, presence.DISTINCTIVE_ITEMS_SQL),
     (cameras.overlapping_cameras, cameras.OVERLAPPING_CAMERAS_SQL),
     (cameras.camera_location_drift, cameras.CAMERA_LOCATION_DRIFT_SQL),
+    (presence.items_seen_together, presence.ITEMS_SEEN_TOGETHER_SQL),
+    (presence.unusual_hours, presence.UNUSUAL_HOURS_SQL),
+    (cameras.repair_mobile_locations, cameras.REPAIR_MOBILE_LOCATIONS_SQL),
+    (quality.pair_rank_bounds, quality.PAIR_RANK_BOUNDS_SQL),
+    (incremental.incremental_top_pairs, incremental.INCREMENTAL_TOP_PAIRS_SQL),
 ]
 
 ODD = {
@@ -68,6 +73,7 @@ ODD = {
     "location_dimension_audit", "duplicate_id_report", "name_detections", "top_locations_per_item",
     "late_arrival_report", "location_item_mix", "pair_trend", "item_visits", "peak_presence_per_location",
     "distinctive_items_per_location", "overlapping_cameras", "camera_location_drift",
+    "items_seen_together", "unusual_hours", "repair_mobile_locations", "pair_rank_bounds", "incremental_top_pairs",
 }
 
 
