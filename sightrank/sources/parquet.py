@@ -26,6 +26,10 @@ INTEGER = "integer"
 STRING = "string"
 ANY = "any"
 
+# What a row reads for a column that its file lacks; no label and no id looks like these.
+ABSENT_TEXT = "column absent from file 6f1d2c"
+ABSENT_NUMBER = -(2**63) + 1
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 DETECTIONS_SCHEMA = T.StructType(
@@ -82,10 +86,22 @@ def _arrow_kind(dtype: pa.DataType) -> str:
     return STRING if pa.types.is_string(dtype) or pa.types.is_large_string(dtype) else str(dtype)
 
 
-def _spark_kind(dtype: T.DataType) -> str:
-    if is_integral(dtype):
-        return INTEGER
-    return STRING if isinstance(dtype, T.StringType) else dtype.simpleString()
+def mark_absent(schema: T.StructType, names: Collection[str]) -> T.StructType:
+    """``schema`` with a default for ``names``, which rows of a file without such a column read instead of NULL.
+
+    Only text and whole numbers can be told apart this way; other columns stay as they are.
+    """
+    marks = {f.name: f"'{ABSENT_TEXT}'" if isinstance(f.dataType, T.StringType) else f"{ABSENT_NUMBER}L" for f in schema if f.name in names and isinstance(f.dataType, (T.StringType, T.LongType))}
+    return T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": marks[f.name]}) if f.name in marks else f for f in schema])
+
+
+def fail_on_absent(df: DataFrame, names: Collection[str], what: str) -> DataFrame:
+    """``df``, read with the schema of ``mark_absent``, failing at the first row of a file that lacks a column of ``names``."""
+    for f in [f for f in df.schema if f.name in names and "EXISTS_DEFAULT" in f.metadata]:
+        mark = ABSENT_TEXT if isinstance(f.dataType, T.StringType) else ABSENT_NUMBER
+        message = F.concat(F.lit(f"{what} without {f.name} in "), F.input_file_name())
+        df = df.where(F.when(~ref(f.name).eqNullSafe(F.lit(mark)), F.lit(True)).otherwise(F.raise_error(message)))
+    return df.select(*[ref(f.name).alias(f.name, metadata={}) if "EXISTS_DEFAULT" in f.metadata else ref(f.name) for f in df.schema])
 
 
 def _footer_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,35 +119,34 @@ def _footer_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def require_columns_in_every_file(df: DataFrame, spec: Mapping[str, str], optional: Collection[str], what: str) -> None:
+def require_columns_in_every_file(df: DataFrame, spec: Mapping[str, str], optional: Collection[str], what: str) -> bool:
     """Raise SchemaError if a file of ``df`` lacks a column of ``spec`` that others have, or holds it with another kind.
 
     A scan takes its schema from one file and would read such a column as
-    NULL. Tasks read only the footers, and one row per column and kind comes
-    back. Files that only Spark can open are looked up one by one.
+    NULL. Tasks read only the footers, 200 files each, and one row per column
+    and kind comes back: 100,000 files take 500 short tasks. False if some
+    files can be opened by Spark only, so that the scan has to check them.
     """
     files = df.inputFiles()
     if len(files) < 2:
-        return
+        return True
     spark = df.sparkSession
     listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(1 + len(files) // 200)
     columns = listed.mapInArrow(_footer_columns, "file string, name string, kind string")
     wanted = columns.where(F.col("name").isNull() | F.col("name").isin(*spec))
     found = wanted.groupBy("name", "kind").agg(
-        F.count(F.lit(1)).alias("files"), F.min("file").alias("example"),
-        F.collect_list(F.when(F.col("name").isNull(), F.col("file"))).alias("unread"),
-    ).collect()
+        F.count(F.lit(1)).alias("files"), F.min("file").alias("example")).collect()
     seen = [(r["name"], r["kind"], r["files"], r["example"]) for r in found if r["name"] is not None]
-    for file in (f for r in found for f in r["unread"]):
-        seen += [(c.name, _spark_kind(c.dataType), 1, file) for c in spark.read.parquet(file).schema if c.name in spec]
+    unread = sum(r["files"] for r in found if r["name"] is None)
     for name, kind in spec.items():
         holders = [x for x in seen if x[0] == name]
-        lacking = len(files) - sum(x[2] for x in holders)
+        lacking = len(files) - unread - sum(x[2] for x in holders)
         if holders and lacking and name not in optional:  # a column in no file comes from the folder names
             raise SchemaError(f"{lacking} of {len(files)} files of {what} lack column {name!r}")
         for _, other, _, example in holders:
             if kind not in (ANY, other):
                 raise SchemaError(f"{what} column {name!r} must be of type {kind}, not {other} as in {example}")
+    return not unread
 
 
 def read_table(
@@ -147,7 +162,8 @@ def read_table(
     are declared ``bigint`` for a second read, which widens them in the
     reader. ``optional`` names integer columns of ``spec`` that files may lack;
     they read as NULL there. When nothing needs declaring, the first read is
-    returned as it is, so a large folder is listed once.
+    returned as it is, so a large folder is listed once. Files in a store that
+    only Spark can open are checked while they are read.
     """
     first = spark.read.parquet(path)
     if not spec:
@@ -155,17 +171,20 @@ def read_table(
     stored = first.schema
     absent = [name for name in optional if name not in stored.fieldNames()]
     require_columns(stored, {name: kind for name, kind in spec.items() if name not in absent}, what)
-    require_columns_in_every_file(first, spec, optional, what)
+    checked = require_columns_in_every_file(first, spec, optional, what)
     widen = {
         name
         for name, kind in spec.items()
         if kind == INTEGER and name not in absent and not isinstance(stored[name].dataType, T.LongType)
     }
-    if not widen and not absent:
+    if checked and not widen and not absent:
         return first
     declared = [T.StructField(f.name, T.LongType(), f.nullable) if f.name in widen else f for f in stored.fields]
     declared += [T.StructField(name, T.LongType()) for name in absent]
-    return spark.read.schema(T.StructType(declared)).parquet(path)
+    if checked:
+        return spark.read.schema(T.StructType(declared)).parquet(path)
+    needed = [name for name in spec if name not in optional]
+    return fail_on_absent(spark.read.schema(mark_absent(T.StructType(declared), needed)).parquet(path), needed, what)
 
 
 def detection_spec(roles: ColumnRoles = DETECTION_ROLES, extra: Iterable[str] = ()) -> dict[str, str]:

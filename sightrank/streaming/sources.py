@@ -10,11 +10,12 @@ from pyspark.sql import types as T
 
 from sightrank.functions.columns import ref
 
-from sightrank.sources.parquet import DETECTIONS_SCHEMA
-
+from sightrank.sources.parquet import DETECTIONS_SCHEMA, fail_on_absent, mark_absent
 
 # Detection rows always carry these; a row without them comes from a file of another shape.
 REQUIRED = ("detection_oid", "geographical_location_oid", "video_camera_oid", "timestamp_detected")
+# Labels may be NULL, but every file has their column.
+PRESENT = ("item_name",)
 
 
 def is_single_file(spark: SparkSession, path: str) -> bool:
@@ -29,6 +30,7 @@ def parquet_stream(
     *,
     max_files_per_trigger: int | None = None,
     required: Sequence[str] = (),
+    present: Sequence[str] = PRESENT,
 ) -> DataFrame:
     """Stream a Parquet folder (every file added to it) or a single Parquet file.
 
@@ -36,9 +38,10 @@ def parquet_stream(
     read as ``schema`` fails the micro-batch instead of changing the types.
     A file that lacks a column reads it as NULL; naming the column in
     ``required`` makes such rows fail the micro-batch too, so the file is
-    rejected and the checkpoint does not move past it.
+    rejected and the checkpoint does not move past it. A column in ``present``
+    may hold NULLs, but a file without it is rejected in the same way.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(mark_absent(schema, present))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_single_file(spark, path):
@@ -46,6 +49,7 @@ def parquet_stream(
         stream = reader.option("pathGlobFilter", name).parquet(parent or "/")
     else:
         stream = reader.parquet(path)
+    stream = fail_on_absent(stream, present, "stream row")
     for column in required:
         message = F.concat(F.lit(f"stream row without {column} in "), F.input_file_name())
         stream = stream.where(F.when(ref(column).isNotNull(), F.lit(True)).otherwise(F.raise_error(message)))

@@ -63,6 +63,25 @@ def test_one_odd_file_fails_the_folder(spark, scratch, ddl, row, odd_first):
             read(spark, folder)
 
 
+@pytest.mark.parametrize("absent", [None, "item_name", "detection_oid"])
+def test_store_that_only_spark_can_open(spark, scratch, absent):
+    whole = spark.createDataFrame([(7, 8, 5, "van", 10), (7, 8, 6, None, 11)], DET_DDL)
+    odd = whole.drop(absent) if absent else whole
+    whole.coalesce(1).write.parquet(os.path.join(scratch, "feed"))
+    odd.coalesce(1).write.mode("append").parquet(os.path.join(scratch, "feed"))
+    store = f"store{len(absent or '')}"  # Hadoop keeps a store's mounts for the whole session
+    link = f"fs.viewfs.mounttable.{store}.link./mounted"
+    spark.conf.set(link, f"file://{scratch}")
+    try:
+        if absent is None:
+            assert read_detections(spark, f"viewfs://{store}/mounted/feed").count() == 4
+        else:
+            with pytest.raises(Exception, match=absent):
+                read_detections(spark, f"viewfs://{store}/mounted/feed").collect()
+    finally:
+        spark.conf.unset(link)
+
+
 def test_one_odd_registry_file_fails_the_folder(spark, scratch):
     folder = folder_of(spark, scratch, ([(7, "Quay")], "geographical_location_oid bigint, geographical_location string"),
                        ([(8,)], "geographical_location_oid bigint"))

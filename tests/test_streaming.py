@@ -88,19 +88,19 @@ def test_stream_reads_single_file_table(spark, data_dir):
     assert got == rows(counts.count_unique_detections(spark, tables).collect())
 
 
-def test_stream_rejects_a_file_of_another_shape(spark, data_dir, scratch):
+@pytest.mark.parametrize("absent", ["detection_oid", "item_name", "video_camera_oid"])
+def test_stream_rejects_a_file_of_another_shape(spark, data_dir, scratch, absent):
     from sightrank.streaming.dedup import REQUIRED
 
     inbox, sink, ckpt = (os.path.join(scratch, n) for n in ("inbox", "sink", "ckpt"))
     os.makedirs(inbox)
     deliver(spark, f"{data_dir}/sf0.001", inbox, 1, 1)
-    # A made-up file without the id column.
-    spark.createDataFrame([(1, "cat")], "geographical_location_oid bigint, item_name string").coalesce(1) \
-        .write.mode("overwrite").parquet(os.path.join(scratch, "odd-shape"))
+    # A made-up file that lacks one column.
+    spark.read.parquet(inbox).limit(5).drop(absent).coalesce(1).write.parquet(os.path.join(scratch, "odd-shape"))
     src = [f for f in os.listdir(os.path.join(scratch, "odd-shape")) if f.endswith(".parquet")][0]
     os.replace(os.path.join(scratch, "odd-shape", src), os.path.join(inbox, "arrival-900.parquet"))
     stream = parquet_stream(spark, inbox, max_files_per_trigger=1, required=REQUIRED)
-    with pytest.raises(Exception, match="without detection_oid"):
+    with pytest.raises(Exception, match=f"without {absent}"):
         start_dedup_stream(stream, sink, ckpt).awaitTermination()
 
 
