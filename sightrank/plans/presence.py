@@ -242,10 +242,9 @@ def hours_off_the_usual(kept: DataFrame, above: float = UNUSUAL) -> DataFrame:
     checkpoint_root(kept.sparkSession)
     hour = F.floor(ref(R.prefer[0]) / MS_PER_HOUR)
     hours = kept.where(hour.isNotNull()).groupBy(ref(R.location), hour.alias("hour")).agg(F.count(F.lit(1)).alias(COUNT)).checkpoint()
-    ends = hours.agg(F.floor(F.min("hour") / 24).alias("first"), F.floor(F.max("hour") / 24).alias("last"))
+    ends = hours.agg(F.floor(F.min("hour") / 24).alias("first"), F.floor(F.max("hour") / 24).alias("last")).first()
     days = hours.groupBy(ref(R.location), F.pmod("hour", F.lit(24)).alias("of_day")).agg(F.collect_list(F.struct("hour", COUNT)).alias("seen"))
-    days = days.join(F.broadcast(ends))  # one row
-    all_hours = F.transform(F.sequence("first", "last"), lambda day: day * 24 + F.col("of_day"))
+    all_hours = F.transform(F.sequence(*[F.lit(end).cast("bigint") for end in ends]), lambda day: day * 24 + F.col("of_day"))
     empty = F.transform(F.array_except(all_hours, F.col("seen.hour")), lambda h: F.struct(h.alias("hour"), F.lit(0).cast("bigint").alias(COUNT)))
     days = days.withColumn("seen", F.concat("seen", empty)).withColumn("usual_count", _median(F.col("seen")[COUNT]))
     days = days.withColumn("usual_spread", _median(F.transform(F.col("seen")[COUNT], lambda n: F.abs(n - F.col("usual_count")))))
