@@ -24,6 +24,7 @@ from sightrank.sources.tables import checkpoint_root
 R = DETECTION_ROLES
 VISIT_GAP_MS = 1_800_000
 NEAR_MS = 60_000
+CELLS_TOGETHER = 1_440
 UNUSUAL = 5
 
 
@@ -157,32 +158,53 @@ def items_near_each_other(kept: DataFrame, near_ms: int = NEAR_MS) -> DataFrame:
     """Pairs of items that are detected at one location within ``near_ms``, against how often chance would do it.
 
     Time is cut into cells of ``near_ms``. Detections in one cell are always
-    near each other, so their numbers are enough. For a cell before or after,
-    the last or first time of an item there tells which detections it reaches.
-    No detections are paired, and a busy location is as many groups as it has
-    cells. Detections without an item are left out; those without a place or
-    time are near nothing.
+    near each other, so their numbers are enough. For an item that only the
+    cells before and after have, its last or first time there tells which
+    detections it reaches. Rows are dealt once, by place and stretch of cells,
+    and only totals of item pairs leave a task. Detections without an item
+    are left out; those without a place or time are near nothing.
     """
     checkpoint_root(kept.sparkSession)
     item, place, ts, width = ref(R.item), ref(R.location), ref(R.prefer[0]), max(near_ms, 1)
-    times = kept.where(item.isNotNull()).groupBy(place.alias("place"), item.alias("item"), ts.alias("time")).agg(F.count(F.lit(1)).alias("n"))
-    times = times.withColumn("cell", F.col("time") - F.pmod("time", F.lit(width))).checkpoint()
-    cells = times.where("cell IS NOT NULL").groupBy("place", "cell", "item").agg(F.sum("n").alias("n"), F.min("time").alias("first"), F.max("time").alias("last"))
-    never = F.lit(None).cast("bigint")
-
-    def side(cell: Column, inside: bool, until: Column = never, since: Column = never) -> Column:
-        return F.struct(cell.alias("cell"), F.lit(inside).alias("inside"), until.alias("until"), since.alias("since"))
-
-    cell = F.col("cell")
-    sides = F.array(side(cell, True), side(cell + width, False, until=F.col("last") + near_ms), side(cell - width, False, since=F.col("first") - near_ms))
-    reach = cells.select("place", F.col("item").alias("other"), F.inline(sides)).groupBy("place", "cell", "other")
-    reach = reach.agg(F.max("inside").alias("inside"), F.max("until").alias("until"), F.min("since").alias("since"))
-    whole = cells.join(reach.where("inside"), ["place", "cell"]).where("item <> other")
-    parts = times.join(reach.where("NOT inside"), ["place", "cell"]).where("item <> other AND (time <= until OR time >= since)")
-    near = whole.select("place", "item", "other", "n").union(parts.select("place", "item", "other", "n"))
-    near = near.groupBy("place", "item", "other").agg(F.sum("n").alias("n")).checkpoint()
-
-    held = times.groupBy("place", "item").agg(F.sum("n").alias("held"))
+    cell, stretch = F.col("cell"), width * CELLS_TOGETHER
+    own = cell - F.pmod(cell, F.lit(stretch))
+    # The cells at both ends are also needed by the stretch next to them.
+    reached = F.when(cell == own, F.array(own, own - stretch)).when(cell + width == own + stretch, F.array(own, own + stretch)).otherwise(F.array(own))
+    times = kept.where(item.isNotNull()).select(place.alias("place"), item.alias("item"), ts.alias("time"))
+    times = times.withColumn("cell", F.col("time") - F.pmod("time", F.lit(width))).withColumn("stretch", F.explode(reached))
+    # Most detections have no other one near; they count like those without a time.
+    order = Window.partitionBy("place", "stretch").orderBy("time")
+    gaps = [F.col("time") - F.lag("time").over(order), F.lead("time").over(order) - F.col("time")]
+    times = times.withColumn("alone", F.col("place").isNull() | F.coalesce(F.least(*gaps) > near_ms, F.lit(True)))
+    times = times.where(~F.col("alone") | F.col("stretch").eqNullSafe(own))
+    times = times.select("place", "stretch", "item", *[F.when(~F.col("alone"), F.col(c)).alias(c) for c in ("cell", "time")])
+
+    group = ["place", "stretch", "cell"]
+    cells = times.groupBy(*group, "item", "time").agg(F.count(F.lit(1)).alias("n")).groupBy(*group, "item")
+    cells = cells.agg(F.sum("n").alias("n"), F.min("time").alias("first"), F.max("time").alias("last"), F.collect_list(F.struct("time", "n")).alias("times"))
+    never, no_times = F.lit(None).cast("bigint"), F.lit(None).cast(cells.schema["times"].dataType)
+
+    def side(cell: Column, n: Column = never, times: Column = no_times, until: Column = never, since: Column = never) -> Column:
+        return F.struct(cell.alias("cell"), n.alias("n"), times.alias("times"), until.alias("until"), since.alias("since"))
+
+    here = side(cell, F.col("n"), F.col("times"))
+    sides = F.when(cell.isNull(), F.array(here)).otherwise(F.array(here, side(cell + width, until=F.col("last") + near_ms), side(cell - width, since=F.col("first") - near_ms)))
+    reach = cells.select("place", "stretch", "item", F.inline(sides)).groupBy(*group, "item")
+    reach = reach.agg(F.max("n").alias("n"), F.first("times", ignorenulls=True).alias("times"), F.max("until").alias("until"), F.min("since").alias("since"))
+    inside = reach.groupBy(*group).agg(F.collect_list(F.struct("item", "n", "times", "until", "since")).alias("others"))
+    inside = inside.where(cell.isNull() | (F.col("stretch") == own))
+
+    # Besides its pairs, each item gets a row without another item, for all its detections.
+    nothing = F.array(F.lit(None).cast(inside.schema["others"].dataType.elementType))
+    others = F.when(cell.isNotNull(), F.concat(nothing, "others")).otherwise(nothing)
+    pairs = inside.select("place", F.inline("others"), others.alias("others")).where("n IS NOT NULL")
+    pairs = pairs.select("place", "item", "n", "times", F.explode("others").alias("other")).where("other IS NULL OR other.item <> item")
+    whole = F.array(F.struct(never.alias("time"), F.col("n").alias("n")))
+    reached_times = F.when(F.expr("other IS NULL OR other.n IS NOT NULL"), whole).otherwise(F.col("times"))
+    pairs = pairs.select("place", "item", "other", F.explode(reached_times).alias("at")).where("at.time IS NULL OR at.time <= other.until OR at.time >= other.since")
+    counted = pairs.groupBy("place", "item", F.col("other.item").alias("other")).agg(F.sum("at.n").alias("n")).checkpoint()
+
+    near, held = counted.where("other IS NOT NULL"), counted.where("other IS NULL").select("place", "item", F.col("n").alias("held"))
     at_place = held.groupBy("place").agg(F.sum("held").alias("all"))
     share = near.groupBy("place", "other").agg(F.sum("n").alias("n")).join(held.withColumnRenamed("item", "other"), ["place", "other"]).join(at_place, "place")
     share = share.select("place", "other", (F.col("n") / (F.col("all") - F.col("held"))).alias("share"))

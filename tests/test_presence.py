@@ -112,6 +112,15 @@ def test_items_near_each_other_over_cells(spark, near):
         assert r.expected_count == pytest.approx(expected) and r.lift == pytest.approx(r.together_count / expected)
 
 
+def test_nearness_keeps_item_pairs_on_disk_not_detections(spark):
+    df = spark.range(40_000).selectExpr("1L AS geographical_location_oid", "1L AS video_camera_oid", "id AS detection_oid", "if(id % 2 = 0, 'car', 'bus') AS item_name", "id * 7 AS timestamp_detected")
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(kept) for name in names)
+    before = size()
+    assert {r.together_count for r in presence.items_near_each_other(df, 7).collect()} == {20_000}
+    assert size() - before < 40_000
+
+
 def test_quiet_and_busy_hours_stand_out(spark):
     hour, usual = 3_600_000, [20, 21, 20, 19, 20, 0, 60]  # the sixth day is silent, the seventh crowded
     times = [day * 24 * hour + 5 * hour + k for day, n in enumerate(usual) for k in range(n)]
