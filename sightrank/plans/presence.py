@@ -77,14 +77,24 @@ def peak_presence(kept: DataFrame, span_ms: int = MS_PER_HOUR, cut_ms: int = MS_
     """For each location the most detections in any ``span_ms``, and the first detection at which such a span starts.
 
     A detection is counted in its own time range and, when a span from the
-    range before can reach it, there too. Detections without a time don't count.
+    range before can reach it, there too. A running sum adds detections at
+    their time and takes them off at the end of the span that starts with
+    them, so each row is read once, however many a span holds. Detections
+    without a time don't count.
     """
     ts, cut = ref(R.prefer[0]), max(cut_ms, span_ms)
-    times = kept.where(ts.isNotNull()).groupBy(ref(R.location), ts.alias("time")).agg(F.count(F.lit(1)).alias("n"))
     own = F.floor(F.col("time") / cut)
     reached = F.when(F.col("time") - own * cut < span_ms - 1, F.array(own, own - 1)).otherwise(F.array(own))
-    ahead = Window.partitionBy(ref(R.location), "range").orderBy("time").rangeBetween(0, span_ms - 1)
-    spans = times.withColumn("range", F.explode(reached)).withColumn("held", F.sum("n").over(ahead)).where(F.col("range") == own)
+    times = kept.where(ts.isNotNull()).select(ref(R.location), ts.alias("time")).withColumn("range", F.explode(reached))
+    times = times.repartition(ref(R.location), F.col("range")).groupBy(ref(R.location), "range", "time").agg(F.count(F.lit(1)).alias("n"))
+
+    def change(at: Column, ends: bool, n: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(ends).alias("ends"), n.alias("change"))
+
+    come, go = change(F.col("time"), False, F.col("n")), change(F.col("time") + (span_ms - 1), True, -F.col("n"))
+    changes = times.select(ref(R.location), "range", "time", F.inline(F.when(F.col("range") == own, F.array(come, go)).otherwise(F.array(come))))
+    so_far = Window.partitionBy(ref(R.location), "range").orderBy("at", "ends").rowsBetween(Window.unboundedPreceding, 0)
+    spans = changes.withColumn("held", F.sum("change").over(so_far) - F.col("change")).where("ends")
     best = spans.groupBy(ref(R.location)).agg(F.max(F.struct("held", -F.col("time"))).alias("best"))
     return best.select(ref(R.location), F.col("best.held").alias("peak_count"), (-F.col("best.col2")).alias("peak_start_ms"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -57,6 +58,13 @@ def test_peaks_reach_over_cuts(spark, span, cut):
     assert {r[0]: (r[1], -r[2]) for r in presence.peak_presence(df, span, cut).collect()} == want
 
 
+def test_peak_of_a_crowded_hour_takes_no_longer_than_its_rows(spark):
+    n, began = 300_000, time.monotonic()
+    df = spark.range(n).selectExpr("1L AS geographical_location_oid", "1L AS video_camera_oid", "id AS detection_oid", "'car' AS item_name", "id AS timestamp_detected")
+    assert [tuple(r) for r in presence.peak_presence(df, n).collect()] == [(1, n, 0)]
+    assert time.monotonic() - began < 30
+
+
 def test_camera_pairs_of_a_hot_id(spark):
     draw = random.Random(5)
     rows = [(7, "car", 1, draw.randrange(40), k) for k in range(800)]  # one id from all cameras, again and again
