@@ -32,17 +32,24 @@ def visits(kept: DataFrame, gap_ms: int = VISIT_GAP_MS, cut_ms: int = MS_PER_DAY
     """Visits of each (item, location): stretches of detections that follow each other within ``gap_ms``.
 
     Detections are joined to stretches inside time ranges of ``cut_ms`` first;
-    then stretches that continue over a cut are joined. Detections without a
-    time make one visit without times.
+    then stretches that continue over a cut are joined. Only the last row of a
+    stretch is kept, with what running values tell of the others, so no task
+    holds a table of its stretches. Detections without a time make one visit
+    without times.
     """
     ts, pair = ref(R.prefer[0]), [ref(R.item), ref(R.location)]
-    rows = kept.select(*pair, ts.alias("start"), ts.alias("end"), F.lit(1).cast("bigint").alias("n"))
-    rows = rows.withColumn("range", F.floor(F.col("start") / cut_ms))
+    rows = kept.select(*pair, ts.alias("start"), F.floor(ts / cut_ms).alias("range"))
+    start, end, n = F.col("start"), F.col("start"), F.lit(1).cast("bigint")
     for keys in ([*pair, F.col("range")], pair):
-        order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("start"), "end")
-        late = F.coalesce(F.col("start") - F.lag("end").over(order) > gap_ms, F.col("start").isNotNull())
-        rows = rows.withColumn("late", late.cast("int")).withColumn("stretch", F.sum("late").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        rows = rows.groupBy(*keys, "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"))
+        order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("start"), end)
+        so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumn("late", F.coalesce(start - F.lag(end).over(order) > gap_ms, start.isNotNull()))
+        rows = rows.withColumn("is_last", F.coalesce(F.lead("late").over(order), F.lit(True))).withColumn("seen", F.sum(n).over(so_far))
+        first = F.max(F.when(F.col("late"), F.struct("start", (F.col("seen") - n).alias("before")))).over(so_far)
+        rows = rows.withColumn("first", first).where("is_last")
+        count = F.col("seen") - F.coalesce(F.col("first.before"), F.lit(0))
+        rows = rows.select(*pair, F.col("range"), F.col("first.start").alias("start"), end.alias("end"), count.alias("n"))
+        end, n = F.col("end"), F.col("n")
     return rows.select(*pair, F.col("start").alias("visit_start_ms"), F.col("end").alias("visit_end_ms"), F.col("n").alias(COUNT))
 
 

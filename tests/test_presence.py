@@ -45,6 +45,11 @@ def test_visits_go_on_over_cuts(spark, gap, cut):
     assert {tuple(r) for r in presence.visits(df, gap, cut).collect()} == want
 
 
+def test_visits_need_no_table_of_stretches(spark):
+    df, _ = feed(spark, 3)
+    assert "Aggregate" not in presence.visits(df)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("span,cut", [(500, 1_000), (1, 100), (1_000, 1_000), (3_000, 100)])
 def test_peaks_reach_over_cuts(spark, span, cut):
     df, rows = feed(spark, span + cut)
