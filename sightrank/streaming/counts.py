@@ -99,8 +99,9 @@ def unique_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the counting stream over the detections table until drained; return the published counts."""
     published = shared_scratch_path(spark, "unique_counts_stream")
     ckpt = shared_scratch_path(spark, "unique_counts_stream_checkpoint")
-    stream = parquet_stream(spark, table_path(tables_dir, "detections"), required=REQUIRED)
-    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish_counts(published), ckpt))
+    feed = table_path(tables_dir, "detections")
+    stream = parquet_stream(spark, feed, required=REQUIRED)
+    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish_counts(published), ckpt), spark.read.parquet(feed).count())
     return spark.read.parquet(published)
 
 

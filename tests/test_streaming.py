@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sightrank.plans import counts, top_pairs
 from sightrank.sources.parquet import DETECTIONS_SCHEMA
 from sightrank.streaming.counts import publish_counts, publish_top_pairs, start_counts_stream
-from sightrank.streaming.runner import PROVIDER_KEY, ROCKSDB_PROVIDER
+from sightrank.streaming.runner import PROVIDER_KEY, ROCKSDB_PROVIDER, ROWS_PER_STORE, SHUFFLE_KEY, run_with_rocksdb
 from sightrank.streaming.dedup import start_dedup_stream
 from sightrank.streaming.sources import parquet_stream
 
@@ -80,6 +80,19 @@ def test_top_pairs_stream_equals_batch(spark, data_dir, scratch):
     assert got == want
 
 
+def test_state_is_spread_by_the_size_of_the_feed(spark):
+    seen = []
+
+    class Started:
+        def awaitTermination(self):
+            seen.append(int(spark.conf.get(SHUFFLE_KEY)))
+
+    before = spark.conf.get(SHUFFLE_KEY)
+    for rows in (0, 1_000 * ROWS_PER_STORE):
+        run_with_rocksdb(spark, Started, rows)
+    assert seen == [spark.sparkContext.defaultParallelism, 1_000] and spark.conf.get(SHUFFLE_KEY) == before
+
+
 def test_stream_reads_single_file_table(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     from sightrank.streaming.counts import unique_counts_stream
