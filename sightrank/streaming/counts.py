@@ -113,7 +113,8 @@ def top_pairs_stream(spark: SparkSession, tables_dir: str, x: int = 5) -> DataFr
     published = shared_scratch_path(spark, "top_pairs_stream")
     ckpt = shared_scratch_path(spark, "top_pairs_stream_checkpoint")
     locations = read_locations(spark, table_path(tables_dir, "locations"), roles)
-    stream = parquet_stream(spark, table_path(tables_dir, "detections"), required=REQUIRED)
+    feed = table_path(tables_dir, "detections")
+    stream = parquet_stream(spark, feed, required=REQUIRED)
     publish = publish_top_pairs(published, locations, x, roles)
-    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish, ckpt))
+    run_with_rocksdb(spark, lambda: start_counts_stream(stream, publish, ckpt), spark.read.parquet(feed).count())
     return spark.read.parquet(published)
