@@ -62,6 +62,7 @@ def dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the dedup stream over the detections table until drained; return the clean table."""
     sink = shared_scratch_path(spark, "dedup_stream_sink")
     ckpt = shared_scratch_path(spark, "dedup_stream_checkpoint")
-    stream = parquet_stream(spark, table_path(tables_dir, "detections"), required=REQUIRED)
-    run_with_rocksdb(spark, lambda: start_dedup_stream(stream, sink, ckpt))
+    feed = table_path(tables_dir, "detections")
+    stream = parquet_stream(spark, feed, required=REQUIRED)
+    run_with_rocksdb(spark, lambda: start_dedup_stream(stream, sink, ckpt), spark.read.parquet(feed).count())
     return spark.read.parquet(sink).select(*[ref(c) for c in stream.columns])
