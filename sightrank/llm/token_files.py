@@ -82,7 +82,7 @@ class WordEncoder:
         split = pc.split_pattern(pa.array(texts, pa.string()), " ")
         counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = split.flatten().dictionary_encode()  # a word is looked up once for all its places
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
         found = self.table.find([*words, *(" " + text.partition(" ")[0] for text in texts)])
         slots = found[coded.indices.to_numpy()]
         slots[np.cumsum(counts) - counts] = found[len(words) :]
