@@ -8,13 +8,13 @@
    which a linked set must have. The smaller set of a pair has it early in that
    order, so sets that are alike in a common passage only don't meet. Tiles
    with the same members are merged.
-3. Each set first meets one leader of its tiles, which already joins most
-   groups of copies. Members of one group need no further comparison. Where a
-   tile still holds several groups, one leader, then sixteen times as many, meet
-   all other members, until each tile is settled.
-4. A pair is compared by hashed bitmaps first: bits that only one side has
-   bound the overlap from above. What passes is settled by the exact
-   intersection of both sorted arrays.
+3. The members of a tile are compared by hashed bitmaps, many at once: bits that
+   only one side has bound the overlap from above. Tiles over MEETING sets are
+   split into blocks that meet two by two, so no task holds a whole tile.
+4. Each set is first held against two others that leave room for a link, the
+   best connected and the closest one. This joins nearly all groups of copies,
+   and members of one group need no further comparison. Then all pairs between
+   different groups follow. The exact intersection of both sets settles a pair.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ PERCENT = 75
 LARGE = 256
 #: A pair that links shares no part with at most this probability, less than that of equal hashes in a large corpus.
 MISSED = 1e-15
+#: Sets that are compared with each other at once. Bounds a task's memory.
+MEETING = 2048
 #: Counters of the frequency sketch for the shingles of small sets.
 COUNTERS = 1 << 22
 
@@ -99,26 +101,64 @@ def _bitmaps(sets: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.array(rows, pa.binary())
 
 
-def _bits_missing(a: bytes, b: bytes) -> tuple[int, int]:
-    """How many bits of each bitmap the other lacks; the larger one folds to the size of the smaller."""
-    size = min(len(a), len(b)) // 8
-    a, b = (np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, size), axis=0) for x in (a, b))
-    both = int(np.bitwise_count(a & b).sum())
-    return int(np.bitwise_count(a).sum()) - both, int(np.bitwise_count(b).sum()) - both
-
-
 def _needed(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     """The least intersection at which sets of these sizes link."""
     return -(-percent * (n + m) // (100 + percent))
 
 
-def _may_link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose bitmaps leave room for enough overlap: each bit that only one side has is an element that the other lacks."""
-    for batch in batches:
-        n, m = (batch.column(c).to_numpy().astype(np.int64) for c in ("n_a", "n_b"))
-        missing = np.array([_bits_missing(a.as_py(), b.as_py()) for a, b in zip(batch.column("bits_a"), batch.column("bits_b"))], np.int64).reshape(-1, 2)
-        bound = np.minimum(n - missing[:, 0], m - missing[:, 1])
-        yield batch.select(["a", "b"]).filter(pa.array(bound >= _needed(n, m, percent)))
+def _room(bits: list[bytes], n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of sets that their bitmaps leave room to link, and the greatest overlap over the needed one. Sets come by size.
+
+    Each bit that only one side has is an element that the other lacks. A
+    bitmap of twice the width folds to the width of the smaller set's.
+    """
+    widths = np.array([len(x) for x in bits])
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for width in np.unique(widths).tolist():
+        first, middle, last = np.searchsorted(widths, (width, width + 1, 2 * width + 1)).tolist()
+        same, twice = (np.frombuffer(b"".join(x), np.uint64) for x in (bits[first:middle], bits[middle:last]))
+        words = np.concatenate((same.reshape(-1, width // 8), np.bitwise_or.reduce(twice.reshape(-1, 2, width // 8), axis=1))).T.copy()
+        sizes = n[first:last]
+        hidden = sizes - np.bitwise_count(words).sum(axis=0, dtype=np.int64)
+        step = 1 + 500_000 // len(sizes)
+        for start in range(0, middle - first, step):
+            end = min(start + step, middle - first)
+            stop = int(np.searchsorted(sizes, sizes[end - 1] * 100 // percent, "right"))
+            both = np.zeros((end - start, stop - start), np.int32)
+            for word in words:
+                both += np.bitwise_count(word[start:end, None] & word[start:stop])
+            most = both + np.minimum(hidden[start:end, None], hidden[start:stop])
+            needed = _needed(sizes[start:end, None], sizes[start:stop], percent)
+            i, j = np.nonzero(np.triu(most >= needed, 1))
+            found.append((i + start + first, j + start + first, most[i, j] / needed[i, j]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _compare(sets: pa.Table, percent: int, every: bool) -> pa.Table:
+    """Pairs from different groups that may link, the smaller set having the tile's shingle early.
+
+    All of them, or for each set ``b`` the best connected and the closest ``a``.
+    """
+    meeting, node, n, root, early = (sets.column(c).to_numpy() for c in ("meeting", "node", "n", "root", "early"))
+    order = np.lexsort((node, n, meeting))
+    meeting, node, n, root, early = (x[order] for x in (meeting, node, n.astype(np.int64), root, early))
+    bits = sets.column("bits").take(pa.array(order)).to_pylist()
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
+    bounds = np.flatnonzero(np.concatenate(([True], meeting[1:] != meeting[:-1], [True]))).tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        i, j, room = _room(bits[start:end], n[start:end], percent)
+        i, j = i + start, j + start
+        keep = (root[i] != root[j]) & (early[i] | early[j] & (n[i] == n[j]))
+        i, j, room = i[keep], j[keep], room[keep]
+        if not every:
+            i, j, room = np.concatenate((i, j)), np.concatenate((j, i)), np.concatenate((room, room))
+        known = np.bincount(i - start, minlength=end - start)[i - start]
+        if not every:
+            best = [np.lexsort((node[i], x, j)) for x in (known, room)]
+            best = np.unique(np.concatenate([x[np.flatnonzero(np.diff(j[x], append=-1))] for x in best]))
+            i, j, room, known = i[best], j[best], room[best], known[best]
+        found.append((node[i], node[j], room, known))
+    return pa.table([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "room", "known"])
 
 
 def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -217,19 +257,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
     tiles = _open_tiles(tiles).checkpoint()
 
     bits = described.where("node IS NOT NULL").select("node", "bits").join(tiles.select("node").distinct(), "node").dropDuplicates(["node"]).checkpoint()
-    links, leaders = None, 0
-    while not tiles.isEmpty():
-        pairs, tiles = _meet_leaders(tiles, leaders, percent) if leaders else (_meet_one(tiles, percent), tiles)
-        for side in "ab":
-            pairs = pairs.join(bits.select(F.col("node").alias(side), F.col("bits").alias(f"bits_{side}")), side)
-        pairs = pairs.mapInArrow(lambda batches: _may_link(batches, percent), "a bigint, b bigint").checkpoint()
+    links = None
+    for every in (False, True):
+        pairs = _meet(tiles, bits, percent, every).checkpoint()
         found = None if pairs.isEmpty() else _exact_links(pairs, rows, texts, percent)
         if found is not None and not found.isEmpty():
             links = found if links is None else links.union(found)
             roots = connected_components(links)
-            tiles = tiles.drop("root").join(roots.withColumnRenamed("root", "found"), "node", "left").select("tile", "band", "node", "n", "early", F.coalesce("found", "node").alias("root"))
-        tiles = _open_tiles(tiles).checkpoint()
-        leaders = 16 * leaders or 1
+            tiles = tiles.drop("root").join(roots.withColumnRenamed("root", "found"), "node", "left").withColumn("root", F.coalesce("found", "node")).drop("found")
+        if not every:
+            tiles = _open_tiles(tiles).checkpoint()
 
     nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first"))
     if links is not None:
@@ -247,30 +284,24 @@ def _open_tiles(tiles: DataFrame) -> DataFrame:
     """Members of tiles that hold more than one group and a set that has the tile's shingle early."""
     tile = Window.partitionBy("tile", "band")
     marks = {"low": F.min("root").over(tile), "high": F.max("root").over(tile), "any_early": F.max("early").over(tile)}
-    return tiles.withColumns(marks).where("low <> high AND any_early").drop(*marks)
-
-
-def _pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Rows whose set and ``leader`` may link by their sizes, the smaller of them having the tile's shingle early."""
-    close = F.least("n", "leader.n") * 100 >= F.greatest("n", "leader.n") * percent
-    met = met.where(close & F.expr("leader.root <> root AND (leader.early AND leader.n <= n OR early AND n <= leader.n)"))
-    return met.select(F.col("leader.node").alias("a"), F.col("node").alias("b"), F.col("leader.n").alias("n_a"), F.col("n").alias("n_b"))
-
-
-def _meet_one(tiles: DataFrame, percent: int) -> DataFrame:
-    """One pair for each node: with the smallest of the first members of its tiles."""
-    first = F.min(F.struct(~F.col("early"), "node", "n", "root", "early")).over(Window.partitionBy("tile", "band"))
-    pairs = _pairs(tiles.withColumn("leader", first), percent)
-    return pairs.groupBy("b", "n_b").agg(F.min(F.struct("a", "n_a")).alias("one")).select("one.a", "b", "one.n_a", "n_b")
-
-
-def _meet_leaders(tiles: DataFrame, leaders: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of each tile's first ``leaders`` members and its others, and the tiles without these members."""
-    tile = Window.partitionBy("tile", "band")
-    ranked = tiles.withColumn("place", F.row_number().over(tile.orderBy(~F.col("early"), "node")))
-    first = F.when(F.col("place") <= leaders, F.struct("place", "node", "n", "root", "early"))
-    met = ranked.withColumn("leaders", F.collect_list(first).over(tile)).withColumn("leader", F.explode("leaders")).where("leader.place < place")
-    return _pairs(met, percent).distinct(), ranked.where(F.col("place") > leaders).drop("place")
+    return tiles.withColumns(marks | {"members": F.count(F.lit(1)).over(tile)}).where("low <> high AND any_early").drop(*marks)
+
+
+def _meet(tiles: DataFrame, bits: DataFrame, percent: int, every: bool) -> DataFrame:
+    """``(a, b)``: pairs of a tile's members that may link, each once; ``every`` as for ``_compare``."""
+    blocks = F.when(F.col("members") > MEETING, F.ceil(F.col("members") * 2 / MEETING)).otherwise(1).cast("int")
+    tiles = tiles.withColumn("blocks", blocks).withColumn("block", F.expr("pmod(xxhash64(node), blocks)").cast("int"))
+    other = F.explode(F.expr("IF(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> block))"))
+    met = tiles.withColumn("other", other).withColumn("meeting", F.xxhash64("tile", "band", F.least("block", "other"), F.greatest("block", "other")))
+    size = tiles.agg(F.sum(F.greatest(F.lit(1), F.col("blocks") - 1))).first()[0] or 0
+    # Small tiles share a group, which costs less than a group for each.
+    packed_up = met.select(F.pmod("meeting", F.lit(1 + size // MEETING)).alias("pack"), "meeting", "node", "n", "root", "early").join(bits, "node")
+    pairs = packed_up.groupBy("pack").applyInArrow(lambda sets: _compare(sets, percent, every), "a bigint, b bigint, room double, known bigint")
+    if every:
+        return pairs.select("a", "b").distinct()
+    best = pairs.groupBy("b").agg(*[F.max(F.struct(c, "a"))["a"].alias(c) for c in ("known", "room")])
+    best = best.select("b", F.explode(F.array("known", "room")).alias("a"))
+    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _exact_links(pairs: DataFrame, rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:

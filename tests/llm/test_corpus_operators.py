@@ -71,11 +71,8 @@ def test_token_files_round_trip(spark, scratch):
     assert [r.id for r in token_files.read_token_files(spark, path, F.col("id") == 3).collect()] == [3]
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    base = words(1, 120)
-    texts = [*ODD, " ".join(base), " ".join(base).upper(), *(" ".join([*base[:k], "new", *base[k + 1 :]]) for k in range(0, 120, 4))]
-    texts += [" ".join(base[:40] + words(s, 80)) for s in range(5, 15)]  # share a passage only
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_groups(documents(spark, texts)).collect()}
+def linked(texts):
+    """Number of 5-word shingles and smallest text reachable by links of 75 % likeness, by brute force."""
     sets = []
     for text in texts:
         own = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
@@ -86,7 +83,26 @@ def test_near_duplicates_equal_brute_force(spark):
             for b, y in enumerate(sets):
                 if x and y and 100 * len(x & y) >= 75 * len(x | y):
                     root[a] = root[b] = min(root[a], root[b])
-    assert got == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
+    return {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    base = words(1, 120)
+    texts = [*ODD, " ".join(base), " ".join(base).upper(), *(" ".join([*base[:k], "new", *base[k + 1 :]]) for k in range(0, 120, 4))]
+    texts += [" ".join(base[:40] + words(s, 80)) for s in range(5, 15)]  # share a passage only
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert got == linked(texts)
+
+
+def test_large_group_of_near_copies_is_settled_by_few_pairs(spark, monkeypatch):
+    draw, base, compared = random.Random(4), words(2, 150), []
+    exact = ngram_join._exact_links
+    monkeypatch.setattr(ngram_join, "MEETING", 32)
+    monkeypatch.setattr(ngram_join, "_exact_links", lambda pairs, *more: compared.append(pairs.count()) or exact(pairs, *more))
+    texts = [" ".join(w if draw.random() > rate else f"x{draw.randrange(10**6)}" for w in base) for rate in (0.01, 0.02, 0.05) for _ in range(25)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert got == linked(texts) and len(set(r for _, r in got.values())) > 5
+    assert sum(compared) < 4 * len(texts)
 
 
 def test_exact_copies_across_and_inside_batches(spark):
