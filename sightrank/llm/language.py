@@ -11,7 +11,6 @@ shares of all texts.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightrank.llm.counters import packed, total_counts
-from sightrank.llm.words import row_sums, slices
+from sightrank.llm.words import kept, row_sums, slices
 from sightrank.operators.joins import broadcast_if_small
 from sightrank.sources import table_path
 
@@ -77,7 +76,6 @@ def fit_text_model(docs: DataFrame, languages: Sequence[str]) -> np.ndarray:
     return np.vstack((known, np.full(TRIPLES, -np.log(TRIPLES)))).astype(np.float32)
 
 
-@lru_cache(maxsize=1)
 def _model(raw: bytes) -> np.ndarray:
     return np.frombuffer(raw, np.float32).reshape(-1, TRIPLES)
 
@@ -119,7 +117,7 @@ def identify_languages(docs: DataFrame, text: Column, declared: Column | None =
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = _model(model.value)
+        table = kept(_model, model.value)
         for column in columns:
             found = [np.zeros((0, len(table)))]
             for _, texts in slices(pa.RecordBatch.from_arrays([column], ["text"])):

@@ -20,7 +20,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from sightrank.llm.components import connected_components
 from sightrank.llm.counters import packed, total_counts
 from sightrank.llm.shingles import mixed, shingle_sets
-from sightrank.llm.words import ragged, slices
+from sightrank.llm.words import kept, ragged, slices
 from sightrank.operators.joins import broadcast_if_small
 from sightrank.sources import table_path
 from sightrank.sources.tables import checkpoint_root
@@ -83,7 +82,6 @@ def _frequency_classes(chunks: DataFrame) -> bytes:
     return np.log2(np.maximum(total / (2 * total.mean() + 1), 1)).astype(np.uint8).tobytes()
 
 
-@lru_cache(maxsize=1)
 def _classes(raw: bytes) -> np.ndarray:
     return np.frombuffer(raw, np.uint8)
 
@@ -224,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
     classes = spark.sparkContext.broadcast(_frequency_classes(described.where("chunk IS NOT NULL").select("chunk", "counts")))
 
     def file_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, done = _classes(classes.value), set()
+        order, done = kept(_classes, classes.value), set()
         for batch in batches:
             for _, sets, sizes in _sets(batch):
                 nodes, starts = _node_ids(sets, sizes), np.cumsum(sizes) - sizes

@@ -12,13 +12,12 @@ import codecs
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sightrank.llm.words import WordTable, ragged, row_sums, slices
+from sightrank.llm.words import WordTable, kept, ragged, row_sums, slices
 from sightrank.sources import table_path
 
 SPACE = "▁"
@@ -88,7 +87,7 @@ class PieceCodec:
         self.surface = np.frombuffer(b"".join(surface), np.uint8)
         self.surface_lengths = np.array([len(x) for x in surface], np.int64)
         self.surface_starts = np.cumsum(self.surface_lengths) - self.surface_lengths
-        self.table = WordTable(self._merge_words)
+        self.table = WordTable(self._merge_words, max_words=200_000)
 
     def _symbol(self, text: str) -> int | None:
         return self.ids.get(text, CHAR + ord(text) if len(text) == 1 else None)
@@ -229,11 +228,6 @@ class PieceCodec:
         return texts
 
 
-@lru_cache(maxsize=2)
-def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
-
-
 def read_model(name: str, folder: str | None = None) -> bytes:
     """The bytes of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -251,7 +245,7 @@ def round_trip(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        codec = kept(PieceCodec, shared.value)
         for batch in batches:
             for part, texts in slices(batch):
                 ids, sizes = codec.encode(texts)
@@ -269,7 +263,7 @@ def piece_digests(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        codec = kept(PieceCodec, shared.value)
         for batch in batches:
             for part, texts in slices(batch):
                 ids, sizes = codec.encode(texts)

@@ -12,7 +12,6 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from sightrank.llm.pieces import read_model
-from sightrank.llm.words import WordTable, row_sums, slices
+from sightrank.llm.words import WordTable, kept, row_sums, slices
 from sightrank.sources import table_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -118,11 +117,6 @@ class TokenCounter:
         return row_sums(self.table.values[slots].astype(np.int64), np.array(sizes, np.int64)) + np.array(more, np.int64)
 
 
-@lru_cache(maxsize=2)
-def _counter(vocabulary: bytes) -> TokenCounter:
-    return TokenCounter(vocabulary)
-
-
 def count_tokens(docs: DataFrame, vocabulary: bytes, limit: int = CONTEXT_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token count of every text, and whether it is over ``limit``.
 
@@ -133,7 +127,7 @@ def count_tokens(docs: DataFrame, vocabulary: bytes, limit: int = CONTEXT_TOKENS
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(shared.value)
+        counter = kept(TokenCounter, shared.value)
         for batch in batches:
             for part, texts in slices(batch):
                 counts = counter.count(texts)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sightrank.llm.pieces import read_model
-from sightrank.llm.words import WordTable, ragged, row_sums, slices
+from sightrank.llm.words import WordTable, kept, ragged, row_sums, slices
 from sightrank.sources import shared_scratch_path, table_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -99,17 +98,12 @@ class WordEncoder:
         return out, sizes + 1
 
 
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: bytes) -> WordEncoder:
-    return WordEncoder(vocabulary)
-
-
 def encode_texts(docs: DataFrame, vocabulary: bytes, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, tokens array<int>)`` for every row, in the order of each partition. A null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = kept(WordEncoder, shared.value)
         for batch in batches:
             for part, texts in slices(batch):
                 ids, sizes = encoder.encode(texts, end_id)

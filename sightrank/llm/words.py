@@ -8,6 +8,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_kept: list = [None, None, None]
+
+
+def kept(make: Callable[[bytes], object], raw: bytes) -> object:
+    """``make(raw)``, held for the worker's next tasks until another operator asks for its own.
+
+    Workers live on between jobs, so tables of earlier operators would add up.
+    """
+    if _kept[:2] != [make, raw]:
+        _kept[:] = None, None, None  # the old table goes before the new one comes
+        _kept[:] = make, raw, make(raw)
+    return _kept[2]
+
+
 #: Text handed to one numpy pass, in characters: bounds a worker's memory whatever the batch holds.
 SLICE_CHARS = 800_000
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import weakref
 import zlib
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightrank.llm import exact_dedup, fingerprints, fuse_filter, language, line_chunks, mixing, ngram_join, pieces, token_counts, token_files, toxicity
+from sightrank.llm.words import kept
 
 ODD = [
     None, "", " ", "   two  spaces ", "\n\n", "a", "aaaa" * 400, "x\ty\r\nz", "漢字 かな 🎉", "naïve café é", "\0nul", "▁ ▁▁x",
@@ -55,6 +57,14 @@ def test_token_counts_equal_the_library(spark):
         assert (got[i].n_tokens, got[i].n_bytes, got[i].over_limit) == (want, len((text or "").encode()), want > 2), repr(text)
 
 
+def test_worker_holds_one_table_at_a_time():
+    first = kept(np.frombuffer, bytes(8))
+    gone = weakref.ref(first)
+    assert kept(np.frombuffer, bytes(8)) is first
+    del first
+    assert kept(bytearray, bytes(8)) == bytes(8) and gone() is None
+
+
 def test_token_files_round_trip(spark, scratch):
     from tokenizers import Tokenizer
 
