@@ -10,7 +10,8 @@
    with the same members are merged.
 3. The members of a tile are compared by hashed bitmaps, many at once: bits that
    only one side has bound the overlap from above. Tiles over MEETING sets are
-   split into blocks that meet two by two, so no task holds a whole tile.
+   split into blocks that meet two by two, so no task holds a whole tile. Near
+   copies share many tiles; a pair is passed on from the first of them only.
 4. Each set is first held against two others that leave room for a link, the
    best connected and the closest one. This joins nearly all groups of copies,
    and members of one group need no further comparison. Then all pairs between
@@ -132,21 +133,55 @@ def _room(bits: list[bytes], n: np.ndarray, percent: int) -> tuple[np.ndarray, n
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _in_first_tile(filed: pa.ListArray, tile: np.ndarray, n: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether no smaller tile compares the pairs of rows ``i`` and ``j`` too.
+
+    ``filed`` has each row's tiles, inverted where its set doesn't have the
+    shingle early. Rows come by size.
+    """
+    lengths = filed.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    starts, tiles = np.cumsum(lengths) - lengths, filed.flatten().to_numpy()
+    early = tiles >= 0
+    tiles = np.where(early, tiles, ~tiles)
+    names, codes = np.unique(tiles, return_inverse=True)
+    keys = np.repeat(np.arange(len(lengths)), lengths) * len(names) + codes
+    order = np.argsort(keys)
+    keys, first = keys[order], np.ones(len(i), bool)
+    small, large = np.minimum(i, j), np.maximum(i, j)
+    ends = np.cumsum(lengths[small])
+    start = 0
+    while start < len(i):  # a bounded number of look-ups at once
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + 2_000_000, "right")))
+        a, b = small[start:end], large[start:end]
+        pair, at = np.repeat(np.arange(end - start), lengths[a]), ragged(starts[a], lengths[a])
+        before = tiles[at] < tile[a][pair]
+        pair, at = pair[before], at[before]
+        wanted = b[pair] * len(names) + codes[at]
+        place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        shared = (keys[place] == wanted) & (early[at] | early[order[place]] & (n[a] == n[b])[pair])
+        first[start + pair[shared]] = False
+        start = end
+    return first
+
+
 def _compare(sets: pa.Table, percent: int, every: bool) -> pa.Table:
     """Pairs from different groups that may link, the smaller set having the tile's shingle early.
 
     All of them, or for each set ``b`` the best connected and the closest ``a``.
     """
-    meeting, node, n, root, early = (sets.column(c).to_numpy() for c in ("meeting", "node", "n", "root", "early"))
+    names = ("meeting", "node", "n", "root", "early", "tile", "above", "block")
+    meeting, node, n, root, early, tile, above, block = (sets.column(c).to_numpy() for c in names)
     order = np.lexsort((node, n, meeting))
-    meeting, node, n, root, early = (x[order] for x in (meeting, node, n.astype(np.int64), root, early))
-    bits = sets.column("bits").take(pa.array(order)).to_pylist()
+    meeting, node, n, root, early, tile, above, block = (x[order] for x in (meeting, node, n.astype(np.int64), root, early, tile, above, block))
+    bits, filed = (sets.column(c).combine_chunks().take(pa.array(order)) for c in ("bits", "filed"))
+    bits = bits.to_pylist()
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
     bounds = np.flatnonzero(np.concatenate(([True], meeting[1:] != meeting[:-1], [True]))).tolist()
     for start, end in zip(bounds, bounds[1:]):
         i, j, room = _room(bits[start:end], n[start:end], percent)
         i, j = i + start, j + start
         keep = (root[i] != root[j]) & (early[i] | early[j] & (n[i] == n[j]))
+        keep &= ~(above[i] & above[j]) & ((block[i] != block[j]) | (block[i] < 0))  # else they meet elsewhere too
         i, j, room = i[keep], j[keep], room[keep]
         if not every:
             i, j, room = np.concatenate((i, j)), np.concatenate((j, i)), np.concatenate((room, room))
@@ -155,8 +190,10 @@ def _compare(sets: pa.Table, percent: int, every: bool) -> pa.Table:
             best = [np.lexsort((node[i], x, j)) for x in (known, room)]
             best = np.unique(np.concatenate([x[np.flatnonzero(np.diff(j[x], append=-1))] for x in best]))
             i, j, room, known = i[best], j[best], room[best], known[best]
-        found.append((node[i], node[j], room, known))
-    return pa.table([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "room", "known"])
+        found.append((i, j, room, known))
+    i, j, room, known = (np.concatenate(x) for x in zip(*found))
+    first = _in_first_tile(filed, tile, n, i, j)
+    return pa.table([pa.array(x[first]) for x in (node[i], node[j], room, known)], ["a", "b", "room", "known"])
 
 
 def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -247,11 +284,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
     filed = rows.select("text").mapInArrow(file_in_tiles, "shingle bigint, node bigint, n int, by_parts boolean, early boolean")
     shared = Window.partitionBy("shingle")
     members = {"low": F.min("node").over(shared), "high": F.max("node").over(shared), "all": F.bit_xor(F.xxhash64("node", "early")).over(shared), "any_early": F.max("early").over(shared)}
-    crowded = filed.withColumns(members).where("low <> high AND any_early").select(F.xxhash64("low", "high", "all").alias("tile"), "node", "n", "by_parts", "early").distinct()
+    crowded = filed.withColumns(members).where("low <> high AND any_early").select(F.shiftrightunsigned(F.xxhash64("low", "high", "all"), 1).alias("tile"), "node", "n", "by_parts", "early").distinct()
     step = float(np.log(100 / percent)) if percent < 100 else 1e-9
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(step) + 1e-9)
     bands = F.when(F.col("by_parts"), F.array(F.lit(-1).cast("bigint"))).otherwise(F.array(band, band + 1))
-    tiles = crowded.select("tile", "node", "n", "early", F.explode(bands).alias("band")).withColumn("root", F.col("node"))
+    tiles = crowded.select("tile", "node", "n", "early", F.posexplode(bands).alias("above", "band"))
+    tiles = tiles.withColumns({"above": F.col("above") > 0, "root": F.col("node")})
     tiles = _open_tiles(tiles).checkpoint()
 
     bits = described.where("node IS NOT NULL").select("node", "bits").join(tiles.select("node").distinct(), "node").dropDuplicates(["node"]).checkpoint()
@@ -291,9 +329,12 @@ def _meet(tiles: DataFrame, bits: DataFrame, percent: int, every: bool) -> DataF
     tiles = tiles.withColumn("blocks", blocks).withColumn("block", F.expr("pmod(xxhash64(node), blocks)").cast("int"))
     other = F.explode(F.expr("IF(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> block))"))
     met = tiles.withColumn("other", other).withColumn("meeting", F.xxhash64("tile", "band", F.least("block", "other"), F.greatest("block", "other")))
+    # Sets of one block meet in the company of every other block, and count in that of the next.
+    met = met.withColumn("block", F.expr("IF(blocks = 1 OR other = (block + 1) % blocks, -1, block)"))
+    filed = tiles.groupBy("node").agg(F.collect_set(F.when(F.col("early"), F.col("tile")).otherwise(F.bitwise_not("tile"))).alias("filed"))
     size = tiles.agg(F.sum(F.greatest(F.lit(1), F.col("blocks") - 1))).first()[0] or 0
     # Small tiles share a group, which costs less than a group for each.
-    packed_up = met.select(F.pmod("meeting", F.lit(1 + size // MEETING)).alias("pack"), "meeting", "node", "n", "root", "early").join(bits, "node")
+    packed_up = met.select(F.pmod("meeting", F.lit(1 + size // MEETING)).alias("pack"), "meeting", "node", "n", "root", "early", "tile", "above", "block").join(bits.join(filed, "node"), "node")
     pairs = packed_up.groupBy("pack").applyInArrow(lambda sets: _compare(sets, percent, every), "a bigint, b bigint, room double, known bigint")
     if every:
         return pairs.select("a", "b").distinct()

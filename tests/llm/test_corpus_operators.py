@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from sightrank.llm import exact_dedup, fingerprints, fuse_filter, language, line_chunks, mixing, ngram_join, pieces, token_counts, token_files, toxicity
 from sightrank.llm.words import kept
@@ -115,6 +116,23 @@ def test_large_group_of_near_copies_is_settled_by_few_pairs(spark, monkeypatch):
     assert sum(compared) < 4 * len(texts)
 
 
+def test_near_copies_that_share_many_shingles_meet_once(spark, monkeypatch):
+    draw, base, passed_on = random.Random(6), words(3, 150), []
+    apply = GroupedData.applyInArrow
+
+    def counted(groups, compare, schema):
+        rows = apply(groups, compare, schema)
+        passed_on.append(rows.count() if "room" in schema else 0)
+        return rows
+
+    monkeypatch.setattr(ngram_join, "MEETING", 16)
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    texts = [" ".join(w if draw.random() > 0.02 else f"x{draw.randrange(10**6)}" for w in base) for _ in range(60)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert got == linked(texts)
+    assert 0 < sum(passed_on) < 10 * len(texts)
+
+
 def test_exact_copies_across_and_inside_batches(spark):
     texts = ["a b", "c", "a\n b", None, "", "c", "A b", "a \t b", "d", "d"]
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.match_batch(documents(spark, texts), 5).collect()}
