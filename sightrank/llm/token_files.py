@@ -8,9 +8,11 @@ id, so a reader takes stripes in parallel and skips those without its ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sightrank.llm.pieces import read_model
-from sightrank.llm.words import WordTable, kept, ragged, row_sums, slices
+from sightrank.llm.words import Slots, WordTable, kept, ragged, row_sums, slices
 from sightrank.sources import shared_scratch_path, table_path
+from sightrank.sources.tables import checkpoint_root
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 #: How a byte-level vocabulary writes a space.
 SPACE = "Ġ"
+#: Characters of plain words: Latin letters, digits and signs, without those of contractions and special strings.
+_PLAIN = "!-&(-;=-~À-ÖØ-öø-ÿ"
+PLAIN_WORD = re.compile(f"[{_PLAIN}]+(?:\n[{_PLAIN}]+)*")
+#: What the usual pattern cuts plain words into.
+PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+|\n| ?[^ \nA-Za-zÀ-ÖØ-öø-ÿ0-9]+")
 #: Rows for each entry of the row index and its Bloom filter.
 INDEX_ROWS = 1_000
 #: Text bytes for each output file, so that a file holds a few stripes.
@@ -39,13 +47,19 @@ class WordEncoder:
     Byte-level vocabularies with the usual pattern never join a character to
     a single space that follows it, so a text falls apart at such spaces. The
     library encodes each new word once, and a text with other runs of white
-    space around a space as a whole.
+    space around a space as a whole. Plain words go to its model piece by
+    piece, which takes half the time of its way through a text.
     """
 
     def __init__(self, vocabulary: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         by_id = {i: token for token, i in self.tokenizer.get_vocab().items()}
+        self.model = self.tokenizer.model
+        signs = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.byte_names = np.arange(256, dtype="<u4")
+        others = np.setdiff1d(np.arange(256), signs)
+        self.byte_names[others[1:]] = 256 + np.arange(1, len(others))  # byte 0 separates pieces
         self.after_space = np.array([by_id.get(i, "").startswith(SPACE) for i in range(max(by_id) + 1)])
         self.table = WordTable(self._encode_new, max_words=450_000)
 
@@ -61,19 +75,35 @@ class WordEncoder:
             return self._library([" " + w for w in words])
         return ids, np.diff(starts, append=len(ids))
 
+    def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words that each follow a space."""
+        slots = Slots()
+        places = [slots[x] for x in PIECE.findall(" " + " ".join(words))] if words else []
+        raw = np.frombuffer("\0".join(slots).encode(), np.uint8)
+        found = list(map(self.model.tokenize, self.byte_names[raw].tobytes().decode("utf-32-le").split("\0") if words else []))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        starts, places = np.cumsum(sizes) - sizes, np.array(places, np.int64)
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(found)), np.int32)[ragged(starts[places], sizes[places])]
+        return ids, np.diff(np.flatnonzero(self.after_space[ids]), append=len(ids))
+
     def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A word that begins with a space opens its text; any other follows a space. Length -1: the text must stay whole."""
-        opens = np.array([w[:1] == " " for w in words], bool)
-        whole = np.array([not w or w[o:] != w[o:].strip() for w, o in zip(words, opens.tolist())], bool)
-        lengths = np.where(whole, -1, 0)
-        first, later = np.flatnonzero(opens & ~whole), np.flatnonzero(~opens & ~whole)
-        first_ids, lengths[first] = self._library([words[i][1:] for i in first.tolist()])
-        later_ids, lengths[later] = self._after_spaces([words[i] for i in later.tolist()])
+        plain = np.array([x is not None for x in map(PLAIN_WORD.fullmatch, words)], bool)
+        rest = [words[i] for i in np.flatnonzero(~plain).tolist()]
+        opens, whole = np.zeros((2, len(words)), bool)
+        opens[~plain] = [w[:1] == " " for w in rest]
+        whole[~plain] = [not w or w[w[0] == " " :] != w[w[0] == " " :].strip() for w in rest]
+        lengths, found = np.where(whole, -1, 0), []
+        readers = (plain, self._plain), (opens & ~whole, lambda own: self._library([w[1:] for w in own])), (~(opens | whole | plain), self._after_spaces)
+        for chosen, read in readers:
+            at = np.flatnonzero(chosen)
+            own, lengths[at] = read([words[i] for i in at.tolist()])
+            found.append((at, own))
         sizes = np.maximum(lengths, 0)
         starts = np.cumsum(sizes) - sizes
         ids = np.zeros(int(sizes.sum()), np.int32)
-        ids[ragged(starts[first], sizes[first])] = first_ids
-        ids[ragged(starts[later], sizes[later])] = later_ids
+        for at, own in found:
+            ids[ragged(starts[at], sizes[at])] = own
         return ids, lengths
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,9 +186,11 @@ def token_file_index(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Where each document lies in the stream of all ids: its id, ``start``, ``n_tokens`` and ``ids_crc32``.
 
     The tokens before a part come from one total for each part, so no task
-    runs through all documents.
+    runs through all documents. The files are read once, and their sums are
+    kept in the checkpoint folder.
     """
-    rows = files.mapInArrow(_checksums, "id bigint, part int, n_tokens bigint, ids_crc32 bigint")
+    checkpoint_root(files.sparkSession)
+    rows = files.mapInArrow(_checksums, "id bigint, part int, n_tokens bigint, ids_crc32 bigint").checkpoint()
     totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))

@@ -40,7 +40,9 @@ def row_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return totals[ends] - totals[ends - lengths]
 
 
-class _Slots(dict):
+class Slots(dict):
+    """Numbers its keys from 0 in the order in which they are first asked for."""
+
     def __missing__(self, word):
         slot = self[word] = len(self)
         return slot
@@ -61,7 +63,7 @@ class WordTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.slots, self.chars, self.used = _Slots(), 0, 0
+        self.slots, self.chars, self.used = Slots(), 0, 0
         self.starts, self.lengths = np.zeros(1024, np.int64), np.zeros(1024, np.int32)
         self.values = np.zeros(4096, np.int32)
 

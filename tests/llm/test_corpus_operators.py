@@ -82,6 +82,26 @@ def test_token_files_round_trip(spark, scratch):
     assert [r.id for r in token_files.read_token_files(spark, path, F.col("id") == 3).collect()] == [3]
 
 
+def test_words_of_all_kinds_encode_as_in_the_library():
+    from tokenizers import Tokenizer
+
+    vocabulary = pieces.read_model(token_files.VOCABULARY)
+    library, draw = Tokenizer.from_str(vocabulary.decode()), random.Random(8)
+    signs = [*"aZé9ß×÷µªº²_'<|>.,!-~", "the", "'ll", "\n", "\n\n", "\t", "\r", "\xa0", "\xad", "\x85", "\0", " ", " ", "漢", "<|endoftext|>"]
+    texts = [f"{a}{b}" for a in map(chr, range(384)) for b in ("x", "\n7", " !")]
+    texts = [*texts, *("".join(draw.choice(signs) for _ in range(draw.randrange(30))) for _ in range(3000))]
+    ids, sizes = token_files.WordEncoder(vocabulary).encode([f"{t[:1]} {t}" for t in texts], 2)
+    for text, own in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
+        assert own.tolist() == [*library.encode(f"{text[:1]} {text}", add_special_tokens=False).ids, 2], repr(text)
+
+
+def test_token_files_are_read_once(spark, scratch):
+    path = os.path.join(scratch, "tokens")
+    token_files.write_token_files(documents(spark, ODD), path, pieces.read_model(token_files.VOCABULARY))
+    index = token_files.token_file_index(token_files.read_token_files(spark, path))
+    assert index.count() == len(ODD) and index.inputFiles() == []
+
+
 def linked(texts):
     """Number of 5-word shingles and smallest text reachable by links of 75 % likeness, by brute force."""
     sets = []
