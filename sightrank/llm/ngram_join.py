@@ -1,10 +1,10 @@
 """Exact Jaccard self-join of texts on word shingles, and the groups its links make.
 
 1. Every text becomes a set of shingle hashes; texts with equal sets are one node.
-2. Sets are filed in tiles, so that any two that link share one. A large set
-   is split by hash into parts, as many as its band of sizes asks for, and a
-   tile holds the sets that agree on a whole part. Texts that share a passage
-   only hardly ever do. A small set is filed under its rarest shingles, one of
+2. Sets are filed in tiles, so that any two that link share one. Of a large set
+   some samples of a few shingles are drawn by hash, as many for any size, and a
+   tile holds the sets that agree on a whole sample. Texts that share a short
+   passage only seldom do. A small set is filed under its rarest shingles, one of
    which a linked set must have. The smaller set of a pair has it early in that
    order, so sets that are alike in a common passage only don't meet. Tiles
    with the same members are merged.
@@ -15,7 +15,8 @@
 4. Each set is first held against two others that leave room for a link, the
    best connected and the closest one. This joins nearly all groups of copies,
    and members of one group need no further comparison. Then all pairs between
-   different groups follow. The exact intersection of both sets settles a pair.
+   different groups follow, without the sets that had no such other. The exact
+   intersection of both sets settles a pair.
 """
 
 from __future__ import annotations
@@ -37,10 +38,12 @@ from sightrank.sources.tables import checkpoint_root
 
 #: Texts link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-#: Sets from this size on are filed by parts.
+#: Sets from this size on are filed by samples.
 LARGE = 256
-#: A pair that links shares no part with at most this probability, less than that of equal hashes in a large corpus.
+#: A pair that links shares no sample with at most this probability, less than that of equal hashes in a large corpus.
 MISSED = 1e-15
+#: Samples of a set, at most, as long as they have more than one shingle.
+SAMPLES = 128
 #: Sets that are compared with each other at once. Bounds a task's memory.
 MEETING = 2048
 #: Counters of the frequency sketch for the shingles of small sets.
@@ -206,33 +209,35 @@ def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _parts(least: int, percent: int) -> int:
-    """Parts for sets of ``least`` up to twice as many shingles, and for those a little smaller that may link with them.
+def _samples(percent: int) -> tuple[int, int]:
+    """Samples for each set, and shingles in a sample: three, or fewer where links need little in common.
 
-    Of two sets that link, at most ``apart`` shingles spoil parts, and all of
-    the ``common`` ones would have to fall into spoilt parts.
+    Two sets have the same least shingle under a random order with a
+    probability of their likeness, so a sample of k agrees with its k-th power.
     """
-    parts = 1.0
-    for size in (least * percent / 100, 2 * least):
-        common, apart = 2 * size * percent / (100 + percent), 2 * size * (100 - percent) / (100 + percent)
-        parts = max(parts, apart / -np.log1p(-(MISSED ** (1 / common))))
-    return int(np.ceil(parts))
-
-
-def _file_by_parts(sets: np.ndarray, sizes: np.ndarray, percent: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each part of each large set, and the number of the set."""
-    least, keys, owners = LARGE, [], []
-    while len(sizes) and least * percent <= 100 * sizes.max():
-        own = np.flatnonzero((100 * sizes >= percent * least) & (sizes < 2 * least))
-        n = _parts(least, percent)
-        elements = sets[ragged(starts[own], sizes[own])]
-        sums = np.zeros(len(own) * n, np.uint64)
-        np.add.at(sums, np.repeat(np.arange(len(own)) * n, sizes[own]) + (elements >> np.uint64(9)).astype(np.int64) % n, mixed(elements))
-        used = np.flatnonzero(sums)
-        keys.append(mixed(sums[used] + (used % n + n * 1_000_003).astype(np.uint64)))
-        owners.append(own[used // n])
-        least *= 2
-    return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    for shingles in (3, 2, 1):
+        agree = min(percent / 100, 0.999) ** shingles
+        samples = int(np.ceil(np.log(MISSED) / np.log1p(-agree)))
+        if samples <= SAMPLES:
+            break
+    return samples, shingles
+
+
+def _file_by_samples(sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each sample of each large set, and the number of the set. Sets that may link with a large one count as large."""
+    own = np.flatnonzero(100 * sizes >= percent * LARGE)
+    if not len(own):
+        return np.zeros(0, np.uint64), own
+    samples, shingles = _samples(percent)
+    starts = np.cumsum(sizes) - sizes
+    elements = (sets[ragged(starts[own], sizes[own])] >> np.uint64(32)).astype(np.uint32)
+    starts = np.cumsum(sizes[own]) - sizes[own]
+    orders = np.random.default_rng(LARGE).integers(0, 1 << 31, (samples, shingles), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    keys = np.repeat(np.arange(1, samples + 1, dtype=np.uint64)[:, None], len(own), axis=1)
+    for key, factors in zip(keys, orders):
+        for factor in factors:
+            key[:] = mixed(key + np.minimum.reduceat(elements * factor, starts))
+    return keys.ravel(), np.tile(own, samples)
 
 
 def _write_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,23 +279,26 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
                     own = own[np.argsort(order[own % np.uint64(COUNTERS)], kind="stable")]
                     prefixes.append(own[: n + (-percent * n // 100) + 1])
                     early.append(np.arange(len(prefixes[-1])) < n + (-2 * percent * n // (100 + percent)) + 1)
-                keys, owners = _file_by_parts(sets, np.where(fresh, sizes, 0), percent, starts)
+                keys, owners = _file_by_samples(sets[np.repeat(fresh, sizes)], np.where(fresh, sizes, 0), percent)
                 owners = np.concatenate((np.repeat(small, [len(x) for x in prefixes[1:]]), owners)).astype(np.int64)
-                by_parts = np.arange(len(owners)) >= len(owners) - len(keys)
+                by_sample = np.arange(len(owners)) >= len(owners) - len(keys)
                 early = np.concatenate((*early, np.ones(len(keys), bool)))
                 keys = np.concatenate((*prefixes, keys)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, nodes[owners], sizes[owners].astype(np.int32), by_parts, early)], ["shingle", "node", "n", "by_parts", "early"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, nodes[owners], 4 * sizes[owners] + 2 * by_sample + early)], ["shingle", "node", "packed"])
 
-    filed = rows.select("text").mapInArrow(file_in_tiles, "shingle bigint, node bigint, n int, by_parts boolean, early boolean")
+    # Nearly all of these rows are alone with their shingle. They are shuffled
+    # with three numbers only, so the window takes no expression of these.
+    filed = rows.select("text").mapInArrow(file_in_tiles, "shingle bigint, node bigint, packed bigint")
     shared = Window.partitionBy("shingle")
-    members = {"low": F.min("node").over(shared), "high": F.max("node").over(shared), "all": F.bit_xor(F.xxhash64("node", "early")).over(shared), "any_early": F.max("early").over(shared)}
-    crowded = filed.withColumns(members).where("low <> high AND any_early").select(F.shiftrightunsigned(F.xxhash64("low", "high", "all"), 1).alias("tile"), "node", "n", "by_parts", "early").distinct()
+    members = {"low": F.min("node").over(shared), "high": F.max("node").over(shared), "all": F.bit_xor("node").over(shared), "sum": F.sum("packed").over(shared), "flags": F.bit_or("packed").over(shared)}
+    crowded = filed.withColumns(members).where("low <> high AND flags & 1 = 1").select(F.shiftrightunsigned(F.xxhash64("low", "high", "all", "sum"), 1).alias("tile"), "node", "packed").distinct()
+    crowded = crowded.select("tile", "node", F.expr("int(packed >> 2)").alias("n"), F.expr("packed & 2 > 0").alias("by_sample"), F.expr("packed & 1 > 0").alias("early"))
     step = float(np.log(100 / percent)) if percent < 100 else 1e-9
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(step) + 1e-9)
-    bands = F.when(F.col("by_parts"), F.array(F.lit(-1).cast("bigint"))).otherwise(F.array(band, band + 1))
+    bands = F.when(F.col("by_sample"), F.array(F.lit(-1).cast("bigint"))).otherwise(F.array(band, band + 1))
     tiles = crowded.select("tile", "node", "n", "early", F.posexplode(bands).alias("above", "band"))
     tiles = tiles.withColumns({"above": F.col("above") > 0, "root": F.col("node")})
-    tiles = _open_tiles(tiles).checkpoint()
+    tiles = _open_tiles(tiles, percent).checkpoint()
 
     bits = described.where("node IS NOT NULL").select("node", "bits").join(tiles.select("node").distinct(), "node").dropDuplicates(["node"]).checkpoint()
     links = None
@@ -301,8 +309,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
             links = found if links is None else links.union(found)
             roots = connected_components(links)
             tiles = tiles.drop("root").join(roots.withColumnRenamed("root", "found"), "node", "left").withColumn("root", F.coalesce("found", "node")).drop("found")
-        if not every:
-            tiles = _open_tiles(tiles).checkpoint()
+        if not every:  # each set that has room for a link with any other is in a pair
+            tiles = tiles.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+            tiles = _open_tiles(tiles, percent).checkpoint()
 
     nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first"))
     if links is not None:
@@ -316,11 +325,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, id_col: str =
     return with_words.union(without).withColumnRenamed("id", id_col)
 
 
-def _open_tiles(tiles: DataFrame) -> DataFrame:
-    """Members of tiles that hold more than one group and a set that has the tile's shingle early."""
+def _open_tiles(tiles: DataFrame, percent: int) -> DataFrame:
+    """Members that are near another one in size, of tiles that hold more than one group and a set that has the tile's shingle early.
+
+    Sets that are all from the band below meet there.
+    """
     tile = Window.partitionBy("tile", "band")
-    marks = {"low": F.min("root").over(tile), "high": F.max("root").over(tile), "any_early": F.max("early").over(tile)}
-    return tiles.withColumns(marks | {"members": F.count(F.lit(1)).over(tile)}).where("low <> high AND any_early").drop(*marks)
+    by_size = tile.orderBy("n")
+    tiles = tiles.withColumns({"less": F.lag("n").over(by_size), "more": F.lead("n").over(by_size)})
+    near = (F.col("less") * 100.0 >= F.col("n") * float(percent)) | (F.col("more") * float(percent) <= F.col("n") * 100.0)
+    tiles = tiles.where(near).drop("less", "more")
+    marks = {"low": F.min("root").over(tile), "high": F.max("root").over(tile), "any_early": F.max("early").over(tile), "all_above": F.min("above").over(tile)}
+    return tiles.withColumns(marks | {"members": F.count(F.lit(1)).over(tile)}).where("low <> high AND any_early AND NOT all_above").drop(*marks)
 
 
 def _meet(tiles: DataFrame, bits: DataFrame, percent: int, every: bool) -> DataFrame:

@@ -153,6 +153,33 @@ def test_near_copies_that_share_many_shingles_meet_once(spark, monkeypatch):
     assert 0 < sum(passed_on) < 10 * len(texts)
 
 
+def test_large_sets_at_the_limit_share_a_sample():
+    draw, n = np.random.default_rng(5), 4000
+    for _ in range(15):  # 324 common shingles of 432 are 75 %
+        common, *own = (draw.integers(0, 1 << 64, (n, k), dtype=np.uint64) for k in (324, 54, 54))
+        sides = [ngram_join._file_by_samples(np.hstack((common, x)).ravel(), np.full(n, 378), 75) for x in own]
+        (keys, owners), (others, _) = sides
+        assert len(np.unique(owners[keys == others])) == n
+
+
+def test_filing_takes_no_more_rows_for_larger_sets():
+    sizes = np.array([100, 300, 5000, 40_000])
+    sets = np.random.default_rng(6).integers(0, 1 << 64, sizes.sum(), dtype=np.uint64)
+    _, owners = ngram_join._file_by_samples(sets, sizes, 75)
+    assert np.bincount(owners).tolist() == [0, 64, 64, 64]
+
+
+def test_texts_that_share_a_passage_only_meet_once(spark, monkeypatch):
+    met, meet = [], ngram_join._meet
+    monkeypatch.setattr(ngram_join, "_meet", lambda tiles, *more: met.append(tiles.select("node").distinct().count()) or meet(tiles, *more))
+    passage = words(9, 150)
+    texts = [" ".join(passage + words(s, 150)) for s in range(20, 40)]
+    texts += [f"{texts[0]} more", f"{texts[0]} words"]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert got == linked(texts)
+    assert met[0] > 15 and met[1] <= 3
+
+
 def test_exact_copies_across_and_inside_batches(spark):
     texts = ["a b", "c", "a\n b", None, "", "c", "A b", "a \t b", "d", "d"]
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.match_batch(documents(spark, texts), 5).collect()}
